@@ -15,7 +15,9 @@ from tillroll.functions.columns import round_ratio
 from tillroll.operators.ordering import global_row_number
 
 # Over the few aggregated segment rows only.
-_ALL_SEGMENTS = Window.partitionBy()
+
+def _all_segments():
+    return Window.partitionBy()
 
 
 def segment_counts(scores: DataFrame) -> DataFrame:
@@ -38,8 +40,8 @@ def segment_summary(scores: DataFrame) -> DataFrame:
     revenue is the exact decimal sum.
     """
     seg = _per_segment(scores)
-    all_rev = F.sum("_monetary_sum").over(_ALL_SEGMENTS)
-    all_cust = F.sum("customer_count").over(_ALL_SEGMENTS)
+    all_rev = F.sum("_monetary_sum").over(_all_segments())
+    all_cust = F.sum("customer_count").over(_all_segments())
     return seg.select(
         "segment", "customer_count",
         round_ratio(F.col("_recency_sum"), F.col("customer_count"), 2).cast("double").alias("avg_recency"),
@@ -56,8 +58,8 @@ def segment_summary(scores: DataFrame) -> DataFrame:
 def segment_summary_sql(scores: DataFrame) -> DataFrame:
     """Segment report of the SQL export: other names, roundings half away from zero."""
     seg = _per_segment(scores)
-    all_rev = F.sum("_monetary_sum").over(_ALL_SEGMENTS)
-    all_cust = F.sum("customer_count").over(_ALL_SEGMENTS)
+    all_rev = F.sum("_monetary_sum").over(_all_segments())
+    all_cust = F.sum("customer_count").over(_all_segments())
     mode = "half_up"
     return seg.select(
         "segment", "customer_count",
@@ -82,8 +84,8 @@ def segment_shares(scores: DataFrame, rules: Sequence[tuple[str, int, int]]) ->
     """Customer and revenue share per rule segment in report order; absent segments are null."""
     seg = scores.groupBy("segment").agg(F.count(F.lit(1)).cast("long").alias("count"),
                                         F.sum("monetary_value").alias("_revenue"))
-    all_rev = F.sum("_revenue").over(_ALL_SEGMENTS)
-    all_cust = F.sum("count").over(_ALL_SEGMENTS)
+    all_rev = F.sum("_revenue").over(_all_segments())
+    all_cust = F.sum("count").over(_all_segments())
     shares = seg.select(
         "segment", "count", F.col("_revenue").cast("decimal(18,2)").alias("revenue"),
         round_ratio(F.col("count") * 100, all_cust, 1).cast("double").alias("cust_pct"),

@@ -1,0 +1,359 @@
+"""DuckDB statements stating what the queries return, used to test them.
+
+Each constant is a complete DuckDB query over the landed tables registered as
+views under their own names (``invoice_lines``, ``excluded_codes``,
+``segment_rules``). They are written independently of the Spark code:
+window functions and plain SQL, with exact decimal arithmetic where the
+results are exact. Doubles are cast so both engines agree on types.
+"""
+
+
+def _div_round(num: str, den: str, scale: int, half_even: bool = True) -> str:
+    """Exact round(num / den, scale) of positive integer expressions, as a DuckDB expression."""
+    n = f"(CAST({num} AS HUGEINT) * {10 ** scale})"
+    d = f"CAST({den} AS HUGEINT)"
+    q, r = f"({n} // {d})", f"({n} % {d})"
+    tie = f"({q} % 2 = 1)" if half_even else "true"
+    up = f"CASE WHEN 2 * {r} > {d} OR (2 * {r} = {d} AND {tie}) THEN 1 ELSE 0 END"
+    return f"(CAST({q} + {up} AS DECIMAL(38,0)) / {10 ** scale})"
+
+
+# Typed raw lines: trimmed ids, 'nan' ids and NaN prices null, prices rounded to cents
+# half away from zero on their shortest decimal text.
+_RAW = r"""
+raw AS (
+  SELECT invoice_no, stock_code, description, quantity, invoice_date,
+         CASE WHEN lower(CAST(unit_price AS VARCHAR)) LIKE '%nan%' THEN NULL
+              ELSE TRY_CAST(CAST(unit_price AS VARCHAR) AS DECIMAL(10,2)) END AS unit_price,
+         NULLIF(regexp_replace(customer_id, '^\s+|\s+$', '', 'g'), 'nan') AS customer_id,
+         country
+  FROM invoice_lines)"""
+
+# Lines as the exploratory analysis reads them: unrounded double prices.
+_NB_RAW = r"""
+nb_raw AS (
+  SELECT invoice_no, stock_code, description, quantity, invoice_date,
+         CASE WHEN lower(CAST(unit_price AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE unit_price END AS unit_price,
+         NULLIF(regexp_replace(customer_id, '^\s+|\s+$', '', 'g'), 'nan') AS customer_id,
+         country
+  FROM invoice_lines)"""
+
+_PIPELINE_KEEP = """
+  NOT coalesce(starts_with(invoice_no, 'C'), false)
+  AND customer_id IS NOT NULL AND customer_id <> ''
+  AND coalesce(quantity > 0 AND unit_price > 0, false)
+  AND coalesce(country = 'United Kingdom', false)
+  AND NOT coalesce(stock_code IN (SELECT stock_code FROM excluded_codes), false)
+  AND NOT coalesce(lower(description) LIKE '%test%', false)"""
+
+_SQL_KEEP = """
+  NOT starts_with(invoice_no, 'C')
+  AND customer_id IS NOT NULL AND customer_id <> ''
+  AND quantity > 0 AND unit_price > 0
+  AND country = 'United Kingdom'
+  AND stock_code NOT IN (SELECT stock_code FROM excluded_codes)
+  AND lower(description) NOT LIKE '%test%'"""
+
+_CLEANED_COLUMNS = """invoice_no, stock_code, description, quantity, CAST(invoice_date AS DATE) AS invoice_date,
+         unit_price, customer_id, country, CAST(quantity * unit_price AS DECIMAL(18,2)) AS line_revenue"""
+
+_CLEANED = f"""
+cleaned AS (SELECT {_CLEANED_COLUMNS} FROM raw WHERE {_PIPELINE_KEEP})"""
+
+_CLEANED_SQL = f"""
+cleaned_sql AS (SELECT {_CLEANED_COLUMNS} FROM raw WHERE {_SQL_KEEP})"""
+
+_CLEANED_NB = """
+cleaned_nb AS (
+  SELECT invoice_no, stock_code, description, quantity, invoice_date, unit_price, customer_id, country,
+         CAST(quantity AS DOUBLE) * unit_price AS line_revenue
+  FROM nb_raw
+  WHERE NOT coalesce(starts_with(invoice_no, 'C'), false)
+    AND customer_id IS NOT NULL
+    AND coalesce(quantity > 0 AND unit_price > 0, false)
+    AND coalesce(country = 'United Kingdom', false))"""
+
+
+def _metrics(name: str, source: str) -> str:
+    return f"""
+{name} AS (
+  SELECT customer_id, CAST(DATE '2011-12-10' - max(invoice_date) AS INTEGER) AS recency_days,
+         CAST(count(DISTINCT invoice_no) AS BIGINT) AS frequency,
+         CAST(sum(line_revenue) AS DECIMAL(18,2)) AS monetary_value
+  FROM {source} GROUP BY customer_id)"""
+
+
+_SEGMENT = """(SELECT r.segment FROM segment_rules r WHERE r.min_total <= {total}
+   ORDER BY r.min_total DESC LIMIT 1)"""
+
+_BIN = """CASE WHEN {v} <= {e}[1] THEN 1 WHEN {v} <= {e}[2] THEN 2 WHEN {v} <= {e}[3] THEN 3 ELSE 4 END"""
+
+_SCORES = f"""
+ranked AS (
+  SELECT *, row_number() OVER (ORDER BY frequency, customer_id) AS frank, count(*) OVER () AS n
+  FROM metrics),
+edges AS (
+  SELECT quantile_cont(CAST(recency_days AS DOUBLE), [0.25, 0.5, 0.75]) AS r,
+         quantile_cont(CAST(monetary_value AS DOUBLE), [0.25, 0.5, 0.75]) AS m
+  FROM metrics),
+scored AS (
+  SELECT customer_id, recency_days, frequency, monetary_value,
+         5 - {_BIN.format(v='recency_days', e='r')} AS r_score,
+         CASE WHEN n = 1 THEN 1 ELSE greatest(1, (4 * (frank - 1) + n - 2) // (n - 1)) END AS f_score,
+         {_BIN.format(v='CAST(monetary_value AS DOUBLE)', e='m')} AS m_score
+  FROM ranked, edges),
+scores AS (
+  SELECT customer_id, recency_days, frequency, monetary_value, CAST(r_score AS INTEGER) AS r_score,
+         CAST(f_score AS INTEGER) AS f_score, CAST(m_score AS INTEGER) AS m_score,
+         CAST(r_score + f_score + m_score AS INTEGER) AS rfm_total,
+         CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS rfm_code,
+         {_SEGMENT.format(total='r_score + f_score + m_score')} AS segment
+  FROM scored)"""
+
+_SCORES_SQL = f"""
+edges_sql AS (
+  SELECT quantile_cont(CAST(recency_days AS DOUBLE), [0.25, 0.5, 0.75]) AS r,
+         quantile_cont(CAST(frequency AS DOUBLE), [0.25, 0.5, 0.75]) AS f,
+         quantile_cont(CAST(monetary_value AS DOUBLE), [0.25, 0.5, 0.75]) AS m
+  FROM metrics_sql),
+scored_sql AS (
+  SELECT customer_id, recency_days, frequency, monetary_value,
+         CASE WHEN recency_days <= r[1] THEN 4 WHEN recency_days <= r[2] THEN 3
+              WHEN recency_days <= r[3] THEN 2 ELSE 1 END AS r_score,
+         CASE WHEN frequency >= f[3] THEN 4 WHEN frequency >= f[2] THEN 3
+              WHEN frequency >= f[1] THEN 2 ELSE 1 END AS f_score,
+         CASE WHEN CAST(monetary_value AS DOUBLE) >= m[3] THEN 4 WHEN CAST(monetary_value AS DOUBLE) >= m[2] THEN 3
+              WHEN CAST(monetary_value AS DOUBLE) >= m[1] THEN 2 ELSE 1 END AS m_score
+  FROM metrics_sql, edges_sql),
+scores_sql AS (
+  SELECT customer_id, recency_days, frequency, monetary_value, CAST(r_score AS INTEGER) AS r_score,
+         CAST(f_score AS INTEGER) AS f_score, CAST(m_score AS INTEGER) AS m_score,
+         CAST(r_score + f_score + m_score AS INTEGER) AS rfm_total,
+         CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS rfm_code,
+         {_SEGMENT.format(total='r_score + f_score + m_score')} AS segment
+  FROM scored_sql)"""
+
+_BASE = f"WITH {_RAW},{_CLEANED},{_metrics('metrics', 'cleaned')}"
+_BASE_SQL = f"WITH {_RAW},{_CLEANED_SQL},{_metrics('metrics_sql', 'cleaned_sql')}"
+
+LOAD_RAW_TRANSACTIONS = f"WITH {_RAW} SELECT * FROM raw"
+
+CLEAN_TRANSACTIONS = f"WITH {_RAW},{_CLEANED} SELECT * FROM cleaned"
+
+CLEAN_TRANSACTIONS_SQL = f"WITH {_RAW},{_CLEANED_SQL} SELECT * FROM cleaned_sql"
+
+CLEAN_TRANSACTIONS_NOTEBOOK = f"WITH {_NB_RAW},{_CLEANED_NB} SELECT * FROM cleaned_nb"
+
+REJECTED_LINES = f"""WITH {_RAW},
+labelled AS (
+  SELECT *, CASE
+    WHEN coalesce(starts_with(invoice_no, 'C'), false) THEN 'cancellation'
+    WHEN customer_id IS NULL OR customer_id = '' THEN 'no_customer'
+    WHEN NOT coalesce(quantity > 0 AND unit_price > 0, false) THEN 'bad_quantity_or_price'
+    WHEN NOT coalesce(country = 'United Kingdom', false) THEN 'other_country'
+    WHEN coalesce(stock_code IN (SELECT stock_code FROM excluded_codes), false) THEN 'excluded_code'
+    WHEN coalesce(lower(description) LIKE '%test%', false) THEN 'test_item'
+  END AS reject_reason FROM raw)
+SELECT * FROM labelled WHERE reject_reason IS NOT NULL"""
+
+RFM_METRICS = f"{_BASE} SELECT * FROM metrics"
+
+RFM_SCORES = f"{_BASE},{_SCORES} SELECT * FROM scores"
+
+RFM_SCORES_SQL = f"{_BASE_SQL},{_SCORES_SQL} SELECT * FROM scores_sql"
+
+FREQUENCY_RANK = f"""{_BASE}
+SELECT customer_id, frequency, CAST(row_number() OVER (ORDER BY frequency, customer_id) AS BIGINT) AS frequency_rank
+FROM metrics"""
+
+SEGMENT_COUNTS = f"""{_BASE},{_SCORES}
+SELECT segment, CAST(count(*) AS BIGINT) AS customer_count FROM scores GROUP BY segment"""
+
+SEGMENT_SUMMARY = f"""{_BASE},{_SCORES},
+seg AS (SELECT segment, count(*) AS n, sum(recency_days) AS r, sum(frequency) AS f,
+               sum(monetary_value) AS m, CAST(sum(monetary_value) * 100 AS HUGEINT) AS mc
+        FROM scores GROUP BY segment)
+SELECT segment, CAST(n AS BIGINT) AS customer_count,
+       CAST({_div_round('r', 'n', 2)} AS DOUBLE) AS avg_recency,
+       CAST({_div_round('f', 'n', 2)} AS DOUBLE) AS avg_frequency,
+       CAST({_div_round('mc', 'n * 100', 2)} AS DOUBLE) AS avg_monetary,
+       CAST(m AS DECIMAL(18,2)) AS total_revenue,
+       CAST({_div_round('mc * 100', 'sum(mc) OVER ()', 1)} AS DOUBLE) AS revenue_share_pct,
+       CAST({_div_round('n * 100', 'sum(n) OVER ()', 1)} AS DOUBLE) AS customer_share_pct
+FROM seg"""
+
+SEGMENT_SUMMARY_SQL = f"""{_BASE_SQL},{_SCORES_SQL},
+seg AS (SELECT segment, count(*) AS n, sum(recency_days) AS r, sum(frequency) AS f,
+               sum(monetary_value) AS m, CAST(sum(monetary_value) * 100 AS HUGEINT) AS mc
+        FROM scores_sql GROUP BY segment)
+SELECT segment, CAST(n AS BIGINT) AS customer_count,
+       CAST({_div_round('n * 100', 'sum(n) OVER ()', 1, False)} AS DECIMAL(5,1)) AS customer_pct,
+       CAST({_div_round('r', 'n', 1, False)} AS DECIMAL(10,1)) AS avg_recency_days,
+       CAST({_div_round('f', 'n', 1, False)} AS DECIMAL(10,1)) AS avg_orders,
+       CAST({_div_round('mc', 'n * 100', 2, False)} AS DECIMAL(18,2)) AS avg_spend,
+       CAST(m AS DECIMAL(18,2)) AS total_revenue,
+       CAST({_div_round('mc * 100', 'sum(mc) OVER ()', 1, False)} AS DECIMAL(5,1)) AS revenue_share_pct
+FROM seg"""
+
+CUSTOMER_REPORT = f"""{_BASE},{_SCORES}
+SELECT CAST(row_number() OVER (ORDER BY segment, monetary_value DESC, customer_id) AS BIGINT) AS report_row, *
+FROM scores"""
+
+TOP_CUSTOMERS = f"""{_BASE}
+SELECT CAST(row_number() OVER (ORDER BY monetary_value DESC, customer_id) AS INTEGER) AS spend_rank,
+       customer_id, monetary_value, frequency, recency_days
+FROM metrics ORDER BY monetary_value DESC, customer_id LIMIT 10"""
+
+FIRST_PURCHASE_MONTH = f"""WITH {_RAW},{_CLEANED}
+SELECT customer_id, CAST(date_trunc('month', min(invoice_date)) AS DATE) AS cohort_month
+FROM cleaned GROUP BY customer_id"""
+
+ACTIVE_MONTHS = f"""WITH {_RAW},{_CLEANED}
+SELECT DISTINCT customer_id, CAST(date_trunc('month', invoice_date) AS DATE) AS activity_month FROM cleaned"""
+
+_COUNTS = """
+pairs AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', invoice_date) AS DATE) AS m FROM {src}),
+firsts AS (SELECT customer_id, min(m) AS c FROM pairs GROUP BY customer_id),
+counts AS (
+  SELECT strftime(f.c, '%Y-%m') AS cohort_month,
+         CAST((year(p.m) - year(f.c)) * 12 + month(p.m) - month(f.c) AS INTEGER) AS cohort_index,
+         CAST(count(*) AS BIGINT) AS customer_count
+  FROM pairs p JOIN firsts f USING (customer_id) GROUP BY 1, 2),
+sized AS (
+  SELECT *, max(CASE WHEN cohort_index = 0 THEN customer_count END) OVER (PARTITION BY cohort_month) AS size
+  FROM counts),
+retention AS (
+  SELECT cohort_month, cohort_index, customer_count,
+         CAST({rnd} AS DECIMAL(5,2)) AS retention_pct
+  FROM sized)"""
+
+_RETENTION = f"WITH {_RAW},{_CLEANED},{_COUNTS.format(src='cleaned', rnd=_div_round('customer_count * 100', 'size', 2))}"
+_RETENTION_SQL = f"WITH {_RAW},{_CLEANED_SQL},{_COUNTS.format(src='cleaned_sql', rnd=_div_round('customer_count * 100', 'size', 2, False))}"
+
+COHORT_COUNTS = f"{_RETENTION} SELECT cohort_month, cohort_index, customer_count FROM counts"
+
+COHORT_RETENTION = f"{_RETENTION} SELECT * FROM retention"
+
+COHORT_RETENTION_SQL = f"{_RETENTION_SQL} SELECT * FROM retention"
+
+AVG_RETENTION_CURVE = f"""{_RETENTION}
+SELECT cohort_index AS months_since_acquisition,
+       CAST({_div_round('sum(retention_pct) * 100', 'count(*) * 100', 2)} AS DECIMAL(5,2)) AS avg_retention_pct,
+       min(retention_pct) AS min_retention_pct, max(retention_pct) AS max_retention_pct
+FROM retention GROUP BY cohort_index"""
+
+AVG_RETENTION_CURVE_SQL = f"""{_RETENTION_SQL}
+SELECT cohort_index AS months_since_acquisition,
+       CAST({_div_round('sum(retention_pct) * 100', 'count(*) * 100', 1, False)} AS DECIMAL(5,1)) AS avg_retention_pct,
+       CAST(round(min(retention_pct), 1) AS DECIMAL(5,1)) AS min_retention_pct,
+       CAST(round(max(retention_pct), 1) AS DECIMAL(5,1)) AS max_retention_pct
+FROM retention GROUP BY cohort_index"""
+
+AVERAGE_RETENTION = f"""{_RETENTION_SQL}
+SELECT cohort_index AS months_since_acquisition,
+       CAST({_div_round('sum(retention_pct) * 100', 'count(*) * 100', 1, False)} AS DECIMAL(5,1)) AS avg_retention_pct,
+       CAST(count(*) AS BIGINT) AS cohorts_contributing
+FROM retention GROUP BY cohort_index"""
+
+RETENTION_PREVIEW = f"""{_RETENTION_SQL}
+SELECT * FROM retention ORDER BY cohort_month, cohort_index LIMIT 30"""
+
+COHORT_OVERVIEW = f"""{_RETENTION}
+SELECT CAST(count(DISTINCT cohort_month) AS BIGINT) AS cohorts, CAST(count(DISTINCT cohort_index) AS BIGINT) AS offsets,
+       CAST(count(*) AS BIGINT) AS cells FROM retention"""
+
+MISSING_VALUES = f"""WITH {_RAW},
+c AS (SELECT count(*) AS n,
+  count(*) - count(invoice_no) AS invoice_no, count(*) - count(stock_code) AS stock_code,
+  count(*) - count(description) AS description, count(*) - count(quantity) AS quantity,
+  count(*) - count(invoice_date) AS invoice_date, count(*) - count(unit_price) AS unit_price,
+  count(*) - count(customer_id) AS customer_id, count(*) - count(country) AS country FROM raw),
+u AS (UNPIVOT c ON invoice_no, stock_code, description, quantity, invoice_date, unit_price, customer_id, country
+      INTO NAME column_name VALUE missing_count)
+SELECT column_name, CAST(missing_count AS BIGINT) AS missing_count,
+       CAST({_div_round('missing_count * 100', 'n', 2)} AS DOUBLE) AS missing_pct
+FROM u WHERE missing_count > 0"""
+
+RAW_OVERVIEW = f"""WITH {_RAW}
+SELECT CAST(count(*) AS BIGINT) AS row_count, min(invoice_date) AS first_invoice_date,
+       max(invoice_date) AS last_invoice_date, CAST(count(DISTINCT country) AS BIGINT) AS countries,
+       CAST(count(DISTINCT CASE WHEN customer_id <> '' THEN customer_id END) AS BIGINT) AS customers
+FROM raw"""
+
+CANCELLATION_COUNT = """
+SELECT CAST(count(*) FILTER (WHERE starts_with(invoice_no, 'C')) AS BIGINT) AS cancelled_lines FROM invoice_lines"""
+
+VIOLATION_COUNTS = f"""WITH {_RAW},{_CLEANED_SQL}
+SELECT CAST(sum(CASE WHEN customer_id IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_customers,
+       CAST(sum(CASE WHEN quantity <= 0 THEN 1 ELSE 0 END) AS BIGINT) AS bad_quantity,
+       CAST(sum(CASE WHEN unit_price <= 0 THEN 1 ELSE 0 END) AS BIGINT) AS bad_price
+FROM cleaned_sql"""
+
+CLEANED_OVERVIEW = f"""WITH {_RAW},{_CLEANED_SQL}
+SELECT min(invoice_date) AS earliest_date, max(invoice_date) AS latest_date,
+       CAST(count(DISTINCT customer_id) AS BIGINT) AS unique_customers,
+       CAST(count(DISTINCT invoice_no) AS BIGINT) AS unique_invoices,
+       CAST(sum(line_revenue) AS DECIMAL(18,2)) AS total_revenue
+FROM cleaned_sql"""
+
+ROW_COUNTS = f"""WITH {_RAW},{_CLEANED_SQL}
+SELECT 'raw_transactions' AS source, CAST(count(*) AS BIGINT) AS row_count FROM raw
+UNION ALL
+SELECT 'cleaned_transactions', CAST(count(*) AS BIGINT) FROM cleaned_sql"""
+
+MONTHLY_REVENUE = f"""WITH {_NB_RAW}
+SELECT strftime(invoice_date, '%Y-%m') AS month, sum(CAST(quantity AS DOUBLE) * unit_price) AS revenue
+FROM nb_raw WHERE CAST(quantity AS DOUBLE) * unit_price > 0 GROUP BY 1"""
+
+CLEANING_FUNNEL = f"""WITH {_RAW},
+tagged AS (
+  SELECT customer_id, CASE
+    WHEN coalesce(starts_with(invoice_no, 'C'), false) THEN 1
+    WHEN customer_id IS NULL OR customer_id = '' THEN 2
+    WHEN NOT coalesce(quantity > 0 AND unit_price > 0, false) THEN 3
+    WHEN NOT coalesce(country = 'United Kingdom', false) THEN 4
+    WHEN coalesce(stock_code IN (SELECT stock_code FROM excluded_codes), false) THEN 5
+    WHEN coalesce(lower(description) LIKE '%test%', false) THEN 6
+    ELSE 7 END AS fail_step FROM raw),
+steps(step_no, step) AS (VALUES (0, 'raw'), (1, 'no_cancellation'), (2, 'has_customer'),
+  (3, 'positive_quantity_price'), (4, 'country'), (5, 'product_code'), (6, 'no_test'))
+SELECT CAST(step_no AS INTEGER) AS step_no, step,
+       CAST((SELECT count(*) FROM tagged t WHERE t.fail_step > s.step_no) AS BIGINT) AS rows_left,
+       CAST((SELECT count(DISTINCT customer_id) FROM tagged t
+             WHERE t.fail_step > s.step_no AND customer_id <> '') AS BIGINT) AS customers_left
+FROM steps s"""
+
+QUERIES = {
+    "load_raw_transactions": LOAD_RAW_TRANSACTIONS,
+    "clean_transactions": CLEAN_TRANSACTIONS,
+    "clean_transactions_sql": CLEAN_TRANSACTIONS_SQL,
+    "clean_transactions_notebook": CLEAN_TRANSACTIONS_NOTEBOOK,
+    "rejected_lines": REJECTED_LINES,
+    "cleaning_funnel": CLEANING_FUNNEL,
+    "rfm_metrics": RFM_METRICS,
+    "rfm_scores": RFM_SCORES,
+    "rfm_scores_sql": RFM_SCORES_SQL,
+    "frequency_rank": FREQUENCY_RANK,
+    "segment_counts": SEGMENT_COUNTS,
+    "segment_summary": SEGMENT_SUMMARY,
+    "segment_summary_sql": SEGMENT_SUMMARY_SQL,
+    "customer_report": CUSTOMER_REPORT,
+    "top_customers": TOP_CUSTOMERS,
+    "first_purchase_month": FIRST_PURCHASE_MONTH,
+    "active_months": ACTIVE_MONTHS,
+    "cohort_counts": COHORT_COUNTS,
+    "cohort_retention": COHORT_RETENTION,
+    "cohort_retention_sql": COHORT_RETENTION_SQL,
+    "avg_retention_curve": AVG_RETENTION_CURVE,
+    "avg_retention_curve_sql": AVG_RETENTION_CURVE_SQL,
+    "average_retention": AVERAGE_RETENTION,
+    "retention_preview": RETENTION_PREVIEW,
+    "cohort_overview": COHORT_OVERVIEW,
+    "missing_values": MISSING_VALUES,
+    "raw_overview": RAW_OVERVIEW,
+    "cancellation_count": CANCELLATION_COUNT,
+    "violation_counts": VIOLATION_COUNTS,
+    "cleaned_overview": CLEANED_OVERVIEW,
+    "row_counts": ROW_COUNTS,
+    "monthly_revenue": MONTHLY_REVENUE,
+}
