@@ -14,11 +14,14 @@ the lowest-cost one wins. Quality figures follow exactly from a labelling:
 
 from __future__ import annotations
 
+import sys
+
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +29,10 @@ from tillroll.functions.columns import round_ratio
 from tillroll.operators.ordering import global_row_number
 from tillroll.session import reliable_checkpoint
 
+# Functions of this module run inside Python workers; ship them by value so that
+# executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FEATURES = ("x_recency", "x_frequency", "x_monetary")
 SOURCE_COLUMNS = ("recency_days", "frequency", "monetary_value")
 # Points scored per silhouette pass; also the minimum sample of the sampled estimate.
