@@ -10,12 +10,17 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Characters trimmed from both ends of a customer id: space, tab, newline, carriage return,
+# form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\v"
+
+
 def customer_id_normalized(c="customer_id") -> Column:
     """Trim surrounding white space; the text ``nan`` (a lost number) becomes null.
 
     An empty string stays empty, so later rules can tell it from a null.
     """
-    trimmed = F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    trimmed = F.trim(_col(c), F.lit(WHITE_SPACE))
     return F.when(trimmed == F.lit("nan"), F.lit(None).cast("string")).otherwise(trimmed)
 
 

@@ -79,11 +79,17 @@ def rule_failures(profile: Profile | str = PIPELINE, country: str = DEFAULT_COUN
 
 def kept_condition(profile: Profile | str = PIPELINE, country: str = DEFAULT_COUNTRY,
                    excluded_codes: Sequence[str] = ()) -> Column:
+    """True exactly for lines that fail no rule.
+
+    The plain comparisons on untransformed columns are implied by the rules
+    but stated on their own so Catalyst can push them into the Parquet scan.
+    """
     failures = list(rule_failures(profile, country, excluded_codes).values())
     fails = failures[0]
     for f in failures[1:]:
         fails = fails | f
-    return ~fails
+    pushable = (F.col("country") == F.lit(country)) & (F.col("quantity") > 0)
+    return pushable & ~fails
 
 
 def clean_transactions(raw: DataFrame, excluded_codes: Sequence[str] = (),

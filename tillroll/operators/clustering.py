@@ -233,14 +233,22 @@ def cluster_segment_crosstab(assigned: DataFrame, scores: DataFrame) -> DataFram
 
 def k_sweep(features: DataFrame, ks: Sequence[int] = range(2, 9), seed: int = 42,
             restarts: int = 10, max_iter: int = 300) -> DataFrame:
-    """Inertia and exact silhouette of the best K-Means labelling for each k."""
+    """Inertia and exact silhouette of the best K-Means labelling for each k.
+
+    The values of k are independent, so their fits run concurrently; each fit
+    is itself a set of distributed MLlib jobs.
+    """
     spark = features.sparkSession
     features = reliable_checkpoint(features)
-    rows = []
-    for k in ks:
+
+    def one(k):
         model, data = fit_kmeans(features, k, seed, restarts, max_iter)
         labels = model.transform(data).select("customer_id", F.col("prediction").cast("int").alias("cluster"))
-        pts = features.join(labels, "customer_id")
+        pts = reliable_checkpoint(features.join(labels, "customer_id"))
         sil, _ = silhouette(pts, "cluster")
-        rows.append((int(k), total_inertia(pts, "cluster"), sil))
-    return spark.createDataFrame(rows, "k int, inertia double, silhouette double")
+        return int(k), total_inertia(pts, "cluster"), sil
+
+    ks = list(ks)
+    with ThreadPoolExecutor(max_workers=max(1, len(ks))) as pool:
+        rows = list(pool.map(one, ks))
+    return spark.createDataFrame(rows, "k int, inertia double, silhouette double").orderBy("k")
