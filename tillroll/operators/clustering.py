@@ -170,9 +170,9 @@ def _labelled(points: DataFrame, label: str) -> tuple[DataFrame, int]:
     if len(names) > 10_000:
         raise ValueError("too many groups for a silhouette")
     lookup = spark.createDataFrame([(v, i) for i, v in enumerate(names)],
-                                   points.select(label).schema.add("label", "long"))
+                                   points.select(label).schema.add("_gid", "long"))
     out = (points.join(F.broadcast(lookup), label)
-           .select(F.xxhash64("customer_id").alias("qid"), "customer_id", "label", *FEATURES))
+           .select(F.xxhash64("customer_id").alias("qid"), "customer_id", F.col("_gid").alias("label"), *FEATURES))
     return out, len(names)
 
 
