@@ -25,24 +25,19 @@ from pyspark.sql import functions as F
 from tillroll.config import DEFAULT_COUNTRY, PIPELINE
 from tillroll.functions.columns import month_start
 from tillroll.operators import cleaning
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+from tillroll.session import exists
 
 
 def committed_runs(spark: SparkSession, state: str) -> list[int]:
     path = f"{state}/commits"
-    if not _exists(spark, path):
+    if not exists(spark, path):
         return []
     return sorted(r.run for r in spark.read.parquet(path).select("run").distinct().collect())
 
 
 def _log(spark: SparkSession, state: str, name: str, runs: list[int], schema: str) -> DataFrame:
     path = f"{state}/{name}"
-    if not runs or not _exists(spark, path):
+    if not runs or not exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(path).where(F.col("run").isin(runs)).drop("run")
 
@@ -88,7 +83,7 @@ def current_metrics(spark: SparkSession, state: str, runs: list[int] | None = No
     """Newest metrics row of each customer over the committed runs."""
     runs = committed_runs(spark, state) if runs is None else runs
     path = f"{state}/metrics"
-    if not runs or not _exists(spark, path):
+    if not runs or not exists(spark, path):
         return spark.createDataFrame([], _METRICS)
     log = spark.read.parquet(path).where(F.col("run").isin(runs))
     newest = log.groupBy("customer_id").agg(

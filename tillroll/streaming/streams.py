@@ -27,6 +27,7 @@ from tillroll import schemas
 from tillroll.config import DEFAULT_COUNTRY, DEFAULT_SHEET, DEFAULT_SNAPSHOT, PIPELINE
 from tillroll.functions.columns import month_start
 from tillroll.operators import cleaning, cohorts
+from tillroll.session import exists
 from tillroll.sources import workbooks
 
 
@@ -86,7 +87,10 @@ def _versioned_writer(out_path: str):
     return write
 
 
-def _latest_version(spark: SparkSession, path: str) -> DataFrame:
+def _latest_version(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows of the newest batch written under ``path``; empty before the first batch."""
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
     df = spark.read.parquet(path)
     last = df.agg(F.max("batch_id").alias("batch_id"))
     return df.join(last, "batch_id").drop("batch_id")
@@ -102,7 +106,7 @@ def monthly_revenue(lines: DataFrame, out_path: str, checkpoint: str) -> DataFra
     writer = (revenue.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(_versioned_writer(out_path)))
     _run(writer)
-    return _latest_version(spark, out_path).orderBy("month")
+    return _latest_version(spark, out_path, "month string, revenue double").orderBy("month")
 
 
 def rfm_metrics(lines: DataFrame, excluded_codes: Sequence[str], out_path: str, checkpoint: str,
@@ -121,6 +125,9 @@ def rfm_metrics(lines: DataFrame, excluded_codes: Sequence[str], out_path: str,
     writer = (per_invoice.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(_versioned_writer(out_path)))
     _run(writer)
+    if not exists(spark, out_path):
+        return spark.createDataFrame([], "customer_id string, recency_days int, frequency bigint, "
+                                         "monetary_value decimal(18,2)")
     updates = spark.read.parquet(out_path)
     newest = (updates.groupBy("customer_id", "invoice_no")
               .agg(F.max_by(F.struct("last_date", "revenue"), "batch_id").alias("v")))
@@ -156,6 +163,6 @@ def cohort_counts(lines: DataFrame, excluded_codes: Sequence[str], out_path: str
     writer = (pairs.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(write))
     _run(writer)
-    return _latest_version(spark, counts_path)
+    return _latest_version(spark, counts_path, "cohort_month string, cohort_index int, customer_count bigint")
 
 
