@@ -43,8 +43,10 @@ def test_restart_gives_batch_results(spark):
     rev_out, rev_ckpt = f"{root}/rev", f"{root}/rev-ckpt"
     rfm_out, rfm_ckpt = f"{root}/rfm", f"{root}/rfm-ckpt"
 
+    def s():
+        return streams.line_stream(spark, landing)
+
     def run_all():
-        s = lambda: streams.line_stream(spark, landing)
         a = streams.clean_lines(s(), CODES, clean_out, clean_ckpt)
         b = streams.cohort_counts(s(), CODES, counts_out, counts_ckpt)
         c = streams.monthly_revenue(s(), rev_out, rev_ckpt)

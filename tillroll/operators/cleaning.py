@@ -16,6 +16,7 @@ from tillroll.config import (CANCELLATION_PREFIX, DEFAULT_COUNTRY, PIPELINE, TES
                              Profile, profile_named)
 from tillroll.functions.columns import customer_id_normalized, nan_to_null, price_in_cents
 from tillroll.schemas import RAW_COLUMNS
+from tillroll.session import reliable_checkpoint
 
 # Rule names in the order they are applied; the first failing one labels a rejected line.
 RULE_ORDER = ("cancellation", "no_customer", "bad_quantity_or_price", "other_country",
@@ -156,11 +157,15 @@ def cleaning_funnel(raw: DataFrame, excluded_codes: Sequence[str] = (),
                         first_failed_step(p, country, excluded_codes).alias("fail_step"))
     spark = raw.sparkSession
     step_table = spark.createDataFrame([(i, s) for i, s in enumerate(steps)], "step_no int, step string")
-    by_step = tagged.groupBy("fail_step").agg(F.count(F.lit(1)).alias("rows"))
-    customers = (tagged.where(F.col("customer_id").isNotNull() & (F.col("customer_id") != ""))
+    # One scan: lines per (customer, first failing step); a customer holding many lines is
+    # reduced map-side like any other group.
+    per_pair = tagged.groupBy("customer_id", "fail_step").agg(F.count(F.lit(1)).alias("rows"))
+    per_pair = reliable_checkpoint(per_pair)
+    by_step = per_pair.groupBy("fail_step").agg(F.sum("rows").alias("rows"))
+    customers = (per_pair.where(F.col("customer_id").isNotNull() & (F.col("customer_id") != ""))
                  .groupBy("customer_id").agg(F.max("fail_step").alias("reach"))
                  .groupBy("reach").agg(F.count(F.lit(1)).alias("customers")))
-    # Both tables have at most n_rules + 1 rows; a line or customer counts at every step below its reach.
+    # Both tables have at most one row per step; a line or customer counts at every step below its reach.
     rows_left = (step_table.join(by_step, by_step.fail_step > step_table.step_no, "left")
                  .groupBy("step_no").agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("rows_left")))
     cust_left = (step_table.join(customers, customers.reach > step_table.step_no, "left")

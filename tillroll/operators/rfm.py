@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.config import DEFAULT_SNAPSHOT, PIPELINE, Profile, profile_named
-from tillroll.operators.ordering import exact_percentiles, global_row_number, percentile_column
+from tillroll.operators.ordering import (MAX_DISTINCT_IN_MEMORY, exact_percentiles, global_row_number,
+                                         percentile_column)
 from tillroll.session import reliable_checkpoint
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -101,6 +102,31 @@ def with_code_and_segment(scored: DataFrame, rules: Sequence[tuple[str, int, int
             .withColumn("segment", segment_label(F.col("rfm_total"), rules)))
 
 
+def _all_edges(metrics: DataFrame, max_distinct: int = MAX_DISTINCT_IN_MEMORY) -> tuple:
+    """Customer count and quartile edges of recency, frequency and spend from one aggregate.
+
+    Recency (days) and frequency (order counts) have small domains. Spend is
+    merged in memory only when its approximate distinct count is within
+    ``max_distinct``; otherwise its edges come from the distributed sort.
+    """
+    q = list(QUARTILES)
+    row = metrics.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile(F.col("recency_days").cast("double"), q).alias("r"),
+        F.percentile(F.col("frequency").cast("double"), q).alias("f"),
+        F.approx_count_distinct("monetary_value", 0.05).alias("d"),
+    ).first()
+    if row.d <= max_distinct:
+        m = metrics.agg(F.percentile(F.col("monetary_value").cast("double"), q).alias("m")).first().m
+    else:
+        m = [_edges(metrics, "monetary_value", "sort")[i] for i in range(3)]
+    return row.n, _triple(row.r), _triple(row.f), _triple(m)
+
+
+def _triple(v) -> tuple:
+    return tuple(v) if v is not None else (None, None, None)
+
+
 def _edges(df: DataFrame, value: str, strategy: str) -> tuple:
     row = exact_percentiles(df, value, QUARTILES, strategy=strategy).first()
     return tuple(row[percentile_column(p)] for p in QUARTILES)
@@ -121,18 +147,14 @@ def score_rfm(metrics: DataFrame, rules: Sequence[tuple[str, int, int]],
     """
     p = profile_named(profile)
     metrics = reliable_checkpoint(metrics)
-    r_edges = _edges(metrics, "recency_days", "memory")
+    n, r_edges, f_edges, m_edges = _all_edges(metrics)
     if p.name == "sql":
-        f_edges = _edges(metrics, "frequency", "memory")
-        m_edges = _edges(metrics, "monetary_value", "auto")
         scored = metrics.select(
             "*",
             _at_least(F.col("recency_days"), r_edges, low_is_good=True).alias("r_score"),
             _at_least(F.col("frequency"), f_edges).alias("f_score"),
             _at_least(F.col("monetary_value").cast("double"), m_edges).alias("m_score"))
     else:
-        m_edges = _edges(metrics, "monetary_value", "auto")
-        n = metrics.count()
         ranked = frequency_rank(metrics, numeric_ids=(p.name == "notebook"))
         scored = ranked.select(
             "*",
