@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.config import NOTEBOOK, PIPELINE, SQL
 from tillroll.operators import cohorts
-from tillroll.plans import inputs
+from tillroll.plans import inputs, stages
+from tillroll.session import work_dir
 
 
 def first_purchase_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,40 +26,47 @@ def cohort_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.cohort_counts(inputs.cleaned(spark, data_dir, PIPELINE))
 
 
-def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Default retention table: 2 places, half to even."""
+def _retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.cohort_retention(cohort_counts(spark, data_dir), "half_even")
 
 
+def _retention_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.cohort_retention(cohorts.cohort_counts(inputs.cleaned(spark, data_dir, SQL)), "half_up")
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default retention table (2 places, half to even), stored and reported."""
+    return stages.store_retention(_retention(spark, data_dir), work_dir(spark, "cohort-retention"), PIPELINE)
+
+
 def cohort_retention_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retention over SQL-cleaned lines, 2 places half away from zero."""
-    counts = cohorts.cohort_counts(inputs.cleaned(spark, data_dir, SQL))
-    return cohorts.cohort_retention(counts, "half_up")
+    """Retention over SQL-cleaned lines (2 places, half away from zero), stored with its previews."""
+    return stages.store_retention(_retention_sql(spark, data_dir), work_dir(spark, "cohort-retention-sql"), SQL)
 
 
 def avg_retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cohorts.retention_curve(cohort_retention(spark, data_dir), 2, "half_even")
+    return cohorts.retention_curve(_retention(spark, data_dir), 2, "half_even")
 
 
 def avg_retention_curve_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cohorts.retention_curve(cohort_retention_sql(spark, data_dir), 1, "half_up", round_extremes=True)
+    return cohorts.retention_curve(_retention_sql(spark, data_dir), 1, "half_up", round_extremes=True)
 
 
 def average_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cohorts.average_retention(cohort_retention_sql(spark, data_dir))
+    return cohorts.average_retention(_retention_sql(spark, data_dir))
 
 
 def average_retention_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cohorts.average_retention(cohort_retention(spark, data_dir), limit=13).select(
+    return cohorts.average_retention(_retention(spark, data_dir), limit=13).select(
         "months_since_acquisition", "avg_retention_pct")
 
 
 def retention_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cohorts.retention_preview(cohort_retention_sql(spark, data_dir), 30)
+    return cohorts.retention_preview(_retention_sql(spark, data_dir), 30)
 
 
 def cohort_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cohorts.cohort_overview(cohort_retention(spark, data_dir))
+    return cohorts.cohort_overview(_retention(spark, data_dir))
 
 
 def retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

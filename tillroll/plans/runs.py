@@ -10,30 +10,17 @@ import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.config import DEFAULT_COUNTRY, DEFAULT_SNAPSHOT, NOTEBOOK, PIPELINE, SQL
 from tillroll.operators import (cleaning, clustering, cohorts, distributions, profiling, reports, rfm,
                                 segments)
-from tillroll.plans import inputs
-from tillroll.schemas import RAW_TRANSACTIONS
+from tillroll.plans import inputs, stages
 from tillroll.session import reliable_checkpoint, work_dir
 from tillroll.sources import sinks, tables
 
 log = logging.getLogger(__name__)
 
 
-def _load_raw(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
-    """Typed raw lines written as a full refresh, with the post-load row count check."""
-    lines = tables.read_invoice_lines(spark, data_dir)
-    stored = sinks.write_table(cleaning.raw_transactions(lines), path)
-    expected, got = lines.count(), stored.count()
-    if expected != got:
-        raise RuntimeError(f"post-load check failed: {expected} lines landed, {got} stored")
-    log.info("raw_transactions: %d rows", got)
-    return spark.read.schema(RAW_TRANSACTIONS).parquet(path)
-
-
 def run_pipeline(spark: SparkSession, data_dir: str, out_dir: str, country: str = DEFAULT_COUNTRY,
                  snapshot: dt.date | str = DEFAULT_SNAPSHOT) -> DataFrame:
     """The default job: raw, cleaned, scores and retention tables, then the four reports.
@@ -43,17 +30,12 @@ def run_pipeline(spark: SparkSession, data_dir: str, out_dir: str, country: str
     out = out_dir.rstrip("/")
     codes = tables.read_excluded_codes(spark, data_dir)
     rules = tables.read_segment_rules(spark, data_dir)
-    raw = _load_raw(spark, data_dir, f"{out}/raw_transactions")
-    cleaned = sinks.write_table(cleaning.clean_transactions(raw, codes, PIPELINE, country),
-                                f"{out}/cleaned_transactions")
-    stats = cleaned.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("customer_id").alias("customers")).first()
-    log.info("cleaned_transactions: %d rows, %d customers", stats.rows, stats.customers)
-    scores = sinks.write_table(rfm.score_rfm(rfm.rfm_metrics(cleaned, snapshot, PIPELINE), rules, PIPELINE),
-                               f"{out}/rfm_scores")
-    log.info("segments: %s", [tuple(r) for r in segments.segment_counts(scores).collect()])
-    retention = sinks.write_table(cohorts.cohort_retention(cohorts.cohort_counts(cleaned), "half_even"),
-                                  f"{out}/cohort_retention")
-    log.info("cohort_retention: %s", tuple(cohorts.cohort_overview(retention).first()))
+    raw = stages.store_raw(spark, data_dir, f"{out}/raw_transactions")
+    cleaned = stages.store_cleaned(raw, codes, f"{out}/cleaned_transactions", PIPELINE, country)
+    scores = stages.store_scores(rfm.score_rfm(rfm.rfm_metrics(cleaned, snapshot, PIPELINE), rules, PIPELINE),
+                                 f"{out}/rfm_scores", PIPELINE)
+    retention = stages.store_retention(cohorts.cohort_retention(cohorts.cohort_counts(cleaned), "half_even"),
+                                       f"{out}/cohort_retention", PIPELINE)
     reports.export_reports(scores, retention, f"{out}/reports", "pipeline")
     return segments.segment_summary(scores)
 

@@ -3,27 +3,29 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.config import NOTEBOOK, PIPELINE, SQL
 from tillroll.operators import cleaning, rfm, segments
-from tillroll.plans import inputs
+from tillroll.plans import inputs, stages
+from tillroll.session import work_dir
 from tillroll.sources import tables
 
 
 def load_raw_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed lines typed as the raw transaction table (ids trimmed, prices in cents)."""
-    return inputs.raw_transactions(spark, data_dir)
+    """Landed lines stored as the typed raw transaction table (ids trimmed, prices in cents)."""
+    return stages.store_raw(spark, data_dir, work_dir(spark, "raw-transactions"))
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Default cleaning: cancellations, anonymous, non-positive, foreign, non-product and test lines go."""
-    return inputs.cleaned(spark, data_dir, PIPELINE)
+    """Default cleaning, stored: cancellations, anonymous, non-positive, foreign, non-product and test lines go."""
+    return stages.store_cleaned(inputs.raw_transactions(spark, data_dir), inputs.excluded_codes(spark, data_dir),
+                                work_dir(spark, "cleaned-transactions"), PIPELINE)
 
 
 def clean_transactions_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaning under SQL null logic: a null invoice, stock code or description also drops the line."""
-    return inputs.cleaned(spark, data_dir, SQL)
+    """Cleaning under SQL null logic, stored with its validation reports."""
+    return stages.store_cleaned(inputs.raw_transactions(spark, data_dir), inputs.excluded_codes(spark, data_dir),
+                                work_dir(spark, "cleaned-transactions-sql"), SQL)
 
 
 def clean_transactions_notebook(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +36,7 @@ def clean_transactions_notebook(spark: SparkSession, data_dir: str) -> DataFrame
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine of every line the default cleaning drops, with the first rule it fails."""
     raw = inputs.raw_transactions(spark, data_dir)
-    return cleaning.rejected_lines(raw, inputs.excluded_codes(spark, data_dir, PIPELINE), PIPELINE)
+    return stages.store_rejected(raw, inputs.excluded_codes(spark, data_dir, PIPELINE), work_dir(spark, "rejected-lines"))
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,13 +51,13 @@ def rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Default quartile scores, RFM code and segment per customer."""
-    return inputs.scores(spark, data_dir, PIPELINE)
+    """Default quartile scores, RFM code and segment per customer, stored."""
+    return stages.store_scores(inputs.scores(spark, data_dir, PIPELINE), work_dir(spark, "rfm-scores"), PIPELINE)
 
 
 def rfm_scores_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores with percentile thresholds where equal values share a score."""
-    return inputs.scores(spark, data_dir, SQL)
+    """Scores with percentile thresholds where equal values share a score, stored."""
+    return stages.store_scores(inputs.scores(spark, data_dir, SQL), work_dir(spark, "rfm-scores-sql"), SQL)
 
 
 def rfm_scores_notebook(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +99,9 @@ def segment_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.customer_report(inputs.scores(spark, data_dir, PIPELINE))
+    """Every scored customer in report order, stored and written as CSV."""
+    report = segments.customer_report(inputs.scores(spark, data_dir, PIPELINE))
+    return stages.store_customer_report(report, work_dir(spark, "customer-report"))
 
 
 def top_customers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
