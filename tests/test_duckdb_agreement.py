@@ -6,10 +6,12 @@ import duckdb
 import pytest
 
 from tests.frames import assert_same_rows
-from tillroll.plans import cohort_jobs, duckdb_checks, profiling_jobs, scoring
+from tillroll.plans import (clustering_jobs, cohort_jobs, distribution_jobs, duckdb_checks, incremental_jobs,
+                            profiling_jobs, runs, scoring, stream_jobs)
 
 JOBS = {}
-for module in (scoring, cohort_jobs, profiling_jobs):
+for module in (scoring, cohort_jobs, profiling_jobs, distribution_jobs, clustering_jobs, stream_jobs,
+               incremental_jobs, runs):
     for name in duckdb_checks.QUERIES:
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)

@@ -56,6 +56,10 @@ def _interpolate(lo: Column, hi: Column, frac: Column) -> Column:
     return F.when(frac == 0, lo).otherwise(lo + (hi - lo) * frac)
 
 
+# Decimal places kept when percentiles are interpolated exactly.
+EXACT_SCALE = 10
+
+
 def _percentiles_in_memory(df: DataFrame, value: str, probs: Sequence[float],
                            by: Sequence[str]) -> DataFrame:
     pct = F.percentile(F.col(value).cast("double"), list(probs)).alias("_p")
@@ -64,9 +68,16 @@ def _percentiles_in_memory(df: DataFrame, value: str, probs: Sequence[float],
 
 
 def _percentiles_by_sorting(df: DataFrame, value: str, probs: Sequence[float],
-                            by: Sequence[str], partitions: int | None) -> DataFrame:
-    """Exact interpolated percentiles from the distributed order of (by, value)."""
-    vals = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+                            by: Sequence[str], partitions: int | None, exact: bool = False) -> DataFrame:
+    """Exact interpolated percentiles from the distributed order of (by, value).
+
+    With ``exact``, values are taken at their shortest decimal text and
+    interpolated in decimal arithmetic, so a result that falls exactly on a
+    rounding tie is not moved by binary floating point; the result is then
+    decimal(38, EXACT_SCALE).
+    """
+    v = F.col(value).cast(f"decimal(38,{EXACT_SCALE})") if exact else F.col(value).cast("double")
+    vals = df.select(*by, v.alias("_v")).where(F.col("_v").isNotNull())
     ranked = global_row_number(vals, [*by, "_v"], "_pos", partitions)
     groups = ranked.groupBy(*by).agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_n"))
     wanted = F.explode(F.array(*[
@@ -79,13 +90,19 @@ def _percentiles_by_sorting(df: DataFrame, value: str, probs: Sequence[float],
         (F.col("_start") + F.floor("_h")).cast("long").alias("_lo"),
         (F.col("_start") + F.ceil("_h")).cast("long").alias("_hi"),
         (F.col("_h") - F.floor("_h")).alias("_frac"))
+    if exact:
+        # (n-1)p is exact in binary for quarter and hundredth steps up to very large n; the
+        # fraction is carried as a decimal so the interpolation itself is exact.
+        targets = targets.withColumn("_frac", F.col("_frac").cast(f"decimal(38,{EXACT_SCALE})"))
     # Only the 2 x groups x probs rows at the wanted positions leave the ranked table.
     needed = (targets.select(F.explode(F.array("_lo", "_hi")).alias("_pos")).distinct())
     picked = ranked.join(needed, "_pos").select("_pos", "_v")
     lo = picked.select(F.col("_pos").alias("_lo"), F.col("_v").alias("_lo_v"))
     hi = picked.select(F.col("_pos").alias("_hi"), F.col("_v").alias("_hi_v"))
-    joined = targets.join(lo, "_lo").join(hi, "_hi").select(
-        *by, "_k", _interpolate(F.col("_lo_v"), F.col("_hi_v"), F.col("_frac")).alias("_q"))
+    q = _interpolate(F.col("_lo_v"), F.col("_hi_v"), F.col("_frac"))
+    if exact:
+        q = q.cast(f"decimal(38,{EXACT_SCALE})")
+    joined = targets.join(lo, "_lo").join(hi, "_hi").select(*by, "_k", q.alias("_q"))
     wide = joined.groupBy(*by).agg(*[F.max(F.when(F.col("_k") == i, F.col("_q"))).alias(_pname(p))
                                      for i, p in enumerate(probs)])
     if by:
@@ -111,7 +128,7 @@ def percentile_column(p: float) -> str:
 
 def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (),
                       strategy: str = "auto", max_distinct: int = MAX_DISTINCT_IN_MEMORY,
-                      partitions: int | None = None) -> DataFrame:
+                      partitions: int | None = None, exact: bool = False) -> DataFrame:
     """Percentiles with linear interpolation at position (n-1)p of the sorted values.
 
     Nulls are ignored. One row per ``by`` group (one row overall without
@@ -122,9 +139,12 @@ def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float], by: Seq
     which suits small value domains (days, order counts); ``"sort"`` selects
     the order statistics from a distributed sort and holds no group in one
     task; ``"auto"`` uses the map only when the approximate number of distinct
-    values is at most ``max_distinct``.
+    values is at most ``max_distinct``. ``exact`` interpolates in decimals
+    (always by sorting), for results that are rounded afterwards.
     """
     by = list(by)
+    if exact:
+        return _percentiles_by_sorting(df, value, probs, by, partitions, exact=True)
     if strategy == "auto":
         distinct = df.agg(F.approx_count_distinct(value, 0.05).alias("d")).first().d
         strategy = "memory" if distinct <= max_distinct else "sort"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.config import CANCELLATION_PREFIX
 from tillroll.functions.columns import month_start, round_ratio
-from tillroll.operators.ordering import exact_percentiles, percentile_column
+from tillroll.operators.ordering import EXACT_SCALE, exact_percentiles, percentile_column
 from tillroll.schemas import RAW_COLUMNS
 
 DESCRIBE_PROBS = (0.25, 0.5, 0.75)
@@ -38,26 +38,33 @@ def raw_overview(raw: DataFrame) -> DataFrame:
                    F.count_distinct(cust).cast("long").alias("customers"))
 
 
-def describe(df: DataFrame, columns: Sequence[str], strategies: dict | None = None) -> DataFrame:
+def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample std, min, quartiles and max per column, rounded to 2 places half to even.
 
-    Quartiles interpolate linearly at (count-1)p. The moments come from one
-    aggregate; each column's quartiles from :func:`exact_percentiles`.
+    Values are read at their shortest decimal text, so rounding ties are
+    decided on the value as typed: the mean comes from an exact decimal sum,
+    quartiles interpolate linearly at (count-1)p in decimals (from the
+    distributed sort), and only the standard deviation is computed in
+    floating point. The moments of all columns come from one aggregate.
     """
-    strategies = strategies or {}
+    def dec(c):
+        return F.col(c).cast(f"decimal(38,{EXACT_SCALE})")
+    moments = df.agg(*[agg for c in columns for agg in (
+        F.count(F.col(c)).cast("long").alias(f"{c}__n"), F.sum(dec(c)).alias(f"{c}__sum"),
+        F.stddev_samp(F.col(c).cast("double")).alias(f"{c}__std"),
+        F.min(dec(c)).alias(f"{c}__min"), F.max(dec(c)).alias(f"{c}__max"))])
     rows = None
     for c in columns:
-        v = F.col(c).cast("double")
-        moments = df.agg(F.count(v).cast("long").alias("count"), F.avg(v).alias("mean"),
-                         F.stddev_samp(v).alias("std"), F.min(v).alias("min"), F.max(v).alias("max"))
-        quart = exact_percentiles(df.select(F.col(c).cast("double").alias("_v")), "_v", DESCRIBE_PROBS,
-                                  strategy=strategies.get(c, "auto"))
+        quart = exact_percentiles(df.select(F.col(c).alias("_v")), "_v", DESCRIBE_PROBS, exact=True)
         one = moments.crossJoin(quart).select(
-            F.lit(c).alias("column_name"), "count",
-            *[F.bround(F.col(s), 2).alias(s) for s in ("mean", "std", "min")],
-            *[F.bround(F.col(percentile_column(p)), 2).alias(n)
+            F.lit(c).alias("column_name"), F.col(f"{c}__n").alias("count"),
+            round_ratio(F.col(f"{c}__sum"), F.col(f"{c}__n"), 2, numerator_scale=EXACT_SCALE)
+            .cast("double").alias("mean"),
+            F.bround(F.col(f"{c}__std"), 2).alias("std"),
+            F.bround(F.col(f"{c}__min"), 2).cast("double").alias("min"),
+            *[F.bround(F.col(percentile_column(p)), 2).cast("double").alias(n)
               for p, n in zip(DESCRIBE_PROBS, ("p25", "p50", "p75"))],
-            F.bround(F.col("max"), 2).alias("max"))
+            F.bround(F.col(f"{c}__max"), 2).cast("double").alias("max"))
         rows = one if rows is None else rows.unionByName(one)
     return rows
 

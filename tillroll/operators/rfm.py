@@ -28,8 +28,8 @@ def rfm_metrics(cleaned: DataFrame, snapshot: dt.date | str = DEFAULT_SNAPSHOT,
 
     ``pipeline`` and ``sql`` count calendar days from the purchase date and sum
     cents exactly; ``notebook`` floors the elapsed time from the purchase
-    timestamp to midnight of the snapshot and rounds the summed doubles half
-    to even. The aggregation is partial before the shuffle, so a customer
+    timestamp to midnight of the snapshot and rounds the exact sum of the
+    unrounded line revenues half to even. The aggregation is partial before the shuffle, so a customer
     with a large share of lines costs one row per task; the distinct invoice
     count is planned as a two-level aggregate for the same reason.
     """
@@ -42,7 +42,9 @@ def rfm_metrics(cleaned: DataFrame, snapshot: dt.date | str = DEFAULT_SNAPSHOT,
         start = F.lit(dt.datetime.combine(snap, dt.time())).cast("timestamp_ntz")
         seconds = F.timestamp_diff("SECOND", F.max("invoice_date"), start)
         recency = F.floor(seconds / F.lit(86400))
-        monetary = F.bround(F.sum("line_revenue"), 2)
+        # Summed as exact decimals: a sum of doubles depends on the order rows meet in,
+        # which differs between partitionings and can move a half-cent tie.
+        monetary = F.bround(F.sum(F.col("line_revenue").cast("decimal(38,10)")), 2).cast("double")
     return cleaned.groupBy("customer_id").agg(
         recency.cast("int").alias("recency_days"),
         F.count_distinct("invoice_no").cast("long").alias("frequency"),

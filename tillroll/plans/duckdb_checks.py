@@ -357,3 +357,274 @@ QUERIES = {
     "row_counts": ROW_COUNTS,
     "monthly_revenue": MONTHLY_REVENUE,
 }
+
+
+# ---- Notebook profile: timestamp recency, unrounded revenue, numeric id tie order ----
+
+_METRICS_NB = """
+metrics_nb AS (
+  SELECT customer_id,
+         CAST(floor(date_diff('second', max(invoice_date), TIMESTAMP '2011-12-10 00:00:00') / 86400.0) AS INTEGER)
+           AS recency_days,
+         CAST(count(DISTINCT invoice_no) AS BIGINT) AS frequency,
+         CAST(round_even(sum(CAST(line_revenue AS DECIMAL(38,10))), 2) AS DOUBLE) AS monetary_value
+  FROM cleaned_nb GROUP BY customer_id)"""
+
+_SCORES_NB = f"""
+ranked_nb AS (
+  SELECT *, row_number() OVER (ORDER BY frequency, TRY_CAST(customer_id AS DECIMAL(38,0)) NULLS FIRST,
+                                        customer_id) AS frank,
+         count(*) OVER () AS n
+  FROM metrics_nb),
+edges_nb AS (
+  SELECT quantile_cont(CAST(recency_days AS DOUBLE), [0.25, 0.5, 0.75]) AS r,
+         quantile_cont(monetary_value, [0.25, 0.5, 0.75]) AS m
+  FROM metrics_nb),
+scored_nb AS (
+  SELECT customer_id, recency_days, frequency, monetary_value,
+         5 - {_BIN.format(v='recency_days', e='r')} AS r_score,
+         CASE WHEN n = 1 THEN 1 ELSE greatest(1, (4 * (frank - 1) + n - 2) // (n - 1)) END AS f_score,
+         {_BIN.format(v='monetary_value', e='m')} AS m_score
+  FROM ranked_nb, edges_nb),
+scores_nb AS (
+  SELECT customer_id, recency_days, frequency, monetary_value, CAST(r_score AS INTEGER) AS r_score,
+         CAST(f_score AS INTEGER) AS f_score, CAST(m_score AS INTEGER) AS m_score,
+         CAST(r_score + f_score + m_score AS INTEGER) AS rfm_total,
+         CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS rfm_code,
+         {_SEGMENT.format(total='r_score + f_score + m_score')} AS segment
+  FROM scored_nb)"""
+
+_BASE_NB = f"WITH {_NB_RAW},{_CLEANED_NB},{_METRICS_NB},{_SCORES_NB}"
+
+RFM_SCORES_NOTEBOOK = f"{_BASE_NB} SELECT * FROM scores_nb"
+
+QUARTILE_EDGES = f"""{_BASE},
+e AS (SELECT count(*) AS n,
+             quantile_cont(CAST(recency_days AS DOUBLE), [0.25, 0.5, 0.75]) AS r,
+             quantile_cont(CAST(monetary_value AS DOUBLE), [0.25, 0.5, 0.75]) AS m FROM metrics)
+SELECT 'recency_days' AS metric, CAST(n AS BIGINT) AS n, r[1] AS p25, r[2] AS p50, r[3] AS p75 FROM e
+UNION ALL SELECT 'frequency_rank', CAST(n AS BIGINT),
+  CASE WHEN n > 0 THEN 1 + (n - 1) * 0.25 END, CASE WHEN n > 0 THEN 1 + (n - 1) * 0.5 END,
+  CASE WHEN n > 0 THEN 1 + (n - 1) * 0.75 END FROM e
+UNION ALL SELECT 'monetary_value', CAST(n AS BIGINT), m[1], m[2], m[3] FROM e"""
+
+SEGMENT_SHARES = f"""{_BASE},{_SCORES},
+seg AS (SELECT segment, count(*) AS n, sum(monetary_value) AS m, CAST(sum(monetary_value) * 100 AS HUGEINT) AS mc
+        FROM scores GROUP BY segment),
+shares AS (
+  SELECT segment, CAST(n AS BIGINT) AS count, CAST(m AS DECIMAL(18,2)) AS revenue,
+         CAST({_div_round('n * 100', 'sum(n) OVER ()', 1)} AS DOUBLE) AS cust_pct,
+         CAST({_div_round('mc * 100', 'sum(mc) OVER ()', 1)} AS DOUBLE) AS rev_pct
+  FROM seg)
+SELECT r.segment, r.position, s.count, s.revenue, s.cust_pct, s.rev_pct
+FROM segment_rules r LEFT JOIN shares s USING (segment)"""
+
+PROFILE_SEGMENT_COMPARISON = f"""WITH {_RAW},{_CLEANED},{_metrics('metrics', 'cleaned')},{_SCORES},
+{_CLEANED_SQL},{_metrics('metrics_sql', 'cleaned_sql')},{_SCORES_SQL},
+{_NB_RAW},{_CLEANED_NB},{_METRICS_NB},{_SCORES_NB},
+ids AS (SELECT customer_id FROM scores UNION SELECT customer_id FROM scores_sql
+        UNION SELECT customer_id FROM scores_nb)
+SELECT i.customer_id, a.segment AS segment_default, b.segment AS segment_sql, c.segment AS segment_notebook,
+       coalesce(a.segment IS NOT NULL AND b.segment IS NOT NULL AND c.segment IS NOT NULL
+                AND a.segment = b.segment AND a.segment = c.segment, false) AS agree
+FROM ids i LEFT JOIN scores a USING (customer_id) LEFT JOIN scores_sql b USING (customer_id)
+     LEFT JOIN scores_nb c USING (customer_id)"""
+
+LINE_COHORT_INDEX = f"""WITH {_RAW},{_CLEANED},
+firsts AS (SELECT customer_id, CAST(date_trunc('month', min(invoice_date)) AS DATE) AS c FROM cleaned GROUP BY 1)
+SELECT l.customer_id, l.invoice_no, l.invoice_date, f.c AS cohort_month,
+       CAST((year(l.invoice_date) - year(f.c)) * 12 + month(l.invoice_date) - month(f.c) AS INTEGER) AS cohort_index
+FROM cleaned l JOIN firsts f USING (customer_id)"""
+
+AVERAGE_RETENTION_PREVIEW = f"""{_RETENTION}
+SELECT cohort_index AS months_since_acquisition,
+       CAST({_div_round('sum(retention_pct) * 100', 'count(*) * 100', 1, False)} AS DECIMAL(5,1)) AS avg_retention_pct
+FROM retention GROUP BY cohort_index ORDER BY cohort_index LIMIT 13"""
+
+_MATRIX_CELLS = f"""
+nb_pairs AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', invoice_date) AS DATE) AS m FROM cleaned_nb),
+nb_firsts AS (SELECT customer_id, min(m) AS c FROM nb_pairs GROUP BY customer_id),
+nb_counts AS (
+  SELECT strftime(f.c, '%Y-%m') AS cohort_month,
+         (year(p.m) - year(f.c)) * 12 + month(p.m) - month(f.c) AS i, count(*) AS cnt
+  FROM nb_pairs p JOIN nb_firsts f USING (customer_id) GROUP BY 1, 2),
+nb_cells AS (
+  SELECT cohort_month, i, max(CASE WHEN i = 0 THEN cnt END) OVER (PARTITION BY cohort_month) AS size,
+         CAST({_div_round('cnt * 100', 'max(CASE WHEN i = 0 THEN cnt END) OVER (PARTITION BY cohort_month)', 1)}
+              AS DOUBLE) AS pct
+  FROM nb_counts)"""
+
+RETENTION_MATRIX = f"""WITH {_NB_RAW},{_CLEANED_NB},{_MATRIX_CELLS},
+width AS (SELECT max(i) AS w FROM nb_cells),
+cohort AS (SELECT DISTINCT cohort_month, size FROM nb_cells),
+grid AS (SELECT c.cohort_month, c.size, g.i FROM cohort c, width, range(0, width.w + 1) g(i))
+SELECT g.cohort_month, CAST(g.size AS BIGINT) AS cohort_size, list(x.pct ORDER BY g.i) AS retention
+FROM grid g LEFT JOIN nb_cells x ON x.cohort_month = g.cohort_month AND x.i = g.i
+GROUP BY g.cohort_month, g.size"""
+
+RETENTION_CURVE_NOTEBOOK = f"""WITH {_NB_RAW},{_CLEANED_NB},{_MATRIX_CELLS}
+SELECT CAST(i AS INTEGER) AS months_since_acquisition, avg(pct) AS avg_retention_pct,
+       min(pct) AS min_retention_pct, max(pct) AS max_retention_pct
+FROM nb_cells GROUP BY i"""
+
+FIRST_MONTH_DROPOFF = f"""WITH {_NB_RAW},{_CLEANED_NB},{_MATRIX_CELLS}
+SELECT avg(pct) FILTER (WHERE i = 0) AS month_0_pct, avg(pct) FILTER (WHERE i = 1) AS month_1_pct
+FROM nb_cells"""
+
+def _describe(name: str, v: str, src: str) -> str:
+    """Describe statistics of one column, values taken at their shortest decimal text."""
+    d = f"CAST(CAST({v} AS VARCHAR) AS DECIMAL(38,10))"
+    pos = "row_number() OVER (ORDER BY x) - 1"
+    quart = []
+    for p, col in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75")):
+        h = f"(n - 1) * {p}"
+        lo = f"(SELECT x FROM ranked_{name} WHERE pos = CAST(floor({h}) AS BIGINT))"
+        hi = f"(SELECT x FROM ranked_{name} WHERE pos = CAST(ceil({h}) AS BIGINT))"
+        frac = f"CAST({h} - floor({h}) AS DECIMAL(38,10))"
+        quart.append(f"CAST(round_even({lo} + ({hi} - {lo}) * {frac}, 2) AS DOUBLE) AS {col}")
+    return f"""(WITH vals_{name} AS (SELECT {d} AS x, CAST({v} AS DOUBLE) AS f FROM {src} WHERE {v} IS NOT NULL),
+    ranked_{name} AS (SELECT x, {pos} AS pos FROM vals_{name}),
+    stats_{name} AS (SELECT count(*) AS n, sum(x) AS s, stddev_samp(f) AS sd, min(x) AS lo, max(x) AS hi
+                     FROM vals_{name})
+  SELECT '{name}' AS column_name, CAST(n AS BIGINT) AS count,
+         CASE WHEN n > 0 THEN CAST({_div_round('s * 10000000000', 'n * 10000000000', 2)} AS DOUBLE) END AS mean,
+         round_even(sd, 2) AS std, CAST(round_even(lo, 2) AS DOUBLE) AS min,
+         {", ".join(quart)}, CAST(round_even(hi, 2) AS DOUBLE) AS max
+  FROM stats_{name})"""
+
+
+DESCRIBE_RAW_VALUES = f"""WITH {_NB_RAW}
+SELECT * FROM {_describe('quantity', 'quantity', 'nb_raw')}
+UNION ALL SELECT * FROM {_describe('unit_price', 'unit_price', 'nb_raw')}"""
+
+DESCRIBE_RFM = f"""{_BASE_NB}
+SELECT * FROM {_describe('recency_days', 'recency_days', 'scores_nb')}
+UNION ALL SELECT * FROM {_describe('frequency', 'frequency', 'scores_nb')}
+UNION ALL SELECT * FROM {_describe('monetary_value', 'monetary_value', 'scores_nb')}"""
+
+_LONG_NB = """
+long_nb AS (
+  SELECT customer_id, segment, 'recency_days' AS metric, CAST(recency_days AS DOUBLE) AS value FROM scores_nb
+  UNION ALL SELECT customer_id, segment, 'frequency', CAST(frequency AS DOUBLE) FROM scores_nb
+  UNION ALL SELECT customer_id, segment, 'monetary_value', monetary_value FROM scores_nb)"""
+
+RFM_HISTOGRAM = f"""{_BASE_NB},{_LONG_NB},
+caps AS (SELECT metric, quantile_cont(value, 0.99) AS cap FROM long_nb GROUP BY metric),
+capped AS (SELECT l.metric, CASE WHEN l.value > c.cap THEN c.cap ELSE l.value END AS v
+           FROM long_nb l JOIN caps c USING (metric)),
+st AS (SELECT metric, CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS lo,
+              CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END AS hi FROM capped GROUP BY metric),
+binned AS (SELECT c.metric, CAST(least(greatest(floor((c.v - s.lo) * 40 / (s.hi - s.lo)) + 1, 1), 40) AS INTEGER) AS bin
+           FROM capped c JOIN st s USING (metric) WHERE c.v IS NOT NULL),
+counts AS (SELECT metric, bin, count(*) AS n FROM binned GROUP BY 1, 2)
+SELECT s.metric, CAST(b.bin AS INTEGER) AS bin, s.lo + (b.bin - 1) * ((s.hi - s.lo) / 40) AS bin_start,
+       CASE WHEN b.bin = 40 THEN s.hi ELSE s.lo + b.bin * ((s.hi - s.lo) / 40) END AS bin_end,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS customers
+FROM st s CROSS JOIN range(1, 41) b(bin) LEFT JOIN counts c ON c.metric = s.metric AND c.bin = b.bin"""
+
+SEGMENT_POINTS = f"""{_BASE_NB},
+caps AS (SELECT segment, quantile_cont(monetary_value, 0.97) AS cap FROM scores_nb GROUP BY segment)
+SELECT s.customer_id, s.segment, s.recency_days, s.frequency,
+       CASE WHEN s.monetary_value > c.cap THEN c.cap ELSE s.monetary_value END AS monetary_capped
+FROM scores_nb s JOIN caps c USING (segment)"""
+
+_CAPPED_95 = """
+caps95 AS (SELECT metric, quantile_cont(value, 0.95) AS cap FROM long_nb GROUP BY metric),
+capped95 AS (SELECT l.segment, l.metric, CASE WHEN l.value > c.cap THEN c.cap ELSE l.value END AS value
+             FROM long_nb l JOIN caps95 c USING (metric))"""
+
+SEGMENT_MEDIANS = f"""{_BASE_NB},{_LONG_NB},{_CAPPED_95}
+SELECT segment, metric, quantile_cont(value, 0.5) AS median FROM capped95 GROUP BY segment, metric"""
+
+SEGMENT_DENSITY = f"""{_BASE_NB},{_LONG_NB},{_CAPPED_95},
+st AS (SELECT segment, metric, count(value) AS n, stddev_samp(value) AS sd, min(value) AS lo, max(value) AS hi
+       FROM capped95 GROUP BY segment, metric),
+bw AS (SELECT *, CASE WHEN n >= 2 AND hi > lo AND sd > 0 THEN sd * pow(n, -0.2) END AS h FROM st),
+grid AS (SELECT b.segment, b.metric, b.n, b.h, p.point,
+                CASE WHEN p.point = 100 THEN b.hi ELSE b.lo + (p.point - 1) * ((b.hi - b.lo) / 99) END AS x
+         FROM bw b CROSS JOIN range(1, 101) p(point)),
+sums AS (SELECT g.segment, g.metric, g.point, sum(exp(-0.5 * pow((g.x - c.value) / g.h, 2))) AS s
+         FROM grid g JOIN capped95 c ON c.segment = g.segment AND c.metric = g.metric
+         WHERE g.h IS NOT NULL AND c.value IS NOT NULL GROUP BY 1, 2, 3)
+SELECT g.segment, g.metric, CAST(g.point AS INTEGER) AS point, g.x,
+       CASE WHEN g.h IS NOT NULL THEN coalesce(s.s, 0) / (g.n * g.h * sqrt(2 * pi())) END AS density
+FROM grid g LEFT JOIN sums s USING (segment, metric, point)"""
+
+_FEATURES = """
+ext AS (SELECT min(recency_days) AS r0, max(recency_days) AS r1, min(frequency) AS f0, max(frequency) AS f1,
+               min(CAST(monetary_value AS DOUBLE)) AS m0, max(CAST(monetary_value AS DOUBLE)) AS m1 FROM scores),
+features AS (
+  SELECT s.customer_id, s.segment,
+         1.0 - CASE WHEN r1 > r0 THEN (recency_days - r0) / CAST(r1 - r0 AS DOUBLE) ELSE 0.0 END AS x_recency,
+         CASE WHEN f1 > f0 THEN (frequency - f0) / CAST(f1 - f0 AS DOUBLE) ELSE 0.0 END AS x_frequency,
+         CASE WHEN m1 > m0 THEN (CAST(monetary_value AS DOUBLE) - m0) / (m1 - m0) ELSE 0.0 END AS x_monetary
+  FROM scores s, ext)"""
+
+SCALE_FEATURES = f"""{_BASE},{_SCORES},{_FEATURES}
+SELECT customer_id, x_recency, x_frequency, x_monetary FROM features"""
+
+SEGMENT_INERTIA = f"""{_BASE},{_SCORES},{_FEATURES},
+means AS (SELECT segment, avg(x_recency) AS a, avg(x_frequency) AS b, avg(x_monetary) AS c FROM features GROUP BY 1)
+SELECT f.segment, CAST(count(*) AS BIGINT) AS customers,
+       sum(pow(x_recency - a, 2) + pow(x_frequency - b, 2) + pow(x_monetary - c, 2)) AS within_ss
+FROM features f JOIN means USING (segment) GROUP BY f.segment"""
+
+SEGMENT_SILHOUETTE = f"""{_BASE},{_SCORES},{_FEATURES},
+pair AS (
+  SELECT p.customer_id, p.segment AS own, q.segment AS other,
+         sum(sqrt(pow(p.x_recency - q.x_recency, 2) + pow(p.x_frequency - q.x_frequency, 2)
+                  + pow(p.x_monetary - q.x_monetary, 2))) AS d, count(*) AS c
+  FROM features p, features q WHERE p.customer_id <> q.customer_id GROUP BY 1, 2, 3),
+per AS (
+  SELECT customer_id,
+         max(CASE WHEN own = other THEN d / c END) AS a,
+         min(CASE WHEN own <> other THEN d / c END) AS b
+  FROM pair GROUP BY customer_id),
+s AS (SELECT f.customer_id, CASE WHEN p.a IS NULL THEN 0.0
+                                 WHEN greatest(p.a, p.b) = 0 THEN 0.0
+                                 ELSE (p.b - p.a) / greatest(p.a, p.b) END AS s
+      FROM features f LEFT JOIN per p USING (customer_id))
+SELECT CASE WHEN (SELECT count(DISTINCT segment) FROM features) >= 2 THEN avg(s) END AS silhouette,
+       CAST(count(*) AS BIGINT) AS customers FROM s"""
+
+INCREMENTAL_RFM_METRICS = f"""WITH {_RAW},{_CLEANED}
+SELECT customer_id, max(invoice_date) AS last_purchase, CAST(count(DISTINCT invoice_no) AS BIGINT) AS frequency,
+       CAST(sum(line_revenue) AS DECIMAL(18,2)) AS monetary_value
+FROM cleaned GROUP BY customer_id"""
+
+EXPORT_REPORTS = f"""{_RETENTION},{_metrics('metrics', 'cleaned')},
+seg AS (SELECT count(*) AS customers FROM metrics)
+SELECT 'rfm_segments' AS report, CAST(customers AS BIGINT) AS row_count FROM seg
+UNION ALL SELECT 'segment_summary', CAST((SELECT count(*) FROM ({SEGMENT_COUNTS})) AS BIGINT)
+UNION ALL SELECT 'cohort_retention', CAST((SELECT count(*) FROM retention) AS BIGINT)
+UNION ALL SELECT 'avg_retention_curve', CAST((SELECT count(DISTINCT cohort_index) FROM retention) AS BIGINT)"""
+
+QUERIES.update({
+    "rfm_scores_notebook": RFM_SCORES_NOTEBOOK,
+    "quartile_edges": QUARTILE_EDGES,
+    "segment_shares": SEGMENT_SHARES,
+    "profile_segment_comparison": PROFILE_SEGMENT_COMPARISON,
+    "line_cohort_index": LINE_COHORT_INDEX,
+    "average_retention_preview": AVERAGE_RETENTION_PREVIEW,
+    "retention_matrix": RETENTION_MATRIX,
+    "retention_curve_notebook": RETENTION_CURVE_NOTEBOOK,
+    "first_month_dropoff": FIRST_MONTH_DROPOFF,
+    "describe_raw_values": DESCRIBE_RAW_VALUES,
+    "describe_rfm": DESCRIBE_RFM,
+    "rfm_histogram": RFM_HISTOGRAM,
+    "segment_points": SEGMENT_POINTS,
+    "segment_medians": SEGMENT_MEDIANS,
+    "segment_density": SEGMENT_DENSITY,
+    "scale_features": SCALE_FEATURES,
+    "segment_inertia": SEGMENT_INERTIA,
+    "segment_silhouette": SEGMENT_SILHOUETTE,
+    "stream_clean_lines": CLEAN_TRANSACTIONS,
+    "stream_monthly_revenue": MONTHLY_REVENUE,
+    "stream_rfm_metrics": RFM_METRICS,
+    "stream_cohort_counts": COHORT_COUNTS,
+    "incremental_active_months": ACTIVE_MONTHS,
+    "incremental_rfm_metrics": INCREMENTAL_RFM_METRICS,
+    "export_reports": EXPORT_REPORTS,
+    "full_run": SEGMENT_SUMMARY,
+    "full_run_sql": SEGMENT_SUMMARY_SQL,
+})

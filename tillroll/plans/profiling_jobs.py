@@ -21,14 +21,12 @@ def raw_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 def describe_raw_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of raw quantities and unrounded prices (NaN taken as null)."""
     lines = inputs.cleaning_input(spark, data_dir, NOTEBOOK)
-    # Quantities are whole numbers with a small domain; prices are checked at run time.
-    return profiling.describe(lines, ("quantity", "unit_price"), {"quantity": "memory"})
+    return profiling.describe(lines, ("quantity", "unit_price"))
 
 
 def describe_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = inputs.scores(spark, data_dir, NOTEBOOK)
-    return profiling.describe(scores, ("recency_days", "frequency", "monetary_value"),
-                              {"recency_days": "memory", "frequency": "memory"})
+    return profiling.describe(scores, ("recency_days", "frequency", "monetary_value"))
 
 
 def cancellation_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,7 +101,7 @@ def run_notebook(spark: SparkSession, data_dir: str, out_dir: str, restarts: int
     results = {
         "missing_values": profiling.missing_values(lines),
         "raw_overview": profiling.raw_overview(lines),
-        "describe_raw_values": profiling.describe(lines, ("quantity", "unit_price"), {"quantity": "memory"}),
+        "describe_raw_values": profiling.describe(lines, ("quantity", "unit_price")),
         "cancellation_count": profiling.cancellation_count(lines),
         "monthly_revenue": profiling.monthly_revenue(lines),
         "cleaning_funnel": cleaning.cleaning_funnel(lines, (), NOTEBOOK),
@@ -115,8 +115,7 @@ def run_notebook(spark: SparkSession, data_dir: str, out_dir: str, restarts: int
     matrix = reliable_checkpoint(cohorts.retention_matrix(counts))
     curve = cohorts.matrix_curve(matrix)
     results.update({
-        "describe_rfm": profiling.describe(scores, distributions.RFM_METRICS,
-                                           {"recency_days": "memory", "frequency": "memory"}),
+        "describe_rfm": profiling.describe(scores, distributions.RFM_METRICS),
         "rfm_histogram": distributions.histogram(distributions.clip_upper(distributions.stack_metrics(scores), 0.99)),
         "k_sweep": clustering.k_sweep(features, restarts=restarts),
         "segment_shares": segments.segment_shares(scores, rules),
