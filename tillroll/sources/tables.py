@@ -24,21 +24,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns=None) -> D
 def read_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed invoice lines with their declared schema (no inference).
 
-    A Parquet file is split by row groups, so a small table stored as a few
-    large row groups scans in only a few tasks. Such an input is spread over
-    the cluster's cores by hashing a few line columns (no ordering, no single
-    hot key); a large table already scans in many tasks and is left as is.
+    Scan parallelism follows the stored files and row groups; a large table
+    arrives as many of them, so no repartition is added here.
     """
-    lines = spark.read.schema(schemas.INVOICE_LINES).parquet(table_path(data_dir, "invoice_lines"))
-    return widened(lines, ("invoice_no", "stock_code", "loaded_at"))
-
-
-def widened(df: DataFrame, spread_by) -> DataFrame:
-    """``df`` spread over at least the default parallelism when it has fewer partitions."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *[F.col(c) for c in spread_by])
+    return spark.read.schema(schemas.INVOICE_LINES).parquet(table_path(data_dir, "invoice_lines"))
 
 
 def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
