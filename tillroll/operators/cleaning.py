@@ -26,18 +26,18 @@ FUNNEL_STEPS = ("raw", "no_cancellation", "has_customer", "positive_quantity_pri
                 "product_code", "no_test")
 
 
-def raw_transactions(lines: DataFrame) -> DataFrame:
+def raw_transactions(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Typed raw transaction table from landed lines.
 
     Customer ids are trimmed and ``nan`` becomes null; prices are stored as
     decimal(10,2) (rounded half away from zero, NaN to null). No row is
-    removed or added.
+    removed or added. ``keep`` names landed columns to carry along.
     """
     return lines.select(
         "invoice_no", "stock_code", "description", "quantity", "invoice_date",
         price_in_cents("unit_price").alias("unit_price"),
         customer_id_normalized("customer_id").alias("customer_id"),
-        "country",
+        "country", *keep,
     )
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tillroll.config import DEFAULT_COUNTRY, PIPELINE
 from tillroll.functions.columns import month_start
 from tillroll.operators import cleaning
-from tillroll.session import exists
+from tillroll.session import exists, reliable_checkpoint
 
 
 def committed_runs(spark: SparkSession, state: str) -> list[int]:
@@ -52,8 +52,28 @@ def _commit(spark: SparkSession, state: str, run: int, files: DataFrame) -> None
     spark.createDataFrame([(run,)], "run int").write.mode("overwrite").parquet(f"{state}/commits/run={run}")
 
 
-def _cleaned(lines: DataFrame, excluded_codes: Sequence[str], country: str) -> DataFrame:
-    return cleaning.clean_transactions(cleaning.raw_transactions(lines), excluded_codes, PIPELINE, country)
+def _reduced(batch: DataFrame, excluded_codes: Sequence[str], country: str, by_month: bool) -> DataFrame:
+    """One pass over a batch of lines, grouped by export file, customer and month or invoice.
+
+    Per group: whether any line passed the cleaning rules, and for the kept
+    lines the latest date and the revenue. Files whose lines were all
+    rejected still appear, so they are recorded as merged. The result is far
+    smaller than the lines and feeds every later step of the run, so it is
+    checkpointed once.
+    """
+    typed = cleaning.raw_transactions(batch, keep=("source_file",))
+    kept = cleaning.kept_condition(PIPELINE, country, excluded_codes)
+    if by_month:
+        reduced = (typed.select("source_file", "customer_id", month_start("invoice_date").alias("activity_month"),
+                                kept.alias("_kept"))
+                   .groupBy("source_file", "customer_id", "activity_month").agg(F.max("_kept").alias("kept")))
+    else:
+        revenue = (F.col("quantity") * F.col("unit_price")).cast("decimal(18,2)")
+        reduced = (typed.select("source_file", "customer_id", "invoice_no", kept.alias("_kept"),
+                                F.when(kept, F.to_date("invoice_date")).alias("_d"), F.when(kept, revenue).alias("_r"))
+                   .groupBy("source_file", "customer_id", "invoice_no")
+                   .agg(F.max("_kept").alias("kept"), F.max("_d").alias("last"), F.sum("_r").alias("revenue")))
+    return reliable_checkpoint(reduced)
 
 
 def merge_active_months(lines: DataFrame, excluded_codes: Sequence[str], state: str,
@@ -62,13 +82,12 @@ def merge_active_months(lines: DataFrame, excluded_codes: Sequence[str], state:
     spark = lines.sparkSession
     runs = committed_runs(spark, state)
     run = (runs[-1] + 1) if runs else 1
-    batch = _pending(lines, state, runs)
-    pairs = (_cleaned(batch, excluded_codes, country)
-             .select("customer_id", month_start("invoice_date").alias("activity_month")).distinct())
+    reduced = _reduced(_pending(lines, state, runs), excluded_codes, country, by_month=True)
+    pairs = reduced.where("kept").select("customer_id", "activity_month").distinct()
     known = _log(spark, state, "pairs", runs, "customer_id string, activity_month date")
     pairs.join(known, ["customer_id", "activity_month"], "left_anti").write.mode("overwrite").parquet(
         f"{state}/pairs/run={run}")
-    _commit(spark, state, run, batch)
+    _commit(spark, state, run, reduced)
     return run
 
 
@@ -101,16 +120,15 @@ def merge_rfm_metrics(lines: DataFrame, excluded_codes: Sequence[str], state: st
     spark = lines.sparkSession
     runs = committed_runs(spark, state)
     run = (runs[-1] + 1) if runs else 1
-    batch = _pending(lines, state, runs)
-    cleaned = _cleaned(batch, excluded_codes, country)
+    reduced = _reduced(_pending(lines, state, runs), excluded_codes, country, by_month=False)
+    kept = reduced.where("kept")
     seen = _log(spark, state, "invoices", runs, "customer_id string, invoice_no string")
-    new_inv = (cleaned.where(F.col("invoice_no").isNotNull()).select("customer_id", "invoice_no").distinct()
+    new_inv = (kept.where(F.col("invoice_no").isNotNull()).select("customer_id", "invoice_no").distinct()
                .join(seen, ["customer_id", "invoice_no"], "left_anti"))
     new_inv.write.mode("overwrite").parquet(f"{state}/invoices/run={run}")
     new_inv = spark.read.parquet(f"{state}/invoices/run={run}")
     added = new_inv.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_new"))
-    touched = cleaned.groupBy("customer_id").agg(F.max("invoice_date").alias("_last"),
-                                                 F.sum("line_revenue").alias("_rev"))
+    touched = kept.groupBy("customer_id").agg(F.max("last").alias("_last"), F.sum("revenue").alias("_rev"))
     current = current_metrics(spark, state, runs)
     upsert = (touched.join(added, "customer_id", "left").join(current, "customer_id", "left")
               .select("customer_id",
@@ -120,5 +138,5 @@ def merge_rfm_metrics(lines: DataFrame, excluded_codes: Sequence[str], state: st
                       (F.coalesce(F.col("monetary_value"), F.lit(0)) + F.col("_rev"))
                       .cast("decimal(18,2)").alias("monetary_value")))
     upsert.write.mode("overwrite").parquet(f"{state}/metrics/run={run}")
-    _commit(spark, state, run, batch)
+    _commit(spark, state, run, reduced)
     return run
