@@ -41,3 +41,14 @@ def test_percentiles_of_empty_input_are_null(spark):
     for strategy in ("memory", "sort"):
         row = exact_percentiles(df, "v", [0.25], strategy=strategy).collect()
         assert len(row) == 1 and row[0].p25 is None
+
+
+@pytest.mark.parametrize("strategy", ["memory", "sort"])
+def test_exact_decimal_percentiles_hit_ties(spark, strategy):
+    # Quartile positions fall between 0.01 and 0.02: exactly 0.0125 and 0.015, ties at 3 places.
+    values = [0.01, 0.01, 0.02, 0.02, 0.02, 0.03, None]
+    df = spark.createDataFrame([(v, "a" if i % 2 else "b") for i, v in enumerate(values)], "v double, g string")
+    row = exact_percentiles(df, "v", [0.25, 0.5, 0.75], strategy=strategy, exact=True).first()
+    assert [str(row.p25), str(row.p50), str(row.p75)] == ["0.0125000000", "0.0200000000", "0.0200000000"]
+    by = {r.g: r.p50 for r in exact_percentiles(df, "v", [0.5], by=["g"], strategy=strategy, exact=True).collect()}
+    assert {k: str(v) for k, v in by.items()} == {"a": "0.0200000000", "b": "0.0200000000"}

@@ -111,6 +111,45 @@ def _percentiles_by_sorting(df: DataFrame, value: str, probs: Sequence[float],
     return _one_row(wide, probs)
 
 
+def _percentiles_from_histogram(df: DataFrame, value: str, probs: Sequence[float],
+                                by: Sequence[str]) -> DataFrame:
+    """Exact decimal percentiles from a value histogram, for columns with few distinct values.
+
+    The histogram is a distributed aggregate (value, count) per group; a
+    running count over each group's distinct values gives every value its
+    range of positions, and the two values around each wanted position are
+    picked by range. Only distinct values, never rows, share a task.
+    """
+    v = F.col(value).cast(f"decimal(38,{EXACT_SCALE})")
+    hist = (df.select(*by, v.alias("_v")).where(F.col("_v").isNotNull())
+            .groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c")))
+    order = Window.partitionBy(*by).orderBy("_v")
+    spans = hist.select(*by, "_v", (F.sum("_c").over(order) - F.col("_c")).alias("_first"),
+                        (F.sum("_c").over(order) - 1).alias("_last"))
+    spans = reliable_checkpoint(spans)
+    groups = spans.groupBy(*by).agg(F.max("_last").alias("_max"))
+    wanted = F.explode(F.array(*[
+        F.struct(F.lit(i).alias("k"), F.lit(float(p)).alias("p")) for i, p in enumerate(probs)]))
+    targets = (groups.select(*by, (F.col("_max") + 1).alias("_n"), wanted.alias("_t"))
+               .select(*by, F.col("_t.k").alias("_k"), ((F.col("_n") - 1) * F.col("_t.p")).alias("_h"))
+               .select(*by, "_k", F.floor("_h").cast("long").alias("_lo"), F.ceil("_h").cast("long").alias("_hi"),
+                       (F.col("_h") - F.floor("_h")).cast(f"decimal(38,{EXACT_SCALE})").alias("_frac")))
+
+    def at(pos: str, name: str) -> DataFrame:
+        t = targets.alias("t")
+        h = spans.alias("h")
+        cond = [F.col(f"t.{pos}") >= F.col("h._first"), F.col(f"t.{pos}") <= F.col("h._last")]
+        cond += [F.col(f"t.{b}") == F.col(f"h.{b}") for b in by]
+        return t.join(h, cond).select(*[F.col(f"t.{b}") for b in by], F.col("t._k"), F.col("h._v").alias(name))
+    lo, hi = at("_lo", "_lo_v"), at("_hi", "_hi_v")
+    keys = [*by, "_k"]
+    q = _interpolate(F.col("_lo_v"), F.col("_hi_v"), F.col("_frac")).cast(f"decimal(38,{EXACT_SCALE})")
+    joined = targets.join(lo, keys).join(hi, keys).select(*by, "_k", q.alias("_q"))
+    wide = joined.groupBy(*by).agg(*[F.max(F.when(F.col("_k") == i, F.col("_q"))).alias(_pname(p))
+                                     for i, p in enumerate(probs)])
+    return wide if by else _one_row(wide, probs)
+
+
 def _one_row(wide: DataFrame, probs: Sequence[float]) -> DataFrame:
     cols = [_pname(p) for p in probs]
     return wide.agg(*[F.max(c).alias(c) for c in cols])
@@ -139,11 +178,17 @@ def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float], by: Seq
     which suits small value domains (days, order counts); ``"sort"`` selects
     the order statistics from a distributed sort and holds no group in one
     task; ``"auto"`` uses the map only when the approximate number of distinct
-    values is at most ``max_distinct``. ``exact`` interpolates in decimals
-    (always by sorting), for results that are rounded afterwards.
+    values is at most ``max_distinct``. ``exact`` interpolates in decimals,
+    for results that are rounded afterwards: from a value histogram when the
+    distinct values are few (``memory`` or a small ``auto``), else by sorting.
     """
     by = list(by)
     if exact:
+        if strategy == "auto":
+            distinct = df.agg(F.approx_count_distinct(value, 0.05).alias("d")).first().d
+            strategy = "memory" if distinct <= max_distinct else "sort"
+        if strategy == "memory":
+            return _percentiles_from_histogram(df, value, probs, by)
         return _percentiles_by_sorting(df, value, probs, by, partitions, exact=True)
     if strategy == "auto":
         distinct = df.agg(F.approx_count_distinct(value, 0.05).alias("d")).first().d
