@@ -35,10 +35,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FEATURES = ("x_recency", "x_frequency", "x_monetary")
 SOURCE_COLUMNS = ("recency_days", "frequency", "monetary_value")
-# Points scored per silhouette pass; also the minimum sample of the sampled estimate.
-SILHOUETTE_CHUNK = 10_000
-# Columns of the distance block computed at once inside a task.
-_BLOCK = 2048
+# Points scored per silhouette pass (at most this many are broadcast at once).
+SILHOUETTE_CHUNK = 20_000
+# Default size of the sampled silhouette estimate.
+SILHOUETTE_SAMPLE = 10_000
+# Distance-matrix cells computed at once inside a task (16M doubles, 128 MB).
+_BLOCK_CELLS = 1 << 24
 
 
 def scale_features(scores: DataFrame) -> DataFrame:
@@ -112,14 +114,15 @@ def _distance_sums(query: dict, n_labels: int):
     def run(batches):
         q = query.value
         qx = q["coords"]
+        block = max(64, _BLOCK_CELLS // max(1, len(qx)))
         qn = (qx * qx).sum(axis=1)[:, None]
         sums = np.zeros((len(qx), n_labels))
         counts = np.zeros(n_labels, dtype=np.int64)
         for pdf in batches:
             x = pdf[list(FEATURES)].to_numpy(dtype=float)
             lab = pdf["label"].to_numpy(dtype=np.int64)
-            for s in range(0, len(x), _BLOCK):
-                xb, lb = x[s:s + _BLOCK], lab[s:s + _BLOCK]
+            for s in range(0, len(x), block):
+                xb, lb = x[s:s + block], lab[s:s + block]
                 d2 = qn + (xb * xb).sum(axis=1)[None, :] - 2.0 * (qx @ xb.T)
                 d = np.sqrt(np.maximum(d2, 0.0))
                 onehot = np.zeros((len(lb), n_labels))
@@ -181,9 +184,9 @@ def silhouette(points: DataFrame, label: str, sample: int | None = None,
     """Mean Euclidean silhouette of a labelling, and the number of points scored.
 
     ``sample=None`` scores every point (exact, quadratic work in total).
-    Otherwise the ``max(sample, chunk)`` points with the smallest hash of
-    their id are scored, each exactly against all points: a repeatable choice
-    independent of the values. Null with fewer than two groups.
+    Otherwise the ``sample`` points with the smallest hash of their id are
+    scored, each exactly against all points: a repeatable choice independent
+    of the values. Null with fewer than two groups.
     """
     pts, n_labels = _labelled(points, label)
     pts = reliable_checkpoint(pts)
@@ -191,9 +194,13 @@ def silhouette(points: DataFrame, label: str, sample: int | None = None,
         return None, pts.count()
     cols = ["qid", "label", *FEATURES]
     if sample is not None:
-        size = max(sample, chunk)
-        chosen = pts.orderBy("qid", "customer_id").limit(size).select(*cols).toPandas()
+        if sample > chunk:
+            raise ValueError(f"a sample of {sample} exceeds the broadcast bound of {chunk} points")
+        chosen = pts.orderBy("qid", "customer_id").limit(sample).select(*cols).toPandas()
         scores = [_query_scores(pts, chosen, n_labels)]
+    elif pts.count() <= chunk:
+        # Every point fits in one broadcast chunk.
+        scores = [_query_scores(pts, pts.select(*cols).toPandas(), n_labels)]
     else:
         n = pts.count()
         ordered = global_row_number(pts.select(*cols, "customer_id"), ["qid", "customer_id"], "_rn")

@@ -34,7 +34,7 @@ def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silhouette_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
-    sil, n = cl.silhouette(_segment_points(spark, data_dir), "segment", sample=cl.SILHOUETTE_CHUNK)
+    sil, n = cl.silhouette(_segment_points(spark, data_dir), "segment", sample=cl.SILHOUETTE_SAMPLE)
     return spark.createDataFrame([(sil, n)], "silhouette double, sample_size long")
 
 
