@@ -68,3 +68,25 @@ def test_restart_gives_batch_results(spark):
     got = {r.customer_id: (r.frequency, str(r.monetary_value)) for r in metrics.collect()}
     assert got == {"7": (2, "9.00"), "8": (2, "6.00")}
     assert clean.where(F.col("customer_id") == "7").count() == 3
+
+
+def test_workbook_stream_reads_each_file_once(spark):
+    from tests.test_workbooks import ROWS, STRINGS, make_workbook
+    from tillroll.schemas import WORKBOOKS
+    root = tempfile.mkdtemp(prefix="wb-stream-test-")
+    landing, out, ckpt = f"{root}/landing", f"{root}/raw", f"{root}/ckpt"
+    content = make_workbook({"Year 2010-2011": ROWS}, STRINGS)
+    other = make_workbook({"Year 2009-2010": ROWS}, STRINGS)  # no wanted sheet: adds nothing
+
+    def upload(name, data):
+        spark.createDataFrame([(name, data, dt.datetime(2012, 1, 1))], WORKBOOKS).coalesce(1).write.mode(
+            "append").parquet(f"{landing}/workbooks.parquet")
+
+    upload("a.xlsx", content)
+    streams.ingest_workbooks(streams.workbook_stream(spark, landing), out, ckpt)
+    upload("b.xlsx", content)
+    upload("c.xlsx", other)
+    streams.ingest_workbooks(streams.workbook_stream(spark, landing), out, ckpt)
+    result = streams.ingest_workbooks(streams.workbook_stream(spark, landing), out, ckpt)
+    files = sorted(r.source_file for r in result.collect())
+    assert files == ["a.xlsx"] * 3 + ["b.xlsx"] * 3

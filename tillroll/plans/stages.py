@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
@@ -25,10 +25,15 @@ def _typed(df: DataFrame, schema) -> DataFrame:
 
 
 def store_raw(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
-    """Typed raw transactions written as a full refresh, with the post-load row count check."""
+    """Typed raw transactions written as a full refresh, with the post-load row count check.
+
+    The landed rows are counted as they flow into the write (an observed
+    metric), so the check costs no second scan of the input.
+    """
     lines = tables.read_invoice_lines(spark, data_dir)
-    stored = sinks.write_table(cleaning.raw_transactions(lines), path)
-    landed, got = lines.count(), stored.count()
+    seen = Observation("landed")
+    stored = sinks.write_table(cleaning.raw_transactions(lines).observe(seen, F.count(F.lit(1)).alias("rows")), path)
+    landed, got = seen.get["rows"], stored.count()
     if landed != got:
         raise RuntimeError(f"post-load check failed: {landed} lines landed, {got} stored")
     log.info("raw_transactions: %d rows", got)
