@@ -60,3 +60,14 @@ def segment_rules_from(df: DataFrame) -> list[tuple[str, int, int]]:
 
 def read_segment_rules(spark: SparkSession, data_dir: str) -> list[tuple[str, int, int]]:
     return segment_rules_from(read_table(spark, data_dir, "segment_rules"))
+
+
+def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Lines from CSV exports with a header row: columns mapped by position, then typed.
+
+    Every column is read as text first (no schema inference); see
+    :func:`tillroll.operators.cleaning.coerce_types` for the typing rules.
+    """
+    from tillroll.operators.cleaning import coerce_types, rename_by_position
+    text = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    return coerce_types(rename_by_position(text))
