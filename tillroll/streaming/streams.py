@@ -18,19 +18,27 @@ keys (months; customer-invoice pairs; customer-month pairs), not by lines.
 from __future__ import annotations
 
 import datetime as dt
+import sys
 from collections.abc import Sequence
 
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.config import DEFAULT_COUNTRY, DEFAULT_SHEET, DEFAULT_SNAPSHOT, PIPELINE
 from tillroll.functions.columns import month_start
-from tillroll.operators import cleaning, cohorts
+from tillroll.operators import cleaning
 from tillroll.session import exists
 from tillroll.sources import workbooks
 
 
+# The keyed-state function of this module runs inside Python workers; ship it by value so
+# that executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def _glob(data_dir: str, name: str) -> str:
     # Matches a single Parquet file or a folder of part files of that table.
     return f"{data_dir.rstrip('/')}/{name}.parquet*"
@@ -87,11 +95,13 @@ def _versioned_writer(out_path: str):
     return write
 
 
-def _latest_version(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Rows of the newest batch written under ``path``; empty before the first batch."""
+def _latest_version(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
+    """Rows of the newest batch written under ``path`` (below ``before``); empty if there is none."""
     if not exists(spark, path):
         return spark.createDataFrame([], schema)
     df = spark.read.parquet(path)
+    if before is not None:
+        df = df.where(F.col("batch_id") < before)
     last = df.agg(F.max("batch_id").alias("batch_id"))
     return df.join(last, "batch_id").drop("batch_id")
 
@@ -137,32 +147,65 @@ def rfm_metrics(lines: DataFrame, excluded_codes: Sequence[str], out_path: str,
         F.sum("v.revenue").cast("decimal(18,2)").alias("monetary_value"))
 
 
+def _cells(months) -> set:
+    """(cohort month 'yyyy-MM', offset) cells a customer with these active months occupies."""
+    if not months:
+        return set()
+    first = min(months)
+    return {(f"{first.year:04d}-{first.month:02d}", (m.year - first.year) * 12 + m.month - first.month)
+            for m in months}
+
+
+def _cohort_cell_deltas(key, batches, state):
+    """Keyed state per customer: the set of active months; emits +1/-1 per cell that changes.
+
+    A late month earlier than the customer's first one moves the customer to
+    that cohort, so all of the customer's old cells are withdrawn and the new
+    ones added. The state holds at most one date per calendar month.
+    """
+    old = set(state.get[0]) if state.exists else set()
+    new = set(old)
+    for pdf in batches:
+        new.update(pd.to_datetime(pdf["activity_month"]).dt.date.tolist())
+    if new == old:
+        return
+    state.update((sorted(new),))
+    before, after = _cells(old), _cells(new)
+    rows = [(c, i, -1) for c, i in before - after] + [(c, i, 1) for c, i in after - before]
+    yield pd.DataFrame(rows, columns=["cohort_month", "cohort_index", "delta"]).astype(
+        {"cohort_index": "int32", "delta": "int64"})
+
+
+_COUNTS = "cohort_month string, cohort_index int, customer_count bigint"
+
+
 def cohort_counts(lines: DataFrame, excluded_codes: Sequence[str], out_path: str, checkpoint: str,
                   country: str = DEFAULT_COUNTRY) -> DataFrame:
-    """Cohort counts kept current as lines land.
+    """Cohort counts kept current as lines land, applying only the cells that change.
 
-    State holds the distinct (customer, month) pairs. After each micro-batch
-    the counts are rebuilt from all pairs, so a late line that moves a
-    customer into an earlier cohort shifts all of that customer's cells and
-    cells that become empty disappear. Pairs are far fewer than lines.
+    Cleaned lines are reduced to new (customer, month) pairs by a streaming
+    de-duplication; per customer, keyed state keeps the active months and
+    emits cell deltas; each micro-batch adds its deltas to the previous
+    counts (a table of at most months-squared cells) and drops cells that
+    reach zero. Nothing is recomputed from history.
     """
     spark = lines.sparkSession
     pairs = (_cleaned(lines, excluded_codes, country)
              .select("customer_id", month_start("invoice_date").alias("activity_month"))
-             .groupBy("customer_id", "activity_month").agg(F.count(F.lit(1)).alias("lines")))
-    pairs_path, counts_path = f"{out_path}/pairs", f"{out_path}/counts"
+             .dropDuplicates(["customer_id", "activity_month"]))
+    deltas = pairs.groupBy("customer_id").applyInPandasWithState(
+        _cohort_cell_deltas, "cohort_month string, cohort_index int, delta long", "months array<date>",
+        "append", "NoTimeout")
+    counts_path = f"{out_path}/counts"
 
     def write(batch: DataFrame, batch_id: int):
-        batch.select("customer_id", "activity_month").write.mode("overwrite").parquet(
-            f"{pairs_path}/batch_id={batch_id}")
-        seen = spark.read.parquet(pairs_path).where(F.col("batch_id") <= batch_id)
-        active = seen.select("customer_id", "activity_month").distinct()
-        counts = cohorts.counts_from_activity(cohorts.cohort_activity(active))
+        previous = _latest_version(spark, counts_path, _COUNTS, before=batch_id)
+        step = batch.select("cohort_month", "cohort_index", F.col("delta").alias("customer_count"))
+        counts = (previous.unionByName(step).groupBy("cohort_month", "cohort_index")
+                  .agg(F.sum("customer_count").cast("long").alias("customer_count"))
+                  .where(F.col("customer_count") != 0))
         counts.write.mode("overwrite").parquet(f"{counts_path}/batch_id={batch_id}")
 
-    writer = (pairs.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(write))
+    writer = deltas.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
     _run(writer)
-    return _latest_version(spark, counts_path, "cohort_month string, cohort_index int, customer_count bigint")
-
-
+    return _latest_version(spark, counts_path, _COUNTS)
