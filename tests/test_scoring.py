@@ -79,3 +79,22 @@ def test_recency_calendar_days_and_notebook_floor(spark):
     notebook = {r.customer_id: r.recency_days for r in rfm.rfm_metrics(stamps, profile=NOTEBOOK).collect()}
     assert pipeline == {"a": 1, "b": 1, "c": 0}
     assert notebook == {"a": 1, "b": 0, "c": -1}
+
+
+def test_approx_edges_are_actual_values_within_one_percent_of_rank(spark):
+    rng = np.random.default_rng(9)
+    n = 5000
+    rec = rng.integers(0, 700, n)
+    freq = rng.geometric(0.3, n)
+    spend = np.round(rng.lognormal(7, 1.5, n), 2)
+    df = metrics_df(spark, [(str(i), int(r), int(f), f"{m:.2f}") for i, (r, f, m) in enumerate(zip(rec, freq, spend))])
+    out = {r.metric: r for r in rfm.approx_quartile_edges(df).collect()}
+    for name, values in (("recency_days", rec), ("frequency", freq), ("monetary_value", spend)):
+        row = out[name]
+        assert row.n == n
+        ordered = np.sort(values.astype(float))
+        for p, got in ((0.25, row.p25), (0.5, row.p50), (0.75, row.p75)):
+            assert got in set(ordered.tolist())
+            lo, hi = np.searchsorted(ordered, got, "left"), np.searchsorted(ordered, got, "right")
+            target = p * n
+            assert lo - 0.01 * n <= target <= hi + 0.01 * n
