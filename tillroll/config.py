@@ -46,9 +46,6 @@ CANCELLATION_PREFIX = "C"
 TEST_MARKER = "test"
 # Worksheet the ingest job reads by default.
 DEFAULT_SHEET = "Year 2010-2011"
-# Workbook headers, in column order; columns map by position to RAW_COLUMNS.
-WORKBOOK_HEADERS = ("Invoice", "StockCode", "Description", "Quantity",
-                    "InvoiceDate", "Price", "Customer ID", "Country")
 
 
 def profile_named(name: str | Profile) -> Profile:

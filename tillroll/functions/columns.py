@@ -80,8 +80,3 @@ def round_ratio(numerator, denominator, scale: int, mode: str = "half_even",
     signed = F.when(num < 0, -rounded).otherwise(rounded)
     result = (signed / F.lit(10 ** scale)).cast(f"decimal(38,{scale})")
     return F.when(den.isNull() | (den == 0), F.lit(None).cast(f"decimal(38,{scale})")).otherwise(result)
-
-
-def round_half_even(c, scale: int) -> Column:
-    """Round a double or decimal half to even (pandas' ``round``)."""
-    return F.bround(_col(c), scale)

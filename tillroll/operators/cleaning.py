@@ -98,7 +98,7 @@ def rule_failures(profile: Profile | str = PIPELINE, country: str = DEFAULT_COUN
         is_excluded = F.col("stock_code").isin(codes) if codes else F.lit(False)
         rules["excluded_code"] = _text_rule(is_excluded, p.null_text_fails)
         rules["test_item"] = _text_rule(F.lower(F.col("description")).contains(TEST_MARKER), p.null_text_fails)
-    return rules
+    return {name: rules[name] for name in RULE_ORDER if name in rules}
 
 
 def kept_condition(profile: Profile | str = PIPELINE, country: str = DEFAULT_COUNTRY,

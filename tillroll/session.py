@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -31,8 +30,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for outputs of one run."""
+    # Spark's checkpoint folder is already specific to this application.
     root = checkpoint_root(spark).rstrip("/")
-    # The checkpoint folder carries a per-application subfolder; keep work beside it.
     return f"{root}/tillroll-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
@@ -46,15 +45,6 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can open a local path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system Hadoop can reach."""
     jvm = spark.sparkContext._jvm
