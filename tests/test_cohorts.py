@@ -58,3 +58,12 @@ def test_matrix_lists_and_curve(spark):
     assert curve == {0: 100.0, 1: 50.0, 2: 100.0, 3: 50.0}
     drop = cohorts.first_month_dropoff(cohorts.matrix_curve(cohorts.retention_matrix(counts))).first()
     assert (drop.month_0_pct, drop.month_1_pct) == (100.0, 50.0)
+
+
+def test_share_of_total_and_preview(spark):
+    from tillroll.operators.profiling import preview
+    from tillroll.operators.segments import share_of_total
+    df = spark.createDataFrame([("a", 1), ("b", 2), ("c", 5)], "g string, n long")
+    shares = {r.g: r.n_share_pct for r in share_of_total(df, "n", 1).collect()}
+    assert shares == {"a": 12.5, "b": 25.0, "c": 62.5}
+    assert [r.g for r in preview(df, 2, [df.n.desc()]).collect()] == ["c", "b"]

@@ -114,3 +114,8 @@ def monthly_revenue(lines: DataFrame) -> DataFrame:
             .where(F.col("_a") > 0)
             .groupBy("_m").agg(F.sum("_a").alias("revenue"))
             .select(F.date_format("_m", "yyyy-MM").alias("month"), "revenue").orderBy("month"))
+
+
+def preview(df: DataFrame, n: int = 5, order_by: Sequence | None = None) -> DataFrame:
+    """The first ``n`` rows, in ``order_by`` order when given (a distributed top-k, not a full sort)."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)

@@ -20,6 +20,19 @@ def _all_segments():
     return Window.partitionBy()
 
 
+def share_of_total(groups: DataFrame, column: str, places: int = 1, mode: str = "half_even",
+                   column_scale: int = 0) -> DataFrame:
+    """Add ``<column>_share_pct``: each group's value as a percentage of the total over all groups.
+
+    Meant for already aggregated rows (one per group); the total is a window
+    over all of them. Exact to ``places`` decimals; ``column_scale`` is the
+    number of decimals of ``column`` when it is a decimal.
+    """
+    total = F.sum(column).over(_all_segments())
+    share = round_ratio(F.col(column) * 100, total, places, mode, numerator_scale=column_scale)
+    return groups.withColumn(f"{column}_share_pct", share.cast("double"))
+
+
 def segment_counts(scores: DataFrame) -> DataFrame:
     """Customers per segment present."""
     return scores.groupBy("segment").agg(F.count(F.lit(1)).cast("long").alias("customer_count"))
