@@ -90,3 +90,16 @@ def test_workbook_stream_reads_each_file_once(spark):
     result = streams.ingest_workbooks(streams.workbook_stream(spark, landing), out, ckpt)
     files = sorted(r.source_file for r in result.collect())
     assert files == ["a.xlsx"] * 3 + ["b.xlsx"] * 3
+
+
+def test_rfm_stream_snapshots_give_the_same_metrics(spark):
+    root = tempfile.mkdtemp(prefix="rfm-snap-test-")
+    landing = f"{root}/landing"
+    for i, rows in enumerate((FIRST, SECOND, [_line("1", "7", dt.datetime(2011, 6, 1), dt.datetime(2011, 6, 2))])):
+        land(spark, landing, f"part-{i}", rows)
+        got = streams.rfm_metrics(streams.line_stream(spark, landing), CODES, f"{root}/out", f"{root}/ckpt",
+                                  compact_every=2)
+    metrics = {r.customer_id: (r.recency_days, r.frequency, str(r.monetary_value)) for r in got.collect()}
+    # Invoice 1 of customer 7 appears again in a later batch: counted once, its revenue and date updated.
+    assert metrics == {"7": (192, 2, "12.00"), "8": (223, 2, "6.00")}
+    assert spark.read.parquet(f"{root}/out/snapshots").select("batch_id").distinct().count() == 1

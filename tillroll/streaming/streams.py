@@ -119,32 +119,66 @@ def monthly_revenue(lines: DataFrame, out_path: str, checkpoint: str) -> DataFra
     return _latest_version(spark, out_path, "month string, revenue double").orderBy("month")
 
 
+_INVOICE_STATE = "customer_id string, invoice_no string, last_date date, revenue decimal(28,2)"
+
+
+def newest_invoices(spark: SparkSession, updates: str, snapshots: str, upto: int | None = None) -> DataFrame:
+    """Newest (latest date, revenue) of every invoice: the last snapshot plus the batches after it."""
+    base_id = -1
+    base = spark.createDataFrame([], _INVOICE_STATE)
+    if exists(spark, snapshots):
+        snaps = spark.read.parquet(snapshots)
+        if upto is not None:
+            snaps = snaps.where(F.col("batch_id") <= upto)
+        last = snaps.agg(F.max("batch_id").alias("m")).first().m
+        if last is not None:
+            base_id = last
+            base = snaps.where(F.col("batch_id") == last).drop("batch_id")
+    parts = [base.withColumn("batch_id", F.lit(base_id).cast("long"))]
+    if exists(spark, updates):
+        log = spark.read.parquet(updates).where(F.col("batch_id") > base_id)
+        if upto is not None:
+            log = log.where(F.col("batch_id") <= upto)
+        parts.append(log.select("customer_id", "invoice_no", "last_date",
+                                F.col("revenue").cast("decimal(28,2)").alias("revenue"),
+                                F.col("batch_id").cast("long")))
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    newest = rows.groupBy("customer_id", "invoice_no").agg(
+        F.max_by(F.struct("last_date", "revenue"), "batch_id").alias("v"))
+    return newest.select("customer_id", "invoice_no", "v.last_date", "v.revenue")
+
+
 def rfm_metrics(lines: DataFrame, excluded_codes: Sequence[str], out_path: str, checkpoint: str,
-                snapshot: dt.date = DEFAULT_SNAPSHOT, country: str = DEFAULT_COUNTRY) -> DataFrame:
+                snapshot: dt.date = DEFAULT_SNAPSHOT, country: str = DEFAULT_COUNTRY,
+                compact_every: int = 20) -> DataFrame:
     """Per-customer recency, frequency and spend kept current as lines land.
 
     State is keyed by (customer, invoice): the latest date and revenue of each
-    invoice. Each micro-batch writes the invoices it changed; the metrics read
-    the newest value of every invoice and sum per customer, so an invoice seen
-    in several batches counts once.
+    invoice. Each micro-batch writes the invoices it changed; every
+    ``compact_every`` batches a snapshot of the newest value per invoice is
+    written, so reading the metrics never goes further back than the last
+    snapshot. An invoice seen in several batches counts once.
     """
     spark = lines.sparkSession
+    updates, snapshots = f"{out_path}/updates", f"{out_path}/snapshots"
     per_invoice = (_cleaned(lines, excluded_codes, country)
                    .groupBy("customer_id", "invoice_no")
                    .agg(F.max("invoice_date").alias("last_date"), F.sum("line_revenue").alias("revenue")))
+
+    def write(batch: DataFrame, batch_id: int):
+        batch.write.mode("overwrite").parquet(f"{updates}/batch_id={batch_id}")
+        if batch_id % compact_every == compact_every - 1:
+            newest_invoices(spark, updates, snapshots, upto=batch_id).write.mode("overwrite").parquet(
+                f"{snapshots}/batch_id={batch_id}")
+
     writer = (per_invoice.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(_versioned_writer(out_path)))
+              .foreachBatch(write))
     _run(writer)
-    if not exists(spark, out_path):
-        return spark.createDataFrame([], "customer_id string, recency_days int, frequency bigint, "
-                                         "monetary_value decimal(18,2)")
-    updates = spark.read.parquet(out_path)
-    newest = (updates.groupBy("customer_id", "invoice_no")
-              .agg(F.max_by(F.struct("last_date", "revenue"), "batch_id").alias("v")))
+    newest = newest_invoices(spark, updates, snapshots)
     return newest.groupBy("customer_id").agg(
-        F.datediff(F.lit(snapshot), F.max("v.last_date")).cast("int").alias("recency_days"),
+        F.datediff(F.lit(snapshot), F.max("last_date")).cast("int").alias("recency_days"),
         F.count("invoice_no").cast("long").alias("frequency"),
-        F.sum("v.revenue").cast("decimal(18,2)").alias("monetary_value"))
+        F.sum("revenue").cast("decimal(18,2)").alias("monetary_value"))
 
 
 def _cells(months) -> set:
