@@ -36,3 +36,16 @@ def test_merges_equal_full_recompute(spark):
     assert got == {r.customer_id: (r.frequency, r.monetary_value) for r in full}
     assert got["8"][0] == 1 and got["9"][0] == 0
     assert incremental.committed_runs(spark, state_m) == [1, 2, 3]
+
+
+def test_snapshots_do_not_change_the_table(spark):
+    lines = spark.createDataFrame(ROWS, INVOICE_LINES)
+    state = tempfile.mkdtemp(prefix="inc-snap-")
+    for src in ("f1", "f2", "f3"):
+        incremental.merge_rfm_metrics(lines.where(f"source_file = '{src}'"), CODES, state, snapshot_every=2)
+    cleaned = cleaning.clean_transactions(cleaning.raw_transactions(lines), CODES)
+    got = {r.customer_id: (r.last_purchase, r.frequency, r.monetary_value)
+           for r in incremental.current_metrics(spark, state).collect()}
+    full = {r.customer_id: (r.frequency, r.monetary_value) for r in rfm.rfm_metrics(cleaned).collect()}
+    assert {k: v[1:] for k, v in got.items()} == full
+    assert spark.read.parquet(f"{state}/snapshots").select("run").distinct().collect()[0].run == 2

@@ -99,23 +99,38 @@ _METRICS = "customer_id string, last_purchase date, frequency bigint, monetary_v
 
 
 def current_metrics(spark: SparkSession, state: str, runs: list[int] | None = None) -> DataFrame:
-    """Newest metrics row of each customer over the committed runs."""
+    """Newest metrics row of each customer over the committed runs.
+
+    Starts from the latest committed snapshot and applies only the upserts of
+    later runs.
+    """
     runs = committed_runs(spark, state) if runs is None else runs
-    path = f"{state}/metrics"
-    if not runs or not exists(spark, path):
+    if not runs:
         return spark.createDataFrame([], _METRICS)
-    log = spark.read.parquet(path).where(F.col("run").isin(runs))
-    newest = log.groupBy("customer_id").agg(
+    base_run, base = 0, spark.createDataFrame([], _METRICS)
+    snap_path = f"{state}/snapshots"
+    if exists(spark, snap_path):
+        snaps = spark.read.parquet(snap_path).where(F.col("run").isin(runs))
+        last = snaps.agg(F.max("run").alias("m")).first().m
+        if last is not None:
+            base_run, base = last, snaps.where(F.col("run") == last).drop("run")
+    rows = base.withColumn("run", F.lit(base_run))
+    if exists(spark, f"{state}/metrics"):
+        log = spark.read.parquet(f"{state}/metrics").where(F.col("run").isin([r for r in runs if r > base_run]))
+        rows = rows.unionByName(log.select("customer_id", "last_purchase", "frequency", "monetary_value", "run"))
+    newest = rows.groupBy("customer_id").agg(
         F.max_by(F.struct("last_purchase", "frequency", "monetary_value"), "run").alias("v"))
     return newest.select("customer_id", "v.last_purchase", "v.frequency", "v.monetary_value")
 
 
 def merge_rfm_metrics(lines: DataFrame, excluded_codes: Sequence[str], state: str,
-                      country: str = DEFAULT_COUNTRY) -> int:
+                      country: str = DEFAULT_COUNTRY, snapshot_every: int = 10) -> int:
     """Upsert the customers touched by unmerged export files; returns the run number.
 
     Frequency adds only invoices never seen before for the customer, so an
-    invoice spread over several files counts once.
+    invoice spread over several files counts once. Every ``snapshot_every``
+    runs the full current table is written as a snapshot before the commit,
+    so later reads start there.
     """
     spark = lines.sparkSession
     runs = committed_runs(spark, state)
@@ -138,5 +153,7 @@ def merge_rfm_metrics(lines: DataFrame, excluded_codes: Sequence[str], state: st
                       (F.coalesce(F.col("monetary_value"), F.lit(0)) + F.col("_rev"))
                       .cast("decimal(18,2)").alias("monetary_value")))
     upsert.write.mode("overwrite").parquet(f"{state}/metrics/run={run}")
+    if run % snapshot_every == 0:
+        current_metrics(spark, state, runs + [run]).write.mode("overwrite").parquet(f"{state}/snapshots/run={run}")
     _commit(spark, state, run, reduced)
     return run
