@@ -68,3 +68,20 @@ def test_scaling_flips_recency_and_handles_constants(spark):
                                "customer_id string, recency_days int, frequency long, monetary_value double")
     got = {r.customer_id: (r.x_recency, r.x_frequency, r.x_monetary) for r in cl.scale_features(df).collect()}
     assert got == {"a": (1.0, 0.0, 0.0), "b": (0.0, 0.0, 1.0)}
+
+
+def test_kmeans_job_obeys_its_laws(spark, sf001):
+    from tillroll.plans import clustering_jobs, scoring
+    assigned = clustering_jobs.kmeans_clusters(spark, sf001)
+    feats = clustering_jobs.scale_features(spark, sf001)
+    spend = scoring.rfm_metrics(spark, sf001).select("customer_id", "monetary_value")
+    pdf = feats.join(assigned, "customer_id").join(spend, "customer_id").toPandas()
+    x = pdf[list(cl.FEATURES)].to_numpy()
+    lab = pdf["cluster"].to_numpy()
+    ks = sorted(set(lab.tolist()))
+    assert ks == list(range(len(ks))) and len(ks) == min(4, len(np.unique(x, axis=0)))
+    centres = np.array([x[lab == k].mean(0) for k in ks])
+    nearest = ((x[:, None, :] - centres[None]) ** 2).sum(-1).argmin(1)
+    assert (nearest == lab).all()
+    means = [pdf.monetary_value[lab == k].astype(float).mean() for k in ks]
+    assert means == sorted(means, reverse=True)
