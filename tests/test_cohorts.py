@@ -34,9 +34,9 @@ def test_curve_skips_missing_cells(spark):
 
 def test_line_index_counts_calendar_months(spark):
     idx = {(r.customer_id, r.invoice_date): r.cohort_index
-           for r in cohorts.line_cohort_index(cleaned(spark), salts=4).collect()}
+           for r in cohorts.line_cohort_index(cleaned(spark), tasks=4).collect()}
     assert idx[("1", D(2011, 1, 1))] == 1 and idx[("1", D(2011, 3, 5))] == 3
-    assert cohorts.line_cohort_index(cleaned(spark), salts=4).count() == len(PURCHASES)
+    assert cohorts.line_cohort_index(cleaned(spark), tasks=4).count() == len(PURCHASES)
 
 
 def test_exact_rounding_modes(spark):
@@ -67,3 +67,17 @@ def test_share_of_total_and_preview(spark):
     shares = {r.g: r.n_share_pct for r in share_of_total(df, "n", 1).collect()}
     assert shares == {"a": 12.5, "b": 25.0, "c": 62.5}
     assert [r.g for r in preview(df, 2, [df.n.desc()]).collect()] == ["c", "b"]
+
+
+def test_hot_customer_is_split_and_rows_are_whole(spark):
+    from tillroll.operators.skew import hot_keys
+    # One customer holds 60% of the lines.
+    rows = [("hot", f"i{i}", D(2011, 1 + i % 12, 1)) for i in range(600)]
+    rows += [(f"c{i}", f"j{i}", D(2011, 1 + i % 12, 2)) for i in range(400)]
+    df = spark.createDataFrame(rows, "customer_id string, invoice_no string, invoice_date date")
+    counts = df.groupBy("customer_id").count().withColumnRenamed("count", "_rows")
+    hot = {r.customer_id: r._salts for r in hot_keys(counts, "customer_id", 8).collect()}
+    assert hot == {"hot": 5}
+    out = cohorts.line_cohort_index(df, tasks=8)
+    assert out.count() == 1000
+    assert {r.cohort_month for r in out.where("customer_id = 'hot'").collect()} == {D(2011, 1, 1)}

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import month_offset, month_start, round_ratio
+from tillroll.operators.skew import join_splitting_hot_keys
+from tillroll.session import reliable_checkpoint
 
 # Over the small cohort-by-offset tables only (bounded by months squared).
 
@@ -51,20 +53,21 @@ def counts_from_activity(activity: DataFrame) -> DataFrame:
                     "customer_count"))
 
 
-def line_cohort_index(cleaned: DataFrame, salts: int = 32) -> DataFrame:
+def line_cohort_index(cleaned: DataFrame, tasks: int | None = None) -> DataFrame:
     """Every cleaned line with its customer's cohort month and whole months since it.
 
-    The per-customer first month is joined back to the lines. Lines are salted
-    by a hash of their own values and the small side is replicated per salt,
-    so a customer holding a large share of lines is spread over ``salts``
-    tasks instead of one.
+    One aggregate gives each customer's first month and line count; the
+    lines are then joined to it with hot customers split over several tasks
+    (:func:`tillroll.operators.skew.join_splitting_hot_keys`), so a customer
+    holding a large share of lines does not land in one task.
     """
-    first = first_purchase_month(cleaned)
-    salt = F.pmod(F.xxhash64(*cleaned.columns), F.lit(salts)).cast("int")
-    lines = cleaned.select("customer_id", "invoice_no", "invoice_date", salt.alias("_salt"))
-    spread = first.select("customer_id", "cohort_month",
-                          F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt"))
-    joined = lines.join(spread, ["customer_id", "_salt"], "left")
+    per_customer = reliable_checkpoint(cleaned.groupBy("customer_id").agg(
+        F.min(month_start("invoice_date")).alias("cohort_month"), F.count(F.lit(1)).alias("_rows")))
+    spread = [c for c in cleaned.columns]
+    lines = cleaned.select("customer_id", "invoice_no", "invoice_date", *[F.col(c).alias(f"_s_{c}") for c in spread])
+    joined = join_splitting_hot_keys(lines, per_customer.select("customer_id", "cohort_month"), "customer_id",
+                                     per_customer.select("customer_id", "_rows"), [f"_s_{c}" for c in spread],
+                                     "left", tasks)
     return joined.select("customer_id", "invoice_no", F.to_date("invoice_date").alias("invoice_date"),
                          "cohort_month",
                          month_offset("invoice_date", "cohort_month").alias("cohort_index"))
