@@ -84,9 +84,16 @@ def fit_kmeans(features: DataFrame, k: int = 4, seed: int = 42, restarts: int =
 
 
 def assign_clusters(features: DataFrame, scores: DataFrame, k: int = 4, seed: int = 42,
-                    restarts: int = 10, max_iter: int = 300) -> DataFrame:
-    """``customer_id, cluster`` with clusters renumbered by descending mean spend of their members."""
-    model, data = fit_kmeans(features, k, seed, restarts, max_iter)
+                    restarts: int = 10, max_iter: int = 300, model=None) -> DataFrame:
+    """``customer_id, cluster`` with clusters renumbered by descending mean spend of their members.
+
+    ``model`` reuses an already fitted K-Means model (for example the sweep's
+    fit for the same k) instead of fitting again.
+    """
+    if model is None:
+        model, data = fit_kmeans(features, k, seed, restarts, max_iter)
+    else:
+        data = _assembled(features).select("customer_id", "features")
     raw = model.transform(data).select("customer_id", F.col("prediction").cast("int").alias("_raw"))
     spend = raw.join(scores.select("customer_id", "monetary_value"), "customer_id")
     order = spend.groupBy("_raw").agg(F.avg(F.col("monetary_value").cast("double")).alias("_m"))
@@ -240,7 +247,13 @@ def cluster_segment_crosstab(assigned: DataFrame, scores: DataFrame) -> DataFram
 
 def k_sweep(features: DataFrame, ks: Sequence[int] = range(2, 9), seed: int = 42,
             restarts: int = 10, max_iter: int = 300) -> DataFrame:
-    """Inertia and exact silhouette of the best K-Means labelling for each k.
+    """Inertia and exact silhouette of the best K-Means labelling for each k."""
+    return k_sweep_models(features, ks, seed, restarts, max_iter)[0]
+
+
+def k_sweep_models(features: DataFrame, ks: Sequence[int] = range(2, 9), seed: int = 42,
+                   restarts: int = 10, max_iter: int = 300):
+    """The sweep's table and the best model for each k.
 
     The values of k are independent, so their fits run concurrently; each fit
     is itself a set of distributed MLlib jobs.
@@ -253,9 +266,10 @@ def k_sweep(features: DataFrame, ks: Sequence[int] = range(2, 9), seed: int = 42
         labels = model.transform(data).select("customer_id", F.col("prediction").cast("int").alias("cluster"))
         pts = reliable_checkpoint(features.join(labels, "customer_id"))
         sil, _ = silhouette(pts, "cluster")
-        return int(k), total_inertia(pts, "cluster"), sil
+        return (int(k), total_inertia(pts, "cluster"), sil), model
 
     ks = list(ks)
     with ThreadPoolExecutor(max_workers=max(1, len(ks))) as pool:
-        rows = list(pool.map(one, ks))
-    return spark.createDataFrame(rows, "k int, inertia double, silhouette double").orderBy("k")
+        results = list(pool.map(one, ks))
+    table = spark.createDataFrame([r for r, _ in results], "k int, inertia double, silhouette double").orderBy("k")
+    return table, {r[0]: m for r, m in results}
