@@ -217,22 +217,41 @@ def cohort_counts(lines: DataFrame, excluded_codes: Sequence[str], out_path: str
                   country: str = DEFAULT_COUNTRY) -> DataFrame:
     """Cohort counts kept current as lines land, applying only the cells that change.
 
-    Cleaned lines are reduced to new (customer, month) pairs by a streaming
-    de-duplication; per customer, keyed state keeps the active months and
-    emits cell deltas; each micro-batch adds its deltas to the previous
-    counts (a table of at most months-squared cells) and drops cells that
-    reach zero. Nothing is recomputed from history.
+    Two chained streaming queries:
+
+    1. a streaming aggregate per (customer, month) over cleaned lines (it
+       combines map-side, so a customer with a large share of lines is
+       reduced inside each task) writes the pairs each micro-batch touched;
+    2. a stream over those pair files feeds keyed state per customer (its
+       active months), which emits +1/-1 cell deltas; each micro-batch adds
+       them to the previous counts (at most months-squared cells) and drops
+       cells that reach zero.
+
+    A replayed micro-batch of the first query rewrites its pairs, and the
+    second query ignores months a customer already has, so replays change
+    nothing. Nothing is recomputed from history.
     """
     spark = lines.sparkSession
+    pairs_path, counts_path = f"{out_path}/pairs", f"{out_path}/counts"
     pairs = (_cleaned(lines, excluded_codes, country)
              .select("customer_id", month_start("invoice_date").alias("activity_month"))
-             .dropDuplicates(["customer_id", "activity_month"]))
-    deltas = pairs.groupBy("customer_id").applyInPandasWithState(
+             .groupBy("customer_id", "activity_month").agg(F.count(F.lit(1)).alias("lines")))
+
+    def write_pairs(batch: DataFrame, batch_id: int):
+        batch.select("customer_id", "activity_month").write.mode("overwrite").parquet(
+            f"{pairs_path}/batch{batch_id}")
+
+    _run(pairs.writeStream.outputMode("update").option("checkpointLocation", f"{checkpoint}/pairs")
+         .foreachBatch(write_pairs))
+    if not exists(spark, pairs_path):
+        return spark.createDataFrame([], _COUNTS)
+    touched = (spark.readStream.schema("customer_id string, activity_month date")
+               .parquet(f"{pairs_path}/*/*.parquet"))
+    deltas = touched.groupBy("customer_id").applyInPandasWithState(
         _cohort_cell_deltas, "cohort_month string, cohort_index int, delta long", "months array<date>",
         "append", "NoTimeout")
-    counts_path = f"{out_path}/counts"
 
-    def write(batch: DataFrame, batch_id: int):
+    def write_counts(batch: DataFrame, batch_id: int):
         previous = _latest_version(spark, counts_path, _COUNTS, before=batch_id)
         step = batch.select("cohort_month", "cohort_index", F.col("delta").alias("customer_count"))
         counts = (previous.unionByName(step).groupBy("cohort_month", "cohort_index")
@@ -240,6 +259,6 @@ def cohort_counts(lines: DataFrame, excluded_codes: Sequence[str], out_path: str
                   .where(F.col("customer_count") != 0))
         counts.write.mode("overwrite").parquet(f"{counts_path}/batch_id={batch_id}")
 
-    writer = deltas.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
-    _run(writer)
+    _run(deltas.writeStream.outputMode("append").option("checkpointLocation", f"{checkpoint}/cells")
+         .foreachBatch(write_counts))
     return _latest_version(spark, counts_path, _COUNTS)
