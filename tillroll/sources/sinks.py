@@ -35,7 +35,7 @@ def create_tables(spark: SparkSession, database: str, location: str) -> list[str
     Re-running is safe: existing definitions are dropped first, and the data
     folders live under ``location``.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location.rstrip('/')}/{database}.db'")
     made = []
     for name, schema in TABLE_SCHEMAS.items():
         full = f"{database}.{name}"
