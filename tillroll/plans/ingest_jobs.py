@@ -16,7 +16,8 @@ def land_workbooks(spark: SparkSession, data_dir: str, out_path: str, sheet: str
     """
     decoded = spark.sparkContext.accumulator(0)
     lines = workbooks.read_sheet(tables.read_workbooks(spark, data_dir), sheet, counter=decoded)
-    stored = sinks.write_table(lines, out_path)
+    with workbooks.file_batches(spark):
+        stored = sinks.write_table(lines, out_path)
     n = stored.count()
     if n != decoded.value:
         raise RuntimeError(f"post-load check failed: decoded {decoded.value} rows, stored {n}")

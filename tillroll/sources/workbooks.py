@@ -16,12 +16,13 @@ import io
 import posixpath
 import re
 import zipfile
+from contextlib import contextmanager
 from decimal import Decimal, InvalidOperation
 from xml.etree import ElementTree as ET
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.config import DEFAULT_SHEET
@@ -181,15 +182,38 @@ def _decoder(sheet: str, counter=None):
     return run
 
 
+# Workbooks handed to the decoder at once; each is a whole file held in memory.
+FILES_PER_BATCH = 16
+
+
+@contextmanager
+def file_batches(spark: SparkSession, files: int = FILES_PER_BATCH):
+    """Limit the rows (whole files) per Arrow batch while a decoding job runs."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, str(files))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def read_sheet(workbooks: DataFrame, sheet: str = DEFAULT_SHEET, partitions: int | None = None,
                counter=None) -> DataFrame:
     """Typed raw lines of ``sheet`` from every workbook row (``file_name``, ``content``).
 
+    Files stored in fewer partitions than there are cores are spread by name
+    first, so they decode in parallel; a large upload table already reads in
+    many tasks and is not shuffled. Run the job inside :func:`file_batches`
+    so only a few whole files are in memory per task at a time.
     ``counter``, an optional accumulator, receives the number of decoded rows.
     """
     spark = workbooks.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     files = workbooks.select("file_name", "content")
-    if not workbooks.isStreaming:
-        files = files.repartition(n, F.col("file_name"))
+    cores = spark.sparkContext.defaultParallelism
+    if not workbooks.isStreaming and (partitions or files.rdd.getNumPartitions() < cores):
+        files = files.repartition(partitions or cores, F.col("file_name"))
     return files.mapInPandas(_decoder(sheet, counter), LANDED_LINES)

@@ -85,7 +85,8 @@ def ingest_workbooks(files: DataFrame, out_path: str, checkpoint: str, sheet: st
     spark = files.sparkSession
     writer = (workbooks.read_sheet(files, sheet).writeStream.format("parquet")
               .option("checkpointLocation", checkpoint).option("path", out_path).outputMode("append"))
-    _run(writer)
+    with workbooks.file_batches(spark):
+        _run(writer)
     return spark.read.schema(schemas.LANDED_LINES).parquet(out_path)
 
 
