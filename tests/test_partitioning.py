@@ -5,11 +5,12 @@ from __future__ import annotations
 import pytest
 
 from tests.frames import assert_same_rows
-from tillroll.plans import cohort_jobs, scoring
+from tillroll.plans import cohort_jobs, profiling_jobs, scoring
 
 
 @pytest.mark.parametrize("job", [scoring.rfm_scores, scoring.customer_report, scoring.rfm_scores_notebook,
-                                 cohort_jobs.cohort_retention, scoring.cleaning_funnel])
+                                 cohort_jobs.cohort_retention, scoring.cleaning_funnel,
+                                 profiling_jobs.monthly_revenue])
 def test_same_rows_under_other_partition_counts(spark, sf001, job):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:

@@ -108,11 +108,13 @@ def monthly_revenue(lines: DataFrame) -> DataFrame:
     """Revenue per invoice month over all lines whose quantity x price is above zero.
 
     No country, customer or cancellation filter; two negatives make a positive.
+    Amounts are summed as exact decimals, so the total does not depend on the
+    order in which partitions meet.
     """
     amount = F.col("quantity").cast("double") * F.col("unit_price")
     return (lines.select(month_start("invoice_date").alias("_m"), amount.alias("_a"))
             .where(F.col("_a") > 0)
-            .groupBy("_m").agg(F.sum("_a").alias("revenue"))
+            .groupBy("_m").agg(F.sum(F.col("_a").cast(f"decimal(38,{EXACT_SCALE})")).cast("double").alias("revenue"))
             .select(F.date_format("_m", "yyyy-MM").alias("month"), "revenue").orderBy("month"))
 
 

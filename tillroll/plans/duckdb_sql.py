@@ -302,7 +302,8 @@ UNION ALL
 SELECT 'cleaned_transactions', CAST(count(*) AS BIGINT) FROM cleaned_sql"""
 
 MONTHLY_REVENUE = f"""WITH {_NB_RAW}
-SELECT strftime(invoice_date, '%Y-%m') AS month, sum(CAST(quantity AS DOUBLE) * unit_price) AS revenue
+SELECT strftime(invoice_date, '%Y-%m') AS month,
+       CAST(sum(CAST(CAST(quantity AS DOUBLE) * unit_price AS DECIMAL(38,10))) AS DOUBLE) AS revenue
 FROM nb_raw WHERE CAST(quantity AS DOUBLE) * unit_price > 0 GROUP BY 1"""
 
 CLEANING_FUNNEL = f"""WITH {_RAW},

@@ -113,7 +113,9 @@ def monthly_revenue(lines: DataFrame, out_path: str, checkpoint: str) -> DataFra
     amount = F.col("quantity").cast("double") * F.when(F.isnan("unit_price"), None).otherwise(F.col("unit_price"))
     revenue = (lines.select(F.date_format(month_start("invoice_date"), "yyyy-MM").alias("month"),
                             amount.alias("_a"))
-               .where(F.col("_a") > 0).groupBy("month").agg(F.sum("_a").alias("revenue")))
+               .where(F.col("_a") > 0).groupBy("month")
+               .agg(F.sum(F.col("_a").cast("decimal(38,10)")).alias("_r"))
+               .select("month", F.col("_r").cast("double").alias("revenue")))
     writer = (revenue.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(_versioned_writer(out_path)))
     _run(writer)
