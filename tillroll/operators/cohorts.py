@@ -161,8 +161,10 @@ def matrix_curve(matrix: DataFrame) -> DataFrame:
     """Mean, lowest and highest non-null matrix cell per offset, unrounded."""
     cells = matrix.select(F.posexplode("retention").alias("months_since_acquisition", "v")).where(
         F.col("v").isNotNull())
+    # The cells have one decimal: their exact sum, divided once, does not depend on row order.
     return (cells.groupBy("months_since_acquisition").agg(
-        F.avg("v").alias("avg_retention_pct"), F.min("v").alias("min_retention_pct"),
+        (F.sum(F.col("v").cast("decimal(30,1)")).cast("double") / F.count("v")).alias("avg_retention_pct"),
+        F.min("v").alias("min_retention_pct"),
         F.max("v").alias("max_retention_pct"))
         .select(F.col("months_since_acquisition").cast("int"), "avg_retention_pct", "min_retention_pct",
                 "max_retention_pct").orderBy("months_since_acquisition"))

@@ -464,12 +464,15 @@ FROM grid g LEFT JOIN nb_cells x ON x.cohort_month = g.cohort_month AND x.i = g.
 GROUP BY g.cohort_month, g.size"""
 
 RETENTION_CURVE_NOTEBOOK = f"""WITH {_NB_RAW},{_CLEANED_NB},{_MATRIX_CELLS}
-SELECT CAST(i AS INTEGER) AS months_since_acquisition, avg(pct) AS avg_retention_pct,
+SELECT CAST(i AS INTEGER) AS months_since_acquisition, CAST(sum(CAST(pct AS DECIMAL(30,1))) AS DOUBLE) / count(pct) AS avg_retention_pct,
        min(pct) AS min_retention_pct, max(pct) AS max_retention_pct
 FROM nb_cells GROUP BY i"""
 
 FIRST_MONTH_DROPOFF = f"""WITH {_NB_RAW},{_CLEANED_NB},{_MATRIX_CELLS}
-SELECT avg(pct) FILTER (WHERE i = 0) AS month_0_pct, avg(pct) FILTER (WHERE i = 1) AS month_1_pct
+SELECT CAST(sum(CAST(pct AS DECIMAL(30,1))) FILTER (WHERE i = 0) AS DOUBLE)
+         / count(pct) FILTER (WHERE i = 0) AS month_0_pct,
+       CAST(sum(CAST(pct AS DECIMAL(30,1))) FILTER (WHERE i = 1) AS DOUBLE)
+         / count(pct) FILTER (WHERE i = 1) AS month_1_pct
 FROM nb_cells"""
 
 def _describe(name: str, v: str, src: str) -> str:
