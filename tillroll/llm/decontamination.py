@@ -46,9 +46,21 @@ def fingerprint(words: str) -> Column:
            > size({words}), shiftleft(1L, bit), 0L))""")
 
 
+def block_edges(radius: int) -> list[int]:
+    return [64 * k // (radius + 1) for k in range(radius + 2)]
+
+
+def first_shared_block(difference: Column, radius: int) -> Column:
+    """Number of the first block in which two fingerprints agree, from the bits in which they differ."""
+    edges = block_edges(radius)
+    masks = [((1 << high) - (1 << low)) for low, high in zip(edges, edges[1:])]
+    signed = [m - (1 << 64) if m >= 1 << 63 else m for m in masks]
+    return F.coalesce(*[F.when(difference.bitwiseAND(F.lit(m)) == 0, F.lit(k)) for k, m in enumerate(signed)])
+
+
 def blocks(fingerprint_col: str, radius: int) -> Column:
     """(number, bits) of ``radius + 1`` disjoint blocks that together cover a fingerprint."""
-    edges = [64 * k // (radius + 1) for k in range(radius + 2)]
+    edges = block_edges(radius)
     return F.array(*[
         F.struct(F.lit(k).alias("number"),
                  F.shiftrightunsigned(fingerprint_col, low).bitwiseAND(F.lit((1 << (high - low)) - 1)).alias("bits"))
@@ -83,20 +95,25 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, radius: int = RADIUS, l
     texts = docs.select(F.col(id_col).alias("doc_id"), words_of(text_col).alias("words"))
     places = texts.select("doc_id", "words", F.posexplode(_per_shingle("words", F.xxhash64)).alias("place", "hash"))
 
+    # Windows are few bytes but much work, so they are spread by number, not by size.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
     def portion(k: int) -> DataFrame:
         part = items.where(F.pmod(F.xxhash64("item_shingles"), F.lit(portions)) == k)
         known = part.select("n_words", F.posexplode("hashes").alias("offset", "hash")).distinct()
         begin = F.greatest(F.col("place") - F.col("offset"), F.lit(0))
         windows = (places.join(F.broadcast(known), "hash")
                    .select("doc_id", begin.alias("start"), "n_words", F.slice("words", begin + 1, F.col("n_words")).alias("window"))
-                   .distinct())
+                   .distinct().repartition(tasks, "doc_id", "start", "n_words"))
         index = part.select("item_id", "n_words", "item_print", "item_shingles",
                             F.inline(blocks("item_print", radius)))
         near = (windows.withColumn("print", fingerprint("window"))
                 .select("*", F.inline(blocks("print", radius)))
                 .join(F.broadcast(index), ["n_words", "number", "bits"])
-                .withColumn("distance", F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))))
-                .where(F.col("distance") <= radius)
+                .withColumn("difference", F.col("print").bitwiseXOR(F.col("item_print")))
+                .withColumn("distance", F.bit_count("difference"))
+                # Pairs that agree in several blocks are compared once.
+                .where((F.col("distance") <= radius) & (first_shared_block(F.col("difference"), radius) == F.col("number")))
                 .withColumn("shingles", _per_shingle("window", lambda s: F.array_join(s, " "))))
         return near.select("doc_id", "item_id", "start", "n_words", "distance",
                            _overlap("shingles", "item_shingles").alias("similarity")).where(F.col("similarity") >= least)
