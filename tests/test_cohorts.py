@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from tillroll.functions.columns import round_ratio
 from tillroll.operators import cohorts
+from tillroll.plans import cohort_jobs
 
 D = dt.date
 PURCHASES = [("1", D(2010, 12, 31)), ("1", D(2011, 1, 1)), ("1", D(2011, 3, 5)), ("1", D(2011, 3, 5)),
@@ -26,6 +27,24 @@ def test_retention_cells(spark):
                    ("2011-01", 2, 1, Decimal("100.00"))]
 
 
+def test_retention_by_country(spark):
+    # Made-up purchases: customer 1 buys in two countries and belongs to a cohort in each.
+    lines = spark.createDataFrame(
+        [("France", "1", D(2011, 1, 5)), ("France", "1", D(2011, 1, 9)), ("Spain", "1", D(2011, 3, 1)),
+         ("France", "2", D(2011, 1, 7)), ("France", "2", D(2011, 2, 7))], "country string, customer_id string, invoice_date date")
+    got = sorted(tuple(r) for r in cohorts.retention_by_country(lines).collect())
+    assert got == [("France", "2011-01", 0, 2, Decimal("100.00")), ("France", "2011-01", 1, 1, Decimal("50.00")),
+                   ("Spain", "2011-03", 0, 1, Decimal("100.00"))]
+
+
+def test_default_country_has_the_default_retention(spark, sf001):
+    by_country = cohort_jobs.cohort_retention_by_country(spark, sf001)
+    default = cohort_jobs.cohort_retention(spark, sf001)
+    home = by_country.where("country = 'United Kingdom'").select(default.columns)
+    assert sorted(map(tuple, home.collect())) == sorted(map(tuple, default.collect()))
+    assert by_country.where("country <> 'United Kingdom'").count() > 0
+
+
 def test_curve_skips_missing_cells(spark):
     ret = cohorts.cohort_retention(cohorts.cohort_counts(cleaned(spark)))
     curve = {r.months_since_acquisition: r.avg_retention_pct for r in cohorts.retention_curve(ret).collect()}

@@ -34,6 +34,16 @@ def land(spark, folder, name, rows):
         f"{folder}/invoice_lines.parquet")
 
 
+def test_other_tables_beside_the_landed_one_are_not_read(spark):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    land(spark, root, "part-1", FIRST)
+    spark.createDataFrame(SECOND, INVOICE_LINES).write.parquet(f"{root}/invoice_lines.parquet.bak")
+    query = (streams.line_stream(spark, root).writeStream.format("parquet").option("path", f"{root}/out")
+             .option("checkpointLocation", f"{root}/progress").trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert spark.read.parquet(f"{root}/out").count() == len(FIRST)
+
+
 def test_restart_gives_batch_results(spark):
     root = tempfile.mkdtemp(prefix="stream-test-")
     landing = f"{root}/landing"

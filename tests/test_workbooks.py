@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import re
 import zipfile
 
 from tillroll.sources.workbooks import decode_sheet, read_sheet
@@ -61,6 +62,18 @@ def test_decode_typed_cells():
     assert decode_sheet(content, "Missing sheet") == []
 
 
+def test_rows_without_numbers_and_fractional_ids():
+    # Made-up rows: the row number is optional, and an id typed with decimals keeps its integer digits.
+    body = [HEADER, _cell("A2", "17850.6") + _cell("G2", "12.9"), _cell("A3", 536367)]
+    content = make_workbook({"Year 2010-2011": body}, STRINGS)
+    buf = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(content)) as old, zipfile.ZipFile(buf, "w") as new:
+        for name in old.namelist():
+            new.writestr(name, re.sub(rb'<row r="\d+">', b"<row>", old.read(name)))
+    for rows in (decode_sheet(content, "Year 2010-2011"), decode_sheet(buf.getvalue(), "Year 2010-2011")):
+        assert [(r[0], r[6]) for r in rows] == [("17850", "12"), ("536367", None)]
+
+
 def test_read_sheet_in_spark(spark):
     content = make_workbook({"Year 2010-2011": ROWS}, STRINGS)
     files = spark.createDataFrame([("a.xlsx", content), ("b.xlsx", content)], "file_name string, content binary")

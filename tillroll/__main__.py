@@ -47,9 +47,10 @@ def main(argv=None) -> None:
                                             args.sheet)
         result = result.groupBy("source_file").count()
     elif args.job == "notebook":
-        result = runs.run_notebook(spark, args.data_dir, args.out_dir)
+        result = runs.run_notebook(spark, args.data_dir, args.out_dir, country=args.country, snapshot=args.snapshot)
     else:
-        result = runs.run_clustering(spark, args.data_dir, args.out_dir, args.k)
+        result = runs.run_clustering(spark, args.data_dir, args.out_dir, args.k, country=args.country,
+                                     snapshot=args.snapshot)
     result.show(50, truncate=False)
 
 

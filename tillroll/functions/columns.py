@@ -10,9 +10,8 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-# Characters trimmed from both ends of a customer id: space, tab, newline, carriage return,
-# form feed and vertical tab.
-WHITE_SPACE = " \t\n\r\f\v"
+# Characters trimmed from both ends of a customer id: space, tab, newline and carriage return.
+WHITE_SPACE = " \t\n\r"
 
 
 def customer_id_normalized(c="customer_id") -> Column:

@@ -79,9 +79,16 @@ def _text_rule(test: Column, null_fails: bool) -> Column:
     return F.coalesce(test, F.lit(null_fails))
 
 
-def rule_failures(profile: Profile | str = PIPELINE, country: str = DEFAULT_COUNTRY,
+def _in_country(country: str | None) -> Column:
+    return F.col("country").isNotNull() if country is None else F.col("country") == F.lit(country)
+
+
+def rule_failures(profile: Profile | str = PIPELINE, country: str | None = DEFAULT_COUNTRY,
                   excluded_codes: Sequence[str] = ()) -> dict[str, Column]:
-    """Ordered map of rule name to a never-null column that is true when the line fails it."""
+    """Ordered map of rule name to a never-null column that is true when the line fails it.
+
+    With no country, lines of every named country pass.
+    """
     p = profile_named(profile)
     cust = F.col("customer_id")
     missing_customer = cust.isNull()
@@ -91,7 +98,7 @@ def rule_failures(profile: Profile | str = PIPELINE, country: str = DEFAULT_COUN
         "cancellation": _text_rule(F.col("invoice_no").startswith(CANCELLATION_PREFIX), p.null_text_fails),
         "no_customer": missing_customer,
         "bad_quantity_or_price": ~F.coalesce((F.col("quantity") > 0) & (F.col("unit_price") > 0), F.lit(False)),
-        "other_country": ~F.coalesce(F.col("country") == F.lit(country), F.lit(False)),
+        "other_country": ~F.coalesce(_in_country(country), F.lit(False)),
     }
     if p.product_rules:
         codes = list(excluded_codes)
@@ -101,7 +108,7 @@ def rule_failures(profile: Profile | str = PIPELINE, country: str = DEFAULT_COUN
     return {name: rules[name] for name in RULE_ORDER if name in rules}
 
 
-def kept_condition(profile: Profile | str = PIPELINE, country: str = DEFAULT_COUNTRY,
+def kept_condition(profile: Profile | str = PIPELINE, country: str | None = DEFAULT_COUNTRY,
                    excluded_codes: Sequence[str] = ()) -> Column:
     """True exactly for lines that fail no rule.
 
@@ -112,13 +119,13 @@ def kept_condition(profile: Profile | str = PIPELINE, country: str = DEFAULT_COU
     fails = failures[0]
     for f in failures[1:]:
         fails = fails | f
-    pushable = (F.col("country") == F.lit(country)) & (F.col("quantity") > 0)
+    pushable = _in_country(country) & (F.col("quantity") > 0)
     return pushable & ~fails
 
 
 def clean_transactions(raw: DataFrame, excluded_codes: Sequence[str] = (),
                        profile: Profile | str = PIPELINE,
-                       country: str = DEFAULT_COUNTRY) -> DataFrame:
+                       country: str | None = DEFAULT_COUNTRY) -> DataFrame:
     """Lines that pass every rule of the profile, with line revenue. Duplicates are kept.
 
     ``pipeline`` and ``sql`` expect the typed raw table (prices in cents) and

@@ -87,6 +87,24 @@ def cohort_retention(counts: DataFrame, mode: str = "half_even") -> DataFrame:
         round_ratio(F.col("customer_count") * 100, size, 2, mode).cast("decimal(5,2)").alias("retention_pct"))
 
 
+def retention_by_country(lines: DataFrame) -> DataFrame:
+    """Retention of each country's cohorts from lines of country, customer_id and invoice_date.
+
+    A customer who buys in two countries belongs to a cohort in each, by the
+    first purchase there. Lines are reduced to distinct customer-months per
+    country first, so a large customer costs one row per month.
+    """
+    active = lines.select("country", "customer_id", month_start("invoice_date").alias("activity_month")).distinct()
+    first = F.min("activity_month").over(Window.partitionBy("country", "customer_id"))
+    counts = (active.withColumn("cohort", first)
+              .groupBy("country", "cohort", month_offset("activity_month", "cohort").alias("cohort_index"))
+              .agg(F.count(F.lit(1)).cast("long").alias("customer_count")))
+    size = F.max(F.when(F.col("cohort_index") == 0, F.col("customer_count"))).over(Window.partitionBy("country", "cohort"))
+    return counts.select(
+        "country", F.date_format("cohort", "yyyy-MM").alias("cohort_month"), "cohort_index", "customer_count",
+        round_ratio(F.col("customer_count") * 100, size, 2, "half_even").cast("decimal(5,2)").alias("retention_pct"))
+
+
 def retention_curve(retention: DataFrame, scale: int = 2, mode: str = "half_even",
                     round_extremes: bool = False) -> DataFrame:
     """Mean, lowest and highest retention per offset over the cohorts that have that cell.

@@ -34,6 +34,12 @@ def _retention_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.cohort_retention(cohorts.cohort_counts(inputs.cleaned(spark, data_dir, SQL)), "half_up")
 
 
+def cohort_retention_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retention of each acquisition cohort in every country, for markets the default cleaning drops."""
+    return cohorts.retention_by_country(inputs.cleaned(spark, data_dir, PIPELINE, country=None).select(
+        "country", "customer_id", "invoice_date"))
+
+
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default retention table (2 places, half to even), stored and reported."""
     return stages.store_retention(_retention(spark, data_dir), work_dir(spark, "cohort-retention"), PIPELINE)

@@ -32,7 +32,7 @@ def excluded_codes(spark: SparkSession, data_dir: str, profile: Profile | str =
 
 
 def cleaned(spark: SparkSession, data_dir: str, profile: Profile | str = PIPELINE,
-            country: str = DEFAULT_COUNTRY) -> DataFrame:
+            country: str | None = DEFAULT_COUNTRY) -> DataFrame:
     p = profile_named(profile)
     return cleaning.clean_transactions(cleaning_input(spark, data_dir, p), excluded_codes(spark, data_dir, p),
                                        p, country)

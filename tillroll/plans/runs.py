@@ -89,7 +89,8 @@ def notebook_summary(scores: DataFrame, rules) -> DataFrame:
             .withColumnRenamed("customer_share_pct", "cust_share_%"))
 
 
-def run_notebook(spark: SparkSession, data_dir: str, out_dir: str, restarts: int = 10) -> DataFrame:
+def run_notebook(spark: SparkSession, data_dir: str, out_dir: str, restarts: int = 10,
+                 country: str = DEFAULT_COUNTRY, snapshot: dt.date | str = DEFAULT_SNAPSHOT) -> DataFrame:
     """The exploratory analysis in one session, each result written under ``out_dir``.
 
     Profiling, cleaning funnel, scoring, k sweep, segment charts' data,
@@ -104,10 +105,10 @@ def run_notebook(spark: SparkSession, data_dir: str, out_dir: str, restarts: int
         "describe_raw_values": profiling.describe(lines, ("quantity", "unit_price")),
         "cancellation_count": profiling.cancellation_count(lines),
         "monthly_revenue": profiling.monthly_revenue(lines),
-        "cleaning_funnel": cleaning.cleaning_funnel(lines, (), NOTEBOOK),
+        "cleaning_funnel": cleaning.cleaning_funnel(lines, (), NOTEBOOK, country),
     }
-    cleaned = reliable_checkpoint(cleaning.clean_transactions(lines, (), NOTEBOOK))
-    scores = reliable_checkpoint(rfm.score_rfm(rfm.rfm_metrics(cleaned, profile=NOTEBOOK), rules, NOTEBOOK))
+    cleaned = reliable_checkpoint(cleaning.clean_transactions(lines, (), NOTEBOOK, country))
+    scores = reliable_checkpoint(rfm.score_rfm(rfm.rfm_metrics(cleaned, snapshot, NOTEBOOK), rules, NOTEBOOK))
     long = distributions.stack_metrics(scores, keep=["segment"])
     capped = reliable_checkpoint(distributions.clip_upper(long, 0.95))
     features = reliable_checkpoint(clustering.scale_features(scores))
@@ -138,11 +139,12 @@ def notebook_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_notebook(spark, data_dir, work_dir(spark, "notebook"))
 
 
-def run_clustering(spark: SparkSession, data_dir: str, out_dir: str, k: int = 4, restarts: int = 10) -> DataFrame:
+def run_clustering(spark: SparkSession, data_dir: str, out_dir: str, k: int = 4, restarts: int = 10,
+                   country: str = DEFAULT_COUNTRY, snapshot: dt.date | str = DEFAULT_SNAPSHOT) -> DataFrame:
     """Scale features, sweep k, fit k clusters, profile them and the segment shares; returns profiles."""
     out = out_dir.rstrip("/")
     rules = tables.read_segment_rules(spark, data_dir)
-    scores = reliable_checkpoint(inputs.scores(spark, data_dir, PIPELINE))
+    scores = reliable_checkpoint(inputs.scores(spark, data_dir, PIPELINE, country, snapshot))
     features = reliable_checkpoint(clustering.scale_features(scores))
     sweep, models = clustering.k_sweep_models(features, sorted(set(range(2, 9)) | {k}), restarts=restarts)
     sweep.write.mode("overwrite").parquet(f"{out}/k_sweep")

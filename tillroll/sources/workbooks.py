@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.config import DEFAULT_SHEET
+from tillroll.functions.columns import WHITE_SPACE
 from tillroll.schemas import LANDED_LINES
 
 # Functions of this module run inside Python workers; ship them by value so that
@@ -41,7 +42,6 @@ _CELL_REF = re.compile(r"([A-Z]+)(\d+)")
 _ID_COLUMNS = (0, 1, 6)          # invoice, stock code, customer: numbers become integer digits
 _TEXT_COLUMNS = (2, 7)           # description, country
 _WIDTH = 8
-_SPACE = " \t\n\r"
 
 
 def _column_index(letters: str) -> int:
@@ -74,8 +74,8 @@ def _sheet_part(z: zipfile.ZipFile, sheet: str) -> str | None:
 
 def _integer_digits(raw: str) -> str | None:
     try:
-        return str(int(Decimal(raw).to_integral_value()))
-    except (InvalidOperation, ValueError):
+        return str(int(Decimal(raw)))
+    except (InvalidOperation, ValueError, OverflowError):
         return raw
 
 
@@ -100,12 +100,14 @@ def decode_sheet(content: bytes, sheet: str = DEFAULT_SHEET) -> list[list]:
         shared = []
         if "xl/sharedStrings.xml" in names:
             shared = [_text_of(si) for si in ET.fromstring(z.read("xl/sharedStrings.xml")).iter(f"{_MAIN}si")]
-        out = []
+        out, number = [], 0
         with z.open(part) as fh:
             for _, row in ET.iterparse(fh):
                 if row.tag != f"{_MAIN}row":
                     continue
-                if int(row.get("r", "0") or 0) > 1:
+                # The row number is optional; a row without one follows the last.
+                number = int(row.get("r") or number + 1)
+                if number > 1:
                     out.append(_typed_row(row, shared))
                 row.clear()
         return out
@@ -158,7 +160,7 @@ def _convert(cells: list) -> list:
         out[5] = float(price[1])
     cust = out[6]
     if cust is not None:
-        cust = cust.strip(_SPACE)
+        cust = cust.strip(WHITE_SPACE)
         out[6] = None if cust == "nan" else cust
     return out
 

@@ -40,8 +40,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _glob(data_dir: str, name: str) -> str:
-    # Matches a single Parquet file or a folder of part files of that table.
-    return f"{data_dir.rstrip('/')}/{name}.parquet*"
+    # A pattern, so that a single Parquet file will do as well as a folder; it matches this one name only.
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
 
 
 def line_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
