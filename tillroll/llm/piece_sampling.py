@@ -143,9 +143,12 @@ class Lattice:
         self.log_p = np.minimum(weight + np.where(last, 0.0, total[to]) - total[start], 0.0)
         self.to = np.where(last, -1, to)
         self.first = np.append(np.flatnonzero(np.diff(start, prepend=-1)), len(start))  # every position has an edge
-        p = np.exp(self.log_p)
-        before = np.cumsum(p) - p
-        self.upto = before + p - np.repeat(before[self.first[:-1]], np.diff(self.first))
+        # Added up node by node, so that a unit's draws don't depend on the units beside it.
+        self.upto, degree = np.exp(self.log_p), np.diff(self.first)
+        node = np.arange(len(degree))
+        for k in range(1, degree.max()):
+            node = node[degree[node] > k]
+            self.upto[self.first[node] + k] += self.upto[self.first[node] + k - 1]
         self.upto[self.first[1:] - 1] = 1.0
 
     def draw(self, units: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
