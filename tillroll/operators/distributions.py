@@ -24,16 +24,15 @@ def stack_metrics(df: DataFrame, metrics: Sequence[str] = RFM_METRICS, keep: Seq
     return df.select(*keep, pairs.alias("_m")).select(*keep, "_m.metric", "_m.value")
 
 
-def clip_upper(long: DataFrame, q: float, by: Sequence[str] = ("metric",), strategy: str = "auto") -> DataFrame:
+def clip_upper(long: DataFrame, q: float, by: Sequence[str] = ("metric",)) -> DataFrame:
     """Cap ``value`` at its exact ``q`` quantile within each ``by`` group; no row is dropped.
 
     Nulls stay null (``least`` would replace them with the cap).
     """
     by = list(by)
-    caps = exact_percentiles(long, "value", [q], by=by, strategy=strategy).withColumnRenamed(
+    caps = exact_percentiles(long, "value", [q], by=by).withColumnRenamed(
         percentile_column(q), "_cap")
-    # One row per group: a small table, joined back without shuffling the values twice.
-    joined = long.join(F.broadcast(caps), by, "left")
+    joined = long.join(caps, by, "left")
     capped = F.when(F.col("value") > F.col("_cap"), F.col("_cap")).otherwise(F.col("value"))
     return joined.withColumn("value", capped).drop("_cap")
 

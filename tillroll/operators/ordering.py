@@ -19,8 +19,6 @@ from tillroll.session import reliable_checkpoint
 
 # Local record numbers of monotonically_increasing_id occupy the low 33 bits.
 _LOCAL_BITS = 33
-# Above this many distinct values per column, percentiles are found by sorting.
-MAX_DISTINCT_IN_MEMORY = 1_000_000
 
 
 def _partitions(df: DataFrame, requested: int | None) -> int:
@@ -60,101 +58,6 @@ def _interpolate(lo: Column, hi: Column, frac: Column) -> Column:
 EXACT_SCALE = 10
 
 
-def _percentiles_in_memory(df: DataFrame, value: str, probs: Sequence[float],
-                           by: Sequence[str]) -> DataFrame:
-    pct = F.percentile(F.col(value).cast("double"), list(probs)).alias("_p")
-    agg = df.groupBy(*by).agg(pct) if by else df.agg(pct)
-    return agg.select(*by, *[F.col("_p")[i].alias(_pname(p)) for i, p in enumerate(probs)])
-
-
-def _percentiles_by_sorting(df: DataFrame, value: str, probs: Sequence[float],
-                            by: Sequence[str], partitions: int | None, exact: bool = False) -> DataFrame:
-    """Exact interpolated percentiles from the distributed order of (by, value).
-
-    With ``exact``, values are taken at their shortest decimal text and
-    interpolated in decimal arithmetic, so a result that falls exactly on a
-    rounding tie is not moved by binary floating point; the result is then
-    decimal(38, EXACT_SCALE).
-    """
-    v = F.col(value).cast(f"decimal(38,{EXACT_SCALE})") if exact else F.col(value).cast("double")
-    vals = df.select(*by, v.alias("_v")).where(F.col("_v").isNotNull())
-    ranked = global_row_number(vals, [*by, "_v"], "_pos", partitions)
-    groups = ranked.groupBy(*by).agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_n"))
-    wanted = F.explode(F.array(*[
-        F.struct(F.lit(i).alias("k"), F.lit(float(p)).alias("p")) for i, p in enumerate(probs)]))
-    targets = (groups.select(*by, "_start", "_n", wanted.alias("_t"))
-               .select(*by, "_start", "_n", F.col("_t.k").alias("_k"),
-                       ((F.col("_n") - 1) * F.col("_t.p")).alias("_h")))
-    targets = targets.select(
-        *by, "_k",
-        (F.col("_start") + F.floor("_h")).cast("long").alias("_lo"),
-        (F.col("_start") + F.ceil("_h")).cast("long").alias("_hi"),
-        (F.col("_h") - F.floor("_h")).alias("_frac"))
-    if exact:
-        # (n-1)p is exact in binary for quarter and hundredth steps up to very large n; the
-        # fraction is carried as a decimal so the interpolation itself is exact.
-        targets = targets.withColumn("_frac", F.col("_frac").cast(f"decimal(38,{EXACT_SCALE})"))
-    # Only the 2 x groups x probs rows at the wanted positions leave the ranked table.
-    needed = (targets.select(F.explode(F.array("_lo", "_hi")).alias("_pos")).distinct())
-    picked = ranked.join(needed, "_pos").select("_pos", "_v")
-    lo = picked.select(F.col("_pos").alias("_lo"), F.col("_v").alias("_lo_v"))
-    hi = picked.select(F.col("_pos").alias("_hi"), F.col("_v").alias("_hi_v"))
-    q = _interpolate(F.col("_lo_v"), F.col("_hi_v"), F.col("_frac"))
-    if exact:
-        q = q.cast(f"decimal(38,{EXACT_SCALE})")
-    joined = targets.join(lo, "_lo").join(hi, "_hi").select(*by, "_k", q.alias("_q"))
-    wide = joined.groupBy(*by).agg(*[F.max(F.when(F.col("_k") == i, F.col("_q"))).alias(_pname(p))
-                                     for i, p in enumerate(probs)])
-    if by:
-        return wide
-    # An empty input still yields one row of nulls, as an aggregate over no rows does.
-    return _one_row(wide, probs)
-
-
-def _percentiles_from_histogram(df: DataFrame, value: str, probs: Sequence[float],
-                                by: Sequence[str]) -> DataFrame:
-    """Exact decimal percentiles from a value histogram, for columns with few distinct values.
-
-    The histogram is a distributed aggregate (value, count) per group; a
-    running count over each group's distinct values gives every value its
-    range of positions, and the two values around each wanted position are
-    picked by range. Only distinct values, never rows, share a task.
-    """
-    v = F.col(value).cast(f"decimal(38,{EXACT_SCALE})")
-    hist = (df.select(*by, v.alias("_v")).where(F.col("_v").isNotNull())
-            .groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c")))
-    order = Window.partitionBy(*by).orderBy("_v")
-    spans = hist.select(*by, "_v", (F.sum("_c").over(order) - F.col("_c")).alias("_first"),
-                        (F.sum("_c").over(order) - 1).alias("_last"))
-    spans = reliable_checkpoint(spans)
-    groups = spans.groupBy(*by).agg(F.max("_last").alias("_max"))
-    wanted = F.explode(F.array(*[
-        F.struct(F.lit(i).alias("k"), F.lit(float(p)).alias("p")) for i, p in enumerate(probs)]))
-    targets = (groups.select(*by, (F.col("_max") + 1).alias("_n"), wanted.alias("_t"))
-               .select(*by, F.col("_t.k").alias("_k"), ((F.col("_n") - 1) * F.col("_t.p")).alias("_h"))
-               .select(*by, "_k", F.floor("_h").cast("long").alias("_lo"), F.ceil("_h").cast("long").alias("_hi"),
-                       (F.col("_h") - F.floor("_h")).cast(f"decimal(38,{EXACT_SCALE})").alias("_frac")))
-
-    def at(pos: str, name: str) -> DataFrame:
-        t = targets.alias("t")
-        h = spans.alias("h")
-        cond = [F.col(f"t.{pos}") >= F.col("h._first"), F.col(f"t.{pos}") <= F.col("h._last")]
-        cond += [F.col(f"t.{b}") == F.col(f"h.{b}") for b in by]
-        return t.join(h, cond).select(*[F.col(f"t.{b}") for b in by], F.col("t._k"), F.col("h._v").alias(name))
-    lo, hi = at("_lo", "_lo_v"), at("_hi", "_hi_v")
-    keys = [*by, "_k"]
-    q = _interpolate(F.col("_lo_v"), F.col("_hi_v"), F.col("_frac")).cast(f"decimal(38,{EXACT_SCALE})")
-    joined = targets.join(lo, keys).join(hi, keys).select(*by, "_k", q.alias("_q"))
-    wide = joined.groupBy(*by).agg(*[F.max(F.when(F.col("_k") == i, F.col("_q"))).alias(_pname(p))
-                                     for i, p in enumerate(probs)])
-    return wide if by else _one_row(wide, probs)
-
-
-def _one_row(wide: DataFrame, probs: Sequence[float]) -> DataFrame:
-    cols = [_pname(p) for p in probs]
-    return wide.agg(*[F.max(c).alias(c) for c in cols])
-
-
 def _pname(p: float) -> str:
     text = f"{p * 100:g}".replace(".", "_")
     return f"p{text}"
@@ -166,35 +69,52 @@ def percentile_column(p: float) -> str:
 
 
 def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (),
-                      strategy: str = "auto", max_distinct: int = MAX_DISTINCT_IN_MEMORY,
                       partitions: int | None = None, exact: bool = False) -> DataFrame:
     """Percentiles with linear interpolation at position (n-1)p of the sorted values.
 
     Nulls are ignored. One row per ``by`` group (one row overall without
-    ``by``), with a double column per probability named by
-    :func:`percentile_column`.
-
-    ``strategy``: ``"memory"`` merges a value-count map per group in one task,
-    which suits small value domains (days, order counts); ``"sort"`` selects
-    the order statistics from a distributed sort and holds no group in one
-    task; ``"auto"`` uses the map only when the approximate number of distinct
-    values is at most ``max_distinct``. ``exact`` interpolates in decimals,
-    for results that are rounded afterwards: from a value histogram when the
-    distinct values are few (``memory`` or a small ``auto``), else by sorting.
+    ``by``, of nulls if there are no values), with a double column per
+    probability named by :func:`percentile_column`.
+
+    Values are first counted, so repeated ones cost one row. The distinct
+    values of all groups are cut into ordered ranges; counts per range and a
+    running count inside it give every value its positions, and the values at
+    the wanted positions are picked in one aggregate. No task holds a group.
+
+    With ``exact``, values are taken at their shortest decimal text and
+    interpolated in decimal arithmetic, so a result that falls exactly on a
+    rounding tie is not moved by binary floating point; the result is then
+    decimal(38, EXACT_SCALE).
     """
-    by = list(by)
-    if exact:
-        if strategy == "auto":
-            distinct = df.agg(F.approx_count_distinct(value, 0.05).alias("d")).first().d
-            strategy = "memory" if distinct <= max_distinct else "sort"
-        if strategy == "memory":
-            return _percentiles_from_histogram(df, value, probs, by)
-        return _percentiles_by_sorting(df, value, probs, by, partitions, exact=True)
-    if strategy == "auto":
-        distinct = df.agg(F.approx_count_distinct(value, 0.05).alias("d")).first().d
-        strategy = "memory" if distinct <= max_distinct else "sort"
-    if strategy == "memory":
-        return _percentiles_in_memory(df, value, probs, by)
-    if strategy == "sort":
-        return _percentiles_by_sorting(df, value, probs, by, partitions)
-    raise ValueError(f"unknown strategy {strategy!r}")
+    by, kind = list(by), f"decimal(38,{EXACT_SCALE})" if exact else "double"
+    counted = (df.select(*by, F.col(value).cast(kind).alias("_v")).where(F.col("_v").isNotNull())
+               .groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c")))
+    ranged = reliable_checkpoint(counted.repartitionByRange(_partitions(df, partitions), *by, "_v")
+                                 .withColumn("_range", F.spark_partition_id()))
+    # One row per range: a fixed, small bound, so a single-partition running sum is fine.
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("_range").agg(F.sum("_c").alias("_rows")).select(
+        "_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    inside = Window.partitionBy("_range").orderBy(*by, "_v")
+    placed = (ranged.withColumn("_end", F.sum("_c").over(inside)).join(F.broadcast(offsets), "_range")
+              .select(*by, "_v", (F.col("_offset") + F.col("_end") - F.col("_c")).alias("_from"),
+                      (F.col("_offset") + F.col("_end")).alias("_to")))
+    groups = placed.groupBy(*by).agg(F.min("_from").alias("_start"), F.max("_to").alias("_stop"))
+    if by:
+        groups = groups.select(*[F.col(b).alias(f"_by_{b}") for b in by], "_start", "_stop")
+        same = [F.col(b).eqNullSafe(F.col(f"_by_{b}")) for b in by]
+        joined = placed.join(groups, same)
+    else:
+        joined = placed.crossJoin(F.broadcast(groups))
+
+    def at(position: Column) -> Column:
+        place = F.col("_start") + position
+        return F.max(F.when((F.col("_from") <= place) & (place < F.col("_to")), F.col("_v")))
+
+    steps = [(F.col("_stop") - F.col("_start") - 1) * F.lit(float(p)) for p in probs]
+    picked = joined.groupBy(*by).agg(*[c for i, h in enumerate(steps) for c in (
+        at(F.floor(h)).alias(f"_lo{i}"), at(F.ceil(h)).alias(f"_hi{i}"),
+        F.max(h - F.floor(h)).cast(kind).alias(f"_frac{i}"))])
+    return picked.select(*by, *[
+        _interpolate(F.col(f"_lo{i}"), F.col(f"_hi{i}"), F.col(f"_frac{i}")).cast(kind).alias(_pname(p))
+        for i, p in enumerate(probs)])

@@ -43,8 +43,7 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Values are read at their shortest decimal text, so rounding ties are
     decided on the value as typed: the mean comes from an exact decimal sum,
-    quartiles interpolate linearly at (count-1)p in decimals (from the
-    distributed sort), and only the standard deviation is computed in
+    quartiles interpolate linearly at (count-1)p in decimals, and only the standard deviation is computed in
     floating point. The moments of all columns come from one aggregate.
     """
     def dec(c):
@@ -53,20 +52,21 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.count(F.col(c)).cast("long").alias(f"{c}__n"), F.sum(dec(c)).alias(f"{c}__sum"),
         F.stddev_samp(F.col(c).cast("double")).alias(f"{c}__std"),
         F.min(dec(c)).alias(f"{c}__min"), F.max(dec(c)).alias(f"{c}__max"))])
-    rows = None
-    for c in columns:
-        quart = exact_percentiles(df.select(F.col(c).alias("_v")), "_v", DESCRIBE_PROBS, exact=True)
-        one = moments.crossJoin(quart).select(
-            F.lit(c).alias("column_name"), F.col(f"{c}__n").alias("count"),
-            round_ratio(F.col(f"{c}__sum"), F.col(f"{c}__n"), 2, numerator_scale=EXACT_SCALE)
-            .cast("double").alias("mean"),
-            F.bround(F.col(f"{c}__std"), 2).alias("std"),
-            F.bround(F.col(f"{c}__min"), 2).cast("double").alias("min"),
-            *[F.bround(F.col(percentile_column(p)), 2).cast("double").alias(n)
-              for p, n in zip(DESCRIBE_PROBS, ("p25", "p50", "p75"))],
-            F.bround(F.col(f"{c}__max"), 2).cast("double").alias("max"))
-        rows = one if rows is None else rows.unionByName(one)
-    return rows
+    stats = ("count", "sum", "std", "min", "max")
+    moments = moments.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("place"), F.lit(c).alias("column_name"),
+                 *[F.col(f"{c}__{'n' if s == 'count' else s}").alias(s) for s in stats])
+        for i, c in enumerate(columns)])).alias("m")).select("m.*")
+    values = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), dec(c).alias("value")) for c in columns])).alias("v")).select("v.*")
+    quartiles = exact_percentiles(values, "value", DESCRIBE_PROBS, by=["column_name"], exact=True)
+    return moments.join(quartiles, "column_name", "left").orderBy("place").select(
+        "column_name", "count",
+        round_ratio(F.col("sum"), F.col("count"), 2, numerator_scale=EXACT_SCALE).cast("double").alias("mean"),
+        F.bround("std", 2).alias("std"), F.bround("min", 2).cast("double").alias("min"),
+        *[F.bround(percentile_column(p), 2).cast("double").alias(n)
+          for p, n in zip(DESCRIBE_PROBS, ("p25", "p50", "p75"))],
+        F.bround("max", 2).cast("double").alias("max"))
 
 
 def cancellation_count(lines: DataFrame) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.config import DEFAULT_SNAPSHOT, PIPELINE, Profile, profile_named
-from tillroll.operators.ordering import (MAX_DISTINCT_IN_MEMORY, exact_percentiles, global_row_number,
-                                         percentile_column)
+from tillroll.operators.distributions import stack_metrics
+from tillroll.operators.ordering import exact_percentiles, global_row_number, percentile_column
 from tillroll.session import reliable_checkpoint
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -104,34 +104,11 @@ def with_code_and_segment(scored: DataFrame, rules: Sequence[tuple[str, int, int
             .withColumn("segment", segment_label(F.col("rfm_total"), rules)))
 
 
-def _all_edges(metrics: DataFrame, max_distinct: int = MAX_DISTINCT_IN_MEMORY) -> tuple:
-    """Customer count and quartile edges of recency, frequency and spend from one aggregate.
-
-    Recency (days) and frequency (order counts) have small domains. Spend is
-    merged in memory only when its approximate distinct count is within
-    ``max_distinct``; otherwise its edges come from the distributed sort.
-    """
-    q = list(QUARTILES)
-    row = metrics.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile(F.col("recency_days").cast("double"), q).alias("r"),
-        F.percentile(F.col("frequency").cast("double"), q).alias("f"),
-        F.approx_count_distinct("monetary_value", 0.05).alias("d"),
-    ).first()
-    if row.d <= max_distinct:
-        m = metrics.agg(F.percentile(F.col("monetary_value").cast("double"), q).alias("m")).first().m
-    else:
-        m = [_edges(metrics, "monetary_value", "sort")[i] for i in range(3)]
-    return row.n, _triple(row.r), _triple(row.f), _triple(m)
-
-
-def _triple(v) -> tuple:
-    return tuple(v) if v is not None else (None, None, None)
-
-
-def _edges(df: DataFrame, value: str, strategy: str) -> tuple:
-    row = exact_percentiles(df, value, QUARTILES, strategy=strategy).first()
-    return tuple(row[percentile_column(p)] for p in QUARTILES)
+def _edges(metrics: DataFrame, columns: Sequence[str]) -> dict[str, tuple]:
+    """Quartile edges of several columns in one pass; nulls without customers."""
+    found = exact_percentiles(stack_metrics(metrics, columns), "value", QUARTILES, by=["metric"]).collect()
+    none = dict.fromkeys(columns, (None, None, None))
+    return none | {r.metric: tuple(r[percentile_column(p)] for p in QUARTILES) for r in found}
 
 
 def score_rfm(metrics: DataFrame, rules: Sequence[tuple[str, int, int]],
@@ -149,7 +126,8 @@ def score_rfm(metrics: DataFrame, rules: Sequence[tuple[str, int, int]],
     """
     p = profile_named(profile)
     metrics = reliable_checkpoint(metrics)
-    n, r_edges, f_edges, m_edges = _all_edges(metrics)
+    n, edges = metrics.count(), _edges(metrics, ("recency_days", "frequency", "monetary_value"))
+    r_edges, f_edges, m_edges = edges["recency_days"], edges["frequency"], edges["monetary_value"]
     if p.name == "sql":
         scored = metrics.select(
             "*",
@@ -182,10 +160,10 @@ def quartile_edges(metrics: DataFrame) -> DataFrame:
     spark = metrics.sparkSession
     metrics = reliable_checkpoint(metrics)
     n = metrics.count()
-    rec = _edges(metrics, "recency_days", "memory")
-    mon = _edges(metrics, "monetary_value", "auto")
+    edges = _edges(metrics, ("recency_days", "monetary_value"))
     rank = tuple(1.0 + (n - 1) * q for q in QUARTILES) if n else (None, None, None)
-    rows = [("recency_days", n, *rec), ("frequency_rank", n, *rank), ("monetary_value", n, *mon)]
+    rows = [("recency_days", n, *edges["recency_days"]), ("frequency_rank", n, *rank),
+            ("monetary_value", n, *edges["monetary_value"])]
     return spark.createDataFrame(rows, "metric string, n long, p25 double, p50 double, p75 double")
 
 
