@@ -44,7 +44,7 @@ def test_silhouette_matches_brute_force_in_chunks(spark):
     df = points_df(spark, x, lab)
     expected = brute_silhouette(x, lab)
     assert cl.silhouette(df, "label")[0] == pytest.approx(expected, abs=1e-9)
-    assert cl.silhouette(df, "label", chunk=70)[0] == pytest.approx(expected, abs=1e-9)
+    assert cl.silhouette(df, "label", block=70)[0] == pytest.approx(expected, abs=1e-9)
     sampled, size = cl.silhouette(df, "label", sample=50)
     assert size == 50 and -1 <= sampled <= 1
 

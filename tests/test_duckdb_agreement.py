@@ -6,12 +6,12 @@ import duckdb
 import pytest
 
 from tests.frames import assert_same_rows
-from tillroll.plans import (clustering_jobs, cohort_jobs, distribution_jobs, duckdb_sql, incremental_jobs,
+from tillroll.plans import (clustering_jobs, cohort_jobs, customer_jobs, distribution_jobs, duckdb_sql, incremental_jobs,
                             profiling_jobs, runs, scoring, stream_jobs)
 
 JOBS = {}
 for module in (scoring, cohort_jobs, profiling_jobs, distribution_jobs, clustering_jobs, stream_jobs,
-               incremental_jobs, runs):
+               incremental_jobs, customer_jobs, runs):
     for name in duckdb_sql.QUERIES:
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)

@@ -6,8 +6,11 @@ import glob
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from tests.frames import assert_same_rows
 from tillroll.plans import cohort_jobs, runs, scoring
+from tillroll.sources import sinks
 
 
 def _csv_text(folder: str) -> str:
@@ -38,8 +41,26 @@ def test_default_run_stores_what_the_queries_return(spark, sf001):
     again = {r: _csv_text(f"{out}/reports/{r}") for r in first}
     assert again == first
     rows = first["rfm_segments"].splitlines()
-    assert rows[0].startswith("report_row,customer_id")
-    assert [int(r.split(",")[0]) for r in rows[1:]] == list(range(1, len(rows)))
+    assert rows[0].startswith("customer_id,")
+    report = scoring.customer_report(spark, sf001).orderBy("report_row").collect()
+    assert [r.split(",")[0] for r in rows[1:]] == [r.customer_id for r in report]
+
+
+def test_numbered_files_are_the_same_on_every_run(spark):
+    def parts(partitions: int) -> list[str]:
+        out = tempfile.mkdtemp(prefix="numbered-")
+        rows = spark.range(1, 1001, numPartitions=partitions).selectExpr("id AS report_row", "id * 7 AS value")
+        assert sinks.write_numbered_csv(rows.orderBy(F.rand()), out, rows_per_file=300) == 1000
+        texts = []
+        for name in sorted(glob.glob(os.path.join(out, "part-*.csv"))):
+            with open(name, encoding="utf-8") as fh:
+                texts.append(fh.read())
+        return texts
+
+    first = parts(3)
+    assert parts(5) == first
+    assert [len(t.splitlines()) for t in first] == [301, 301, 301, 101]
+    assert [int(v) for t in first for v in t.splitlines()[1:]] == [7 * i for i in range(1, 1001)]
 
 
 def test_sql_run_refills_catalog_tables(spark, sf001):

@@ -4,12 +4,11 @@ K-Means runs in MLlib; restarts are independent fits launched concurrently and
 the lowest-cost one wins. Quality figures follow exactly from a labelling:
 
 * inertia: squared distances to each group's mean, from a k-row means table;
-* silhouette: mean Euclidean distances from each point to every group. The
-  points being scored ("queries", at most ``chunk`` of them at a time) are
-  broadcast to every task, each task sums distances from the queries to its
-  share of all points per group, and the partial sums are added up. Work is
-  linear in the data per chunk; the exact silhouette loops over chunks and
-  the sampled one scores a single, hash-chosen chunk.
+* silhouette: mean Euclidean distances from each scored point to every group.
+  Scored points and all points are cut into blocks; each task takes one pair of
+  blocks and sums its distances per group, and the partial sums are added up.
+  Memory is bounded by the block. The exact figure scores every point, which is
+  quadratic work; the sampled one scores a fixed number of hash-chosen points.
 """
 
 from __future__ import annotations
@@ -26,7 +25,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import round_ratio
-from tillroll.operators.ordering import global_row_number
 from tillroll.session import reliable_checkpoint
 
 # Functions of this module run inside Python workers; ship them by value so that
@@ -35,12 +33,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FEATURES = ("x_recency", "x_frequency", "x_monetary")
 SOURCE_COLUMNS = ("recency_days", "frequency", "monetary_value")
-# Points scored per silhouette pass (at most this many are broadcast at once).
-SILHOUETTE_CHUNK = 20_000
+# Points in a block: a task holds the distances between two blocks (128 MB).
+SILHOUETTE_BLOCK = 4096
 # Default size of the sampled silhouette estimate.
 SILHOUETTE_SAMPLE = 10_000
-# Distance-matrix cells computed at once inside a task (16M doubles, 128 MB).
-_BLOCK_CELLS = 1 << 24
 
 
 def scale_features(scores: DataFrame) -> DataFrame:
@@ -69,9 +65,11 @@ def fit_kmeans(features: DataFrame, k: int = 4, seed: int = 42, restarts: int =
 
     ``tol=0`` runs Lloyd's iterations until no centre moves, so every point
     ends in the cluster with the nearest centre and centres are member means.
+    All fits read one cached copy of the points.
     """
     from pyspark.ml.clustering import KMeans
-    data = reliable_checkpoint(_assembled(features).select("customer_id", "features"))
+    data = _assembled(features).select("customer_id", "features").persist()
+    data.count()
 
     def one(i):
         km = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=0.0, initMode="k-means||")
@@ -79,6 +77,7 @@ def fit_kmeans(features: DataFrame, k: int = 4, seed: int = 42, restarts: int =
         return model.summary.trainingCost, i, model
     with ThreadPoolExecutor(max_workers=max(1, restarts)) as pool:
         fits = list(pool.map(one, range(restarts)))
+    data.unpersist()
     _, _, best = min(fits, key=lambda f: (f[0], f[1]))
     return best, data
 
@@ -116,78 +115,23 @@ def total_inertia(points: DataFrame, label: str) -> float:
     return float(row.s) if row.s is not None else 0.0
 
 
-def _distance_sums(query: dict, n_labels: int):
-    """mapInPandas body: per query point and label, the sum of distances and the label's count."""
-    def run(batches):
-        q = query.value
-        qx = q["coords"]
-        block = max(64, _BLOCK_CELLS // max(1, len(qx)))
-        qn = (qx * qx).sum(axis=1)[:, None]
-        sums = np.zeros((len(qx), n_labels))
-        counts = np.zeros(n_labels, dtype=np.int64)
-        for pdf in batches:
-            x = pdf[list(FEATURES)].to_numpy(dtype=float)
-            lab = pdf["label"].to_numpy(dtype=np.int64)
-            for s in range(0, len(x), block):
-                xb, lb = x[s:s + block], lab[s:s + block]
-                d2 = qn + (xb * xb).sum(axis=1)[None, :] - 2.0 * (qx @ xb.T)
-                d = np.sqrt(np.maximum(d2, 0.0))
-                onehot = np.zeros((len(lb), n_labels))
-                onehot[np.arange(len(lb)), lb] = 1.0
-                sums += d @ onehot
-                counts += np.bincount(lb, minlength=n_labels)
-        if counts.sum() == 0:
-            return
-        nq = len(qx)
-        yield pd.DataFrame({
-            "qid": np.repeat(q["ids"], n_labels),
-            "own": np.repeat(q["labels"], n_labels),
-            "label": np.tile(np.arange(n_labels, dtype=np.int64), nq),
-            "dist_sum": sums.ravel(),
-            "cnt": np.tile(counts, nq),
-        })
-    return run
-
-
-def _query_scores(points: DataFrame, query_pdf: pd.DataFrame, n_labels: int) -> DataFrame:
-    """Silhouette value of each query point against all points."""
-    sc = points.sparkSession.sparkContext
-    query = sc.broadcast({
-        "ids": query_pdf["qid"].to_numpy(dtype=np.int64),
-        "labels": query_pdf["label"].to_numpy(dtype=np.int64),
-        "coords": query_pdf[list(FEATURES)].to_numpy(dtype=float),
-    })
-    parts = points.select("label", *FEATURES).mapInPandas(
-        _distance_sums(query, n_labels),
-        "qid long, own long, label long, dist_sum double, cnt long")
-    per = parts.groupBy("qid", "own", "label").agg(F.sum("dist_sum").alias("s"), F.sum("cnt").alias("c"))
-    own = F.col("label") == F.col("own")
-    point = per.groupBy("qid").agg(
-        F.max(F.when(own, F.col("s"))).alias("_own_sum"), F.max(F.when(own, F.col("c"))).alias("_own_n"),
-        F.min(F.when(~own & (F.col("c") > 0), F.col("s") / F.col("c"))).alias("_b"))
-    a = F.col("_own_sum") / (F.col("_own_n") - 1)
-    b = F.col("_b")
-    s = (F.when(F.col("_own_n") <= 1, F.lit(0.0))
-         .when(F.greatest(a, b) == 0, F.lit(0.0))
-         .otherwise((b - a) / F.greatest(a, b)))
-    return point.select("qid", s.alias("s"))
-
-
-def _labelled(points: DataFrame, label: str) -> tuple[DataFrame, int]:
-    """Points with an integer ``label`` 0..L-1 and a stable ``qid``; L is the number of groups."""
-    spark = points.sparkSession
-    names = [r[0] for r in points.select(label).distinct().orderBy(label).limit(10_001).collect()]
-    if len(names) > 10_000:
-        raise ValueError("too many groups for a silhouette")
-    lookup = spark.createDataFrame([(v, i) for i, v in enumerate(names)],
-                                   points.select(label).schema.add("_gid", "long"))
-    out = (points.join(F.broadcast(lookup), label)
-           .select(F.xxhash64("customer_id").alias("qid"), "customer_id", F.col("_gid").alias("label"), *FEATURES))
-    return out, len(names)
+def _distance_sums(scored: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+    """Per scored point and group of a pair of blocks: the sum of distances and the group's members."""
+    if scored.empty or others.empty:
+        return pd.DataFrame({"customer_id": [], "own": [], "label": [], "distance": [], "members": []})
+    others = others.sort_values("label")
+    names, begin, members = np.unique(others["label"].to_numpy(), return_index=True, return_counts=True)
+    q, x = (f[list(FEATURES)].to_numpy(dtype=float) for f in (scored, others))
+    squared = (q * q).sum(axis=1)[:, None] + (x * x).sum(axis=1)[None, :] - 2.0 * (q @ x.T)
+    sums = np.add.reduceat(np.sqrt(np.maximum(squared, 0.0)), begin, axis=1)
+    return pd.DataFrame({
+        "customer_id": np.repeat(scored["customer_id"].to_numpy(), len(names)),
+        "own": np.repeat(scored["label"].to_numpy(), len(names)),
+        "label": np.tile(names, len(q)), "distance": sums.ravel(), "members": np.tile(members, len(q))})
 
 
 def silhouette(points: DataFrame, label: str, sample: int | None = None,
-               chunk: int = SILHOUETTE_CHUNK) -> tuple[float | None, int]:
+               block: int = SILHOUETTE_BLOCK) -> tuple[float | None, int]:
     """Mean Euclidean silhouette of a labelling, and the number of points scored.
 
     ``sample=None`` scores every point (exact, quadratic work in total).
@@ -195,33 +139,33 @@ def silhouette(points: DataFrame, label: str, sample: int | None = None,
     scored, each exactly against all points: a repeatable choice independent
     of the values. Null with fewer than two groups.
     """
-    pts, n_labels = _labelled(points, label)
-    pts = reliable_checkpoint(pts)
-    if n_labels < 2:
-        return None, pts.count()
-    cols = ["qid", "label", *FEATURES]
+    pts = reliable_checkpoint(points.where(F.col(label).isNotNull())
+                              .select("customer_id", F.col(label).alias("label"), *FEATURES))
+    scored, n = pts, pts.count()
+    if pts.select("label").distinct().limit(2).count() < 2:
+        return None, n
     if sample is not None:
-        if sample > chunk:
-            raise ValueError(f"a sample of {sample} exceeds the broadcast bound of {chunk} points")
-        chosen = pts.orderBy("qid", "customer_id").limit(sample).select(*cols).toPandas()
-        scores = [_query_scores(pts, chosen, n_labels)]
-    elif pts.count() <= chunk:
-        # Every point fits in one broadcast chunk.
-        scores = [_query_scores(pts, pts.select(*cols).toPandas(), n_labels)]
-    else:
-        n = pts.count()
-        ordered = global_row_number(pts.select(*cols, "customer_id"), ["qid", "customer_id"], "_rn")
-        ordered = ordered.withColumn("_chunk", F.floor((F.col("_rn") - 1) / F.lit(chunk)))
-        scores = []
-        for c in range((n + chunk - 1) // chunk):
-            # At most `chunk` rows per collect: the bound of what is broadcast.
-            q = ordered.where(F.col("_chunk") == c).select(*cols).toPandas()
-            scores.append(_query_scores(pts, q, n_labels))
-    allq = scores[0]
-    for more in scores[1:]:
-        allq = allq.unionByName(more)
-    row = allq.agg(F.avg("s").alias("sil"), F.count(F.lit(1)).alias("n")).first()
-    return (float(row.sil) if row.sil is not None else None), int(row.n)
+        scored = reliable_checkpoint(pts.orderBy(F.xxhash64("customer_id"), "customer_id").limit(sample))
+    rows, columns = -(-min(n, sample or n) // block), -(-n // block)
+
+    def cut(df: DataFrame, own: str, count: int, other: str, times: int) -> DataFrame:
+        """Rows with the number of their block, once for each block of the other side."""
+        return df.withColumn(own, F.pmod(F.xxhash64("customer_id"), F.lit(count))).withColumn(
+            other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(times - 1).cast("long"))))
+
+    kind = pts.schema["label"].dataType.simpleString()
+    sums = (cut(scored, "row", rows, "column", columns).groupBy("row", "column")
+            .cogroup(cut(pts, "column", columns, "row", rows).groupBy("row", "column"))
+            .applyInPandas(_distance_sums, f"customer_id string, own {kind}, label {kind}, distance double, members long")
+            .groupBy("customer_id", "own", "label").agg(F.sum("distance").alias("d"), F.sum("members").alias("c")))
+    own = F.col("label") == F.col("own")
+    per_point = sums.groupBy("customer_id").agg(
+        F.max(F.when(own, F.col("c"))).alias("n"), F.max(F.when(own, F.col("d"))).alias("own"),
+        F.min(F.when(~own, F.col("d") / F.col("c"))).alias("b"))
+    a, b = F.col("own") / (F.col("n") - 1), F.col("b")
+    value = (F.when(F.col("n") <= 1, 0.0).when(F.greatest(a, b) == 0, 0.0).otherwise((b - a) / F.greatest(a, b)))
+    row = per_point.agg(F.avg(value).alias("mean"), F.count(F.lit(1)).alias("n")).first()
+    return row.mean, row.n
 
 
 def cluster_profiles(assigned: DataFrame, scores: DataFrame) -> DataFrame:
@@ -246,13 +190,13 @@ def cluster_segment_crosstab(assigned: DataFrame, scores: DataFrame) -> DataFram
 
 
 def k_sweep(features: DataFrame, ks: Sequence[int] = range(2, 9), seed: int = 42,
-            restarts: int = 10, max_iter: int = 300) -> DataFrame:
-    """Inertia and exact silhouette of the best K-Means labelling for each k."""
-    return k_sweep_models(features, ks, seed, restarts, max_iter)[0]
+            restarts: int = 10, max_iter: int = 300, sample: int | None = None) -> DataFrame:
+    """Inertia and silhouette (exact, or of ``sample`` points) of the best K-Means labelling for each k."""
+    return k_sweep_models(features, ks, seed, restarts, max_iter, sample)[0]
 
 
 def k_sweep_models(features: DataFrame, ks: Sequence[int] = range(2, 9), seed: int = 42,
-                   restarts: int = 10, max_iter: int = 300):
+                   restarts: int = 10, max_iter: int = 300, sample: int | None = None):
     """The sweep's table and the best model for each k.
 
     The values of k are independent, so their fits run concurrently; each fit
@@ -265,7 +209,7 @@ def k_sweep_models(features: DataFrame, ks: Sequence[int] = range(2, 9), seed: i
         model, data = fit_kmeans(features, k, seed, restarts, max_iter)
         labels = model.transform(data).select("customer_id", F.col("prediction").cast("int").alias("cluster"))
         pts = reliable_checkpoint(features.join(labels, "customer_id"))
-        sil, _ = silhouette(pts, "cluster")
+        sil, _ = silhouette(pts, "cluster", sample)
         return (int(k), total_inertia(pts, "cluster"), sil), model
 
     ks = list(ks)

@@ -632,3 +632,60 @@ QUERIES.update({
     "full_run": SEGMENT_SUMMARY,
     "full_run_sql": SEGMENT_SUMMARY_SQL,
 })
+
+_PURCHASES = f"""WITH {_RAW},{_CLEANED},
+purchases AS (SELECT DISTINCT customer_id, invoice_date AS day FROM cleaned WHERE invoice_date < DATE '2011-12-10')"""
+
+WINBACK_TRIGGERS = f"""{_PURCHASES},
+next AS (SELECT customer_id, day, lead(day) OVER (PARTITION BY customer_id ORDER BY day) AS later FROM purchases)
+SELECT customer_id, day AS last_purchase, day + 90 AS trigger_date, later AS returned_on
+FROM next WHERE day + 90 <= DATE '2011-12-10' AND (later IS NULL OR later - day >= 90)"""
+
+SECOND_PURCHASE_CURVE = f"""{_PURCHASES},
+firsts AS (SELECT customer_id, min(day) AS first FROM purchases GROUP BY customer_id),
+waits AS (SELECT customer_id, count(day) > 0 AS back, coalesce(min(day), DATE '2011-12-09') - any_value(first) AS days
+          FROM firsts f LEFT JOIN purchases p USING (customer_id) WHERE day > first GROUP BY customer_id
+          UNION ALL
+          SELECT customer_id, false, DATE '2011-12-09' - min(day) FROM purchases GROUP BY customer_id HAVING count(*) = 1),
+steps AS (SELECT days, count(*) AS returned, (SELECT count(*) FROM waits w WHERE w.days >= s.days) AS at_risk
+          FROM waits s WHERE back GROUP BY days)
+SELECT CAST(days AS INT) AS days, at_risk, returned,
+       100 * (1 - product(1 - returned / at_risk) OVER (ORDER BY days)) AS returned_pct FROM steps"""
+
+SEGMENT_MIGRATION = f"""WITH {_RAW},{_CLEANED},
+snapshots AS (SELECT CAST(range AS DATE) AS s FROM range(DATE '2010-01-10', DATE '2011-12-11', INTERVAL 1 MONTH)),
+metrics AS (SELECT s, customer_id, s - max(invoice_date) AS r, count(DISTINCT invoice_no) AS f,
+                   CAST(sum(line_revenue) AS DOUBLE) AS m
+            FROM cleaned JOIN snapshots ON invoice_date < s GROUP BY s, customer_id),
+edges AS (SELECT s, count(*) AS n, quantile_cont(CAST(r AS DOUBLE), [0.25, 0.5, 0.75]) AS re,
+                 quantile_cont(m, [0.25, 0.5, 0.75]) AS me FROM metrics GROUP BY s),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY s ORDER BY f, customer_id) - 1 AS place FROM metrics),
+totals AS (SELECT s, customer_id,
+                  CASE WHEN r <= re[1] THEN 4 WHEN r <= re[2] THEN 3 WHEN r <= re[3] THEN 2 ELSE 1 END
+                  + CASE WHEN n = 1 THEN 1 ELSE greatest(1, (4 * place + n - 2) // (n - 1)) END
+                  + CASE WHEN m <= me[1] THEN 1 WHEN m <= me[2] THEN 2 WHEN m <= me[3] THEN 3 ELSE 4 END AS total
+           FROM ranked JOIN edges USING (s)),
+placed AS (SELECT s, customer_id, arg_max(segment, min_total) FILTER (total >= min_total) AS segment
+           FROM totals CROSS JOIN segment_rules GROUP BY s, customer_id),
+moves AS (SELECT CAST(s - INTERVAL 1 MONTH AS DATE) AS from_snapshot, s AS to_snapshot,
+                 CASE WHEN lag(s) OVER w IS NULL THEN 'New' ELSE lag(segment) OVER w END AS from_segment,
+                 segment AS to_segment
+          FROM placed WINDOW w AS (PARTITION BY customer_id ORDER BY s))
+SELECT from_snapshot, to_snapshot, from_segment, to_segment, count(*) AS customer_count
+FROM moves WHERE to_snapshot > DATE '2010-01-10' GROUP BY ALL"""
+
+PRODUCT_BUNDLES = f"""WITH {_RAW},{_CLEANED},
+items AS (SELECT DISTINCT invoice_no, stock_code FROM cleaned WHERE invoice_no IS NOT NULL AND stock_code IS NOT NULL),
+held AS (SELECT stock_code, count(*) AS n FROM items GROUP BY stock_code),
+pairs AS (SELECT a.stock_code AS product_a, b.stock_code AS product_b, count(*) AS invoices
+          FROM items a JOIN items b ON a.invoice_no = b.invoice_no AND a.stock_code < b.stock_code GROUP BY ALL)
+SELECT product_a, product_b, invoices, 100 * invoices / a.n AS a_to_b_pct, 100 * invoices / b.n AS b_to_a_pct,
+       invoices * (SELECT count(DISTINCT invoice_no) FROM items) / (a.n * b.n) AS lift
+FROM pairs JOIN held a ON a.stock_code = product_a JOIN held b ON b.stock_code = product_b"""
+
+QUERIES.update({
+    "winback_triggers": WINBACK_TRIGGERS,
+    "second_purchase_curve": SECOND_PURCHASE_CURVE,
+    "segment_migration": SEGMENT_MIGRATION,
+    "product_bundles": PRODUCT_BUNDLES,
+})

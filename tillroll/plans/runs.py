@@ -23,7 +23,7 @@ log = logging.getLogger(__name__)
 
 def run_pipeline(spark: SparkSession, data_dir: str, out_dir: str, country: str = DEFAULT_COUNTRY,
                  snapshot: dt.date | str = DEFAULT_SNAPSHOT) -> DataFrame:
-    """The default job: raw, cleaned, scores and retention tables, then the four reports.
+    """The default job: raw, cleaned, rejected, scores and retention tables, then the four reports.
 
     Returns the segment summary of the stored scores.
     """
@@ -34,6 +34,7 @@ def run_pipeline(spark: SparkSession, data_dir: str, out_dir: str, country: str
     cleaned = stages.store_cleaned(raw, codes, f"{out}/cleaned_transactions", PIPELINE, country)
     scores = stages.store_scores(rfm.score_rfm(rfm.rfm_metrics(cleaned, snapshot, PIPELINE), rules, PIPELINE),
                                  f"{out}/rfm_scores", PIPELINE)
+    stages.store_rejected(raw, codes, f"{out}/rejected_lines", country)
     retention = stages.store_retention(cohorts.cohort_retention(cohorts.cohort_counts(cleaned), "half_even"),
                                        f"{out}/cohort_retention", PIPELINE)
     reports.export_reports(scores, retention, f"{out}/reports", "pipeline")
@@ -118,7 +119,7 @@ def run_notebook(spark: SparkSession, data_dir: str, out_dir: str, restarts: int
     results.update({
         "describe_rfm": profiling.describe(scores, distributions.RFM_METRICS),
         "rfm_histogram": distributions.histogram(distributions.clip_upper(distributions.stack_metrics(scores), 0.99)),
-        "k_sweep": clustering.k_sweep(features, restarts=restarts),
+        "k_sweep": clustering.k_sweep(features, restarts=restarts, sample=clustering.SILHOUETTE_SAMPLE),
         "segment_shares": segments.segment_shares(scores, rules),
         "segment_medians": distributions.group_medians(capped, ["segment", "metric"]),
         "segment_density": distributions.kernel_density(capped, ["segment", "metric"]),
@@ -146,7 +147,8 @@ def run_clustering(spark: SparkSession, data_dir: str, out_dir: str, k: int = 4,
     rules = tables.read_segment_rules(spark, data_dir)
     scores = reliable_checkpoint(inputs.scores(spark, data_dir, PIPELINE, country, snapshot))
     features = reliable_checkpoint(clustering.scale_features(scores))
-    sweep, models = clustering.k_sweep_models(features, sorted(set(range(2, 9)) | {k}), restarts=restarts)
+    sweep, models = clustering.k_sweep_models(features, sorted(set(range(2, 9)) | {k}), restarts=restarts,
+                                               sample=clustering.SILHOUETTE_SAMPLE)
     sweep.write.mode("overwrite").parquet(f"{out}/k_sweep")
     # The sweep already holds the best fit for k; it is reused rather than fitted again.
     assigned = reliable_checkpoint(clustering.assign_clusters(features, scores, k, model=models[k]))

@@ -97,5 +97,5 @@ def store_retention(retention: DataFrame, path: str, profile: Profile | str = PI
 def store_customer_report(report: DataFrame, path: str) -> DataFrame:
     """The numbered customer export: stored table plus a CSV (header, no index) in report order."""
     stored = sinks.write_table(report, f"{path}/table")
-    sinks.write_csv(stored, f"{path}/csv", ["report_row"])
+    sinks.write_numbered_csv(stored, f"{path}/csv")
     return stored

@@ -16,17 +16,26 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def write_csv(df: DataFrame, path: str, order_by: Sequence, single_file: bool = False) -> int:
-    """Sorted CSV with a header and no index column; returns the data rows written.
+def _store_csv(df: DataFrame, path: str) -> int:
+    df.write.mode("overwrite").option("header", True).csv(path)
+    return df.sparkSession.read.option("header", True).csv(path).count()
+
+
+def write_csv(df: DataFrame, path: str, order_by: Sequence) -> int:
+    """A small report as one sorted CSV file with a header and no index column; returns the data rows written."""
+    return _store_csv(df.orderBy(*order_by).coalesce(1), path)
 
-    Small reports go to one file; large ones keep one file per sorted range,
-    whose part numbers follow the sort order.
+
+def write_numbered_csv(df: DataFrame, path: str, number: str = "report_row", rows_per_file: int = 1_000_000) -> int:
+    """Rows numbered 1..n as CSV files in that order; returns the data rows written.
+
+    Every file but the last holds ``rows_per_file`` rows, so a rerun writes
+    identical files. The number itself is left out.
     """
-    ordered = df.orderBy(*order_by)
-    if single_file:
-        ordered = ordered.coalesce(1)
-    ordered.write.mode("overwrite").option("header", True).csv(path)
-    return df.sparkSession.read.option("header", True).csv(path).count()
+    last = df.agg(F.max(number)).first()[0] or 0
+    file = F.floor((F.col(number) - 1) / rows_per_file).cast("int")
+    return _store_csv(df.repartitionById(max(1, -(-last // rows_per_file)), file).sortWithinPartitions(number)
+                      .drop(number), path)
 
 
 def create_tables(spark: SparkSession, database: str, location: str) -> list[str]:

@@ -1,4 +1,8 @@
-"""Reading the landed tables and the small rule tables."""
+"""Reading the landed tables and the rule tables.
+
+Rule tables are configuration that people maintain by hand; their rows become
+literals of the cleaning and scoring expressions.
+"""
 
 from __future__ import annotations
 
@@ -7,9 +11,6 @@ from pyspark.sql import functions as F
 
 from tillroll import schemas
 
-# Rule tables are configuration; they are read into the driver only below this size.
-MAX_RULE_ROWS = 1000
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -34,17 +35,9 @@ def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.WORKBOOKS).parquet(table_path(data_dir, "workbooks"))
 
 
-def _bounded_rows(df: DataFrame, what: str) -> list:
-    rows = df.limit(MAX_RULE_ROWS + 1).collect()
-    if len(rows) > MAX_RULE_ROWS:
-        raise ValueError(f"{what} has more than {MAX_RULE_ROWS} rows; it is meant to be a small rule table")
-    return rows
-
-
 def excluded_codes_from(df: DataFrame) -> list[str]:
     """Non-product stock codes dropped by cleaning, exact and case-sensitive."""
-    rows = _bounded_rows(df.select("stock_code").where(F.col("stock_code").isNotNull()).distinct(),
-                         "excluded_codes")
+    rows = df.select("stock_code").where(F.col("stock_code").isNotNull()).distinct().collect()
     return sorted(r.stock_code for r in rows)
 
 
@@ -54,7 +47,7 @@ def read_excluded_codes(spark: SparkSession, data_dir: str) -> list[str]:
 
 def segment_rules_from(df: DataFrame) -> list[tuple[str, int, int]]:
     """(segment, position, min_total) rows ordered by report position."""
-    rows = _bounded_rows(df.select("segment", "position", "min_total"), "segment_rules")
+    rows = df.select("segment", "position", "min_total").collect()
     return sorted(((r.segment, int(r.position), int(r.min_total)) for r in rows), key=lambda r: r[1])
 
 
