@@ -69,17 +69,29 @@ def test_repeated_lines_go_but_for_the_first(spark):
     docs = spark.createDataFrame([(k, t, "c") for k, t in texts.items()], "doc_id long, text string, cut_lines string")
     out = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()}
     assert {k: v for k, v in out.items() if k != 2} == {k: v for k, v in texts.items() if k != 2}
-    left = [line for line in block.splitlines() if line in out[2]]
-    assert len(left) <= 6 and out[2].startswith("another start") and out[2].endswith("tail")
+    assert out[2] == "another start\nand more\ntail"
     assert line_dedup.remove_repeated_lines(docs.limit(0)).count() == 0
 
 
-def test_chunks_cover_lines_in_order_and_resist_shifts():
+def test_short_passages_go_from_every_later_copy(spark):
+    passages = {n: "".join(f"{PASSAGE} {n} {i} {PASSAGE} {PASSAGE}\n" for i in range(n)) for n in range(2, 6)}
+    rows = [(10 * n + k, f"before {n} {k}\n{p}after {n} {k}") for n, p in passages.items() for k in range(10)]
+    out = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert out == {i: t if i % 10 == 0 else f"before {i // 10} {i % 10}\nafter {i // 10} {i % 10}" for i, t in rows}
+
+
+def test_repeats_within_a_text_and_lines_with_one_digest(spark):
+    rows = [(1, "a\na\na\na\na\nb\n\n\n\nc\nd"), (2, "x\nb\n\n\n\nc\ny")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert [r.text for r in line_dedup.remove_repeated_lines(docs).orderBy("doc_id").collect()] == ["a\na\nb\n\n\n\nc\nd", "x\ny"]
+    assert line_dedup.repeated_windows(docs, digest=lambda line: b"one").count() == 0
+
+
+def test_windows_cover_all_lines_and_resist_shifts():
     lines = [b"line %d\n" % i for i in range(60)]
-    chunks = line_dedup.chunk_lines(b"".join(lines))
-    assert b"".join(lines).endswith(b"".join(c for _, c in chunks)) or b"".join(c for _, c in chunks) in b"".join(lines)
-    shifted = {c for _, c in line_dedup.chunk_lines(b"new\n" + b"".join(lines))}
-    assert len(shifted & {c for _, c in chunks}) >= len(chunks) - 2
+    windows = line_dedup.windows(b"".join(lines))
+    assert [i for i, _ in windows] == list(range(59))
+    assert line_dedup.windows(b"new\n" + b"".join(lines))[1:] == [(i + 1, w) for i, w in windows]
 
 
 def test_passages_are_found_whatever_their_case_and_marks(spark):

@@ -1,88 +1,76 @@
 """Removal of multi-line passages that repeat anywhere in a corpus.
 
-A rolling hash over the hashes of neighbouring lines decides where a text is
-cut, so the same passage is cut alike wherever it stands, whatever precedes
-it. Chunks are grouped by their bytes over all documents; of a chunk that
-occurs more than once only the first occurrence stays.
+A window of two lines moves over each text line by line. A passage repeats
+exactly if all its windows do, whatever stands before or after it, so the
+lines of every window that occurred before are cut out. The first occurrence of
+a window, by id and then by place, stays, and so does that of every line.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrow import fresh, map_slices, utf8
+from tillroll.session import reliable_checkpoint
 
-ROLL_LINES = 2
-CUT_EVERY = 2
-MIN_LINES = 2
+WINDOW_LINES = 2
 
 
-def chunk_lines(text: bytes, roll_lines: int = ROLL_LINES, cut_every: int = CUT_EVERY) -> list[tuple[int, bytes]]:
-    """(first line number, bytes) of the multi-line chunks of a text, line ends included.
+def windows(text: bytes, digest: Callable[[bytes], bytes] = xxhash.xxh3_128_digest) -> list[tuple[int, bytes]]:
+    """(first line number, both lines' digests) of every two neighbouring lines that aren't both blank."""
+    lines = text.removesuffix(b"\n").split(b"\n")
+    digests = [digest(line) for line in lines]
+    full = [bool(line.strip()) for line in lines]
+    return [(i, digests[i] + digests[i + 1]) for i in range(len(lines) - 1) if full[i] or full[i + 1]]
 
-    A cut follows a line where the rolling hash of the last ``roll_lines``
-    line hashes is divisible by ``cut_every``, and the chunk holds
-    ``MIN_LINES`` lines. The rest at the end is a chunk if it has as many. Chunks of blank lines alone don't count.
-    """
-    lines = _split(text)
-    if len(lines) < MIN_LINES:
-        return []
-    hashes = [xxhash.xxh64_intdigest(line.rstrip(b"\n")) for line in lines]
-    chunks, start, rolled = [], 0, 0
-    for i, h in enumerate(hashes):
-        rolled += h
-        if i >= roll_lines:
-            rolled -= hashes[i - roll_lines]
-        size = i + 1 - start
-        if size >= MIN_LINES and (i + 1 == len(lines) or (rolled >> 7) % cut_every == 0):
-            chunk = b"".join(lines[start:i + 1])
-            if chunk.strip():
-                # The last line of a text may lack its end; the passage is the same.
-                chunks.append((start, chunk if chunk.endswith(b"\n") else chunk + b"\n"))
-            start = i + 1
-    return chunks
-
-
-def _split(text: bytes) -> list[bytes]:
-    lines = [line + b"\n" for line in text.split(b"\n")]
-    lines[-1] = lines[-1][:-1]
-    return lines if lines[-1] else lines[:-1]
-
-
-def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, line) of every chunk occurrence to remove: all but the first by id, then by place in the text."""
+
+def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                     digest: Callable[[bytes], bytes] = xxhash.xxh3_128_digest) -> DataFrame:
+    """(id, line) of every window to remove: all that start after the end of the first with the same lines."""
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long"), utf8(text_col))
 
-    def chunks(with_text: bool) -> DataFrame:
-        def work(parts) -> Iterator:
-            for ids, bodies in parts:
-                found = [(i, line, xxhash.xxh3_128_digest(chunk), chunk) for i, text in zip(ids, bodies)
-                         for line, chunk in chunk_lines(text)]
-                columns = [list(c) for c in zip(*found)] or [[], [], [], []]
-                yield columns if with_text else columns[:3]
-
-        schema = {"id": "long", "line": "int", "digest": "binary", "chunk": "binary"}
-        return map_slices(texts, work, schema if with_text else dict(list(schema.items())[:3]))
-
-    # Grouping by the chunk itself compares bytes. A digest that two different
-    # chunks share identifies neither, so such chunks stay.
-    repeated = (chunks(True).groupBy("digest", "chunk").agg(F.count("*").alias("n"), F.min("id").alias("first_id"))
-                .groupBy("digest").agg(F.count("*").alias("texts"), F.max("n").alias("n"),
-                                       F.min("first_id").alias("first_id"))
-                .where("texts = 1 and n > 1").select("digest", "first_id"))
-    places = chunks(False).join(repeated, "digest")
-    later = places.where("id <> first_id").select("id", "line")
-    again = places.where("id = first_id").groupBy("id", "digest").agg(F.sort_array(F.collect_list("line")).alias("at"))
-    return later.union(again.select("id", F.explode(F.slice("at", 2, F.size("at"))).alias("line")))
+    def different_lines(parts) -> Iterator:
+        for _, bodies in parts:
+            lines = {line for text in bodies for line in text.split(b"\n")}
+            yield [digest(line) for line in lines], lines
+
+    def places(parts) -> Iterator:
+        """A row for each window of a slice, with all its places there, so that common ones make few rows."""
+        for ids, bodies in parts:
+            found = defaultdict(lambda: ([], []))
+            for i, text in zip(ids, bodies):
+                for line, window in windows(text, digest):
+                    at = found[window]
+                    at[0].append(i)
+                    at[1].append(line)
+            yield list(found), [ids for ids, _ in found.values()], [lines for _, lines in found.values()]
+
+    # The lines' bytes are compared here. A digest that two different lines
+    # share identifies neither, so windows with such lines stay.
+    unclear = reliable_checkpoint(map_slices(texts, different_lines, {"half": "binary", "line": "binary"})
+                                  .repartition("half").distinct().groupBy("half").count().where("count > 1").select("half"))
+    found = map_slices(texts, places, {"window": "binary", "ids": "array<long>", "lines": "array<int>"})
+    if not unclear.isEmpty():
+        size = F.octet_length("window") / 2
+        for half in (F.substring("window", F.lit(1), size.cast("int")), F.substring("window", (size + 1).cast("int"), size.cast("int"))):
+            found = found.withColumn("half", half).join(unclear, "half", "left_anti").drop("half")
+    at = F.arrays_zip(F.col("ids").alias("id"), F.col("lines").alias("line"))
+    found = found.select("window", at.alias("at"))
+    first = (found.groupBy("window").agg(F.min(F.array_min("at")).alias("first"), F.max(F.array_max("at")).alias("last"))
+             .where("first <> last").select("window", "first"))
+    return (found.join(first, "window").select("first", F.inline("at"))
+            .where(f"id > first.id or line >= first.line + {WINDOW_LINES}").select("id", "line"))
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           length_col: str | None = None) -> DataFrame:
-    """``docs`` with later occurrences of repeated multi-line chunks cut out of the text.
+    """``docs`` with later occurrences of repeated multi-line passages cut out of the text.
 
     Rows, columns and their order stay; ``length_col``, if given, is set to the
     new length of changed texts. A text that held nothing else becomes empty;
@@ -90,7 +78,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Rows with one id share its removals, so their texts should be the same.
     """
     key, cut, new = (fresh(docs, name) for name in ("cut_id", "cut_lines", "cut_text"))
-    removals = (repeated_chunks(docs, id_col, text_col).groupBy("id")
+    removals = (repeated_windows(docs, id_col, text_col).groupBy("id")
                 .agg(F.collect_set("line").alias(cut)).withColumnRenamed("id", key))
     joined = docs.join(removals, docs[id_col] == removals[key], "left")
 
@@ -109,7 +97,11 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def _without(text: str, starts: set[int]) -> str:
-    body = text.encode()
-    lines = _split(body)
-    gone = {line + k for line, chunk in chunk_lines(body) if line in starts for k in range(chunk.count(b"\n"))}
-    return b"".join(line for i, line in enumerate(lines) if i not in gone).decode()
+    """The text without the windows at ``starts``; further blank lines after a removed one go with it."""
+    kept, blank_gone = [], False
+    for i, line in enumerate(re.findall(r"[^\n]*\n|[^\n]+", text)):
+        gone = i in starts or i - 1 in starts or (blank_gone and not line.strip())
+        blank_gone = gone and not line.strip()
+        if not gone:
+            kept.append(line)
+    return "".join(kept)
