@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-import pytest
 import xxhash
 from pyspark.sql import functions as F
 
@@ -109,10 +108,17 @@ def test_passages_are_found_whatever_their_case_and_marks(spark):
     assert decontamination.find_passages(docs, items.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("radius", [3, 14])
-def test_fingerprints_within_the_radius_share_a_block(radius):
-    edges = decontamination.block_edges(radius)
-    assert edges[0] == 0 and edges[-1] == 64 and len(edges) == radius + 2
+def test_partly_changed_passages_are_found_down_to_the_least_similarity(spark):
+    random = np.random.default_rng(6)
+    items = [[f"w{n}" for n in random.integers(0, 5000, size)] for size in random.integers(14, 60, 300)]
+    changed = []
+    for words in items:
+        new = (len(words) - 4) // 5  # as many last words replaced as leave 80% of the shingles
+        changed.append(words[:len(words) - new] + [f"x{k}" for k in range(new)])
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(changed)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    found = decontamination.find_passages(docs, benchmark).where("doc_id = item_id")
+    assert found.count() == len(items) and found.where("distance > 14").count() > 0
 
 
 def test_search_equals_brute_force_with_ties(spark):

@@ -2,11 +2,10 @@
 
 A passage that is at least 80% an item's shares a five-word shingle with it, so
 only places around shared shingles are looked at. There the document is cut
-into windows of the item's own length. Windows and items get SimHash
-fingerprints of their words; with one more index block than the radius has
-bits, two fingerprints within the radius must agree on a whole block, so the
-join on blocks finds them all. The share of the item's shingles that the
-window really has, each counted as often as it occurs, then decides.
+into windows of the item's own length, and the share of the item's shingles
+that the window has, each counted as often as it occurs, decides. SimHash
+fingerprints tell how far a found window's words are from the item's; they
+exclude nothing, since partly changed passages can differ in many bits.
 
 Benchmark items are taken in portions of bounded size, each broadcast; the
 documents are scanned once per portion and never shuffled.
@@ -24,7 +23,6 @@ from tillroll.llm.arrow import fresh
 from tillroll.session import reliable_checkpoint
 
 SHINGLE_WORDS = 5
-RADIUS = 14
 PORTION_SHINGLES = 500_000
 
 
@@ -46,36 +44,14 @@ def fingerprint(words: str) -> Column:
            > size({words}), shiftleft(1L, bit), 0L))""")
 
 
-def block_edges(radius: int) -> list[int]:
-    return [64 * k // (radius + 1) for k in range(radius + 2)]
-
-
-def first_shared_block(difference: Column, radius: int) -> Column:
-    """Number of the first block in which two fingerprints agree, from the bits in which they differ."""
-    edges = block_edges(radius)
-    masks = [((1 << high) - (1 << low)) for low, high in zip(edges, edges[1:])]
-    signed = [m - (1 << 64) if m >= 1 << 63 else m for m in masks]
-    return F.coalesce(*[F.when(difference.bitwiseAND(F.lit(m)) == 0, F.lit(k)) for k, m in enumerate(signed)])
-
-
-def blocks(fingerprint_col: str, radius: int) -> Column:
-    """(number, bits) of ``radius + 1`` disjoint blocks that together cover a fingerprint."""
-    edges = block_edges(radius)
-    return F.array(*[
-        F.struct(F.lit(k).alias("number"),
-                 F.shiftrightunsigned(fingerprint_col, low).bitwiseAND(F.lit((1 << (high - low)) - 1)).alias("bits"))
-        for k, (low, high) in enumerate(zip(edges, edges[1:]))])
-
-
 def _overlap(window: str, item: str) -> Column:
     """Share of the item's shingles, with repeats, that the window has as often."""
     return F.expr(f"""aggregate(array_intersect({window}, {item}), 0L, (n, s) -> n +
         least(size(filter({window}, x -> x = s)), size(filter({item}, x -> x = s)))) / size({item})""")
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame, radius: int = RADIUS, least: float = 0.8,
-                  id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
-                  item_text_col: str = "text") -> DataFrame:
+def find_passages(docs: DataFrame, benchmark: DataFrame, least: float = 0.8, id_col: str = "doc_id",
+                  text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """(doc_id, item_id, start, n_words, distance, similarity): the best window for each document and item.
 
     start counts words from 0; distance is in bits; similarity is at least
@@ -87,7 +63,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, radius: int = RADIUS, l
     items = reliable_checkpoint(
         benchmark.select(F.col(item_col).alias("item_id"), words_of(item_text_col).alias("item_words")).distinct()
         .where(F.size("item_words") >= SHINGLE_WORDS)
-        .select("item_id", F.size("item_words").alias("n_words"), fingerprint("item_words").alias("item_print"),
+        .select(F.monotonically_increasing_id().alias("item"), "item_id", F.size("item_words").alias("n_words"), fingerprint("item_words").alias("item_print"),
                 _per_shingle("item_words", lambda s: F.array_join(s, " ")).alias("item_shingles"),
                 _per_shingle("item_words", F.xxhash64).alias("hashes")))
     shingles = items.agg(F.sum(F.size("hashes")).alias("n")).first().n or 0
@@ -100,23 +76,19 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, radius: int = RADIUS, l
 
     def portion(k: int) -> DataFrame:
         part = items.where(F.pmod(F.xxhash64("item_shingles"), F.lit(portions)) == k)
-        known = part.select("n_words", F.posexplode("hashes").alias("offset", "hash")).distinct()
+        known = part.select("item", "n_words", F.posexplode("hashes").alias("offset", "hash"))
         begin = F.greatest(F.col("place") - F.col("offset"), F.lit(0))
         windows = (places.join(F.broadcast(known), "hash")
-                   .select("doc_id", begin.alias("start"), "n_words", F.slice("words", begin + 1, F.col("n_words")).alias("window"))
-                   .distinct().repartition(tasks, "doc_id", "start", "n_words"))
-        index = part.select("item_id", "n_words", "item_print", "item_shingles",
-                            F.inline(blocks("item_print", radius)))
-        near = (windows.withColumn("print", fingerprint("window"))
-                .select("*", F.inline(blocks("print", radius)))
-                .join(F.broadcast(index), ["n_words", "number", "bits"])
-                .withColumn("difference", F.col("print").bitwiseXOR(F.col("item_print")))
-                .withColumn("distance", F.bit_count("difference"))
-                # Pairs that agree in several blocks are compared once.
-                .where((F.col("distance") <= radius) & (first_shared_block(F.col("difference"), radius) == F.col("number")))
-                .withColumn("shingles", _per_shingle("window", lambda s: F.array_join(s, " "))))
-        return near.select("doc_id", "item_id", "start", "n_words", "distance",
-                           _overlap("shingles", "item_shingles").alias("similarity")).where(F.col("similarity") >= least)
+                   .select("doc_id", "item", begin.alias("start"), F.slice("words", begin + 1, F.col("n_words")).alias("window"))
+                   .distinct().repartition(tasks, "doc_id", "item", "start"))
+        # Hashes give an upper bound of the overlap; only windows that can reach the least share are compared by words.
+        most = F.size(F.array_intersect("window_hashes", "hashes")) + F.size("hashes") - F.size(F.array_distinct("hashes"))
+        near = (windows.withColumn("window_hashes", _per_shingle("window", F.xxhash64)).join(F.broadcast(part), "item")
+                .where(most / F.size("hashes") >= least)
+                .withColumn("shingles", _per_shingle("window", lambda s: F.array_join(s, " ")))
+                .withColumn("similarity", _overlap("shingles", "item_shingles")).where(F.col("similarity") >= least))
+        return near.select("doc_id", "item_id", "start", "n_words", "similarity",
+                           F.bit_count(fingerprint("window").bitwiseXOR(F.col("item_print"))).alias("distance"))
 
     found = reduce(DataFrame.union, [portion(k) for k in range(portions)])
     best = F.struct("similarity", -F.col("distance"), -F.col("start"), "n_words", "distance", "start")
