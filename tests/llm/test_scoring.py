@@ -127,6 +127,16 @@ def test_misspelt_terms_and_quotations():
     assert matcher.score(b'They wrote that "he is a moron" in the report') == pytest.approx(0.18)
 
 
+def test_swapped_letters_and_misspelt_inflected_forms():
+    # Made-up counts: the stem stands in clearly more documents than each of its words.
+    terms = toxicity.without_overlap({"idio*": (90, 0.9), "idiot": (40, 0.9), "idiotic": (30, 0.9), "idiots": (30, 0.9), "idioti*": (30, 0.9)})
+    assert set(terms) == {"idio*", "idiot", "idiotic", "idiots"}
+    matcher = toxicity.Matcher(toxicity.Lexicon(terms))
+    for word in ("idoit", "iidot", "diiot", "diot", "idoitic", "idotic", "ixiots"):
+        assert matcher.hits(word.encode()) == [(0.9, "misspelt")], word
+    assert matcher.hits(b"tdioi iodti ditoi") == []
+
+
 def test_toxicity_on_held_out_rows(spark):
     # Made-up documents: the insults stand for any words that only toxic texts hold.
     random = np.random.default_rng(2)

@@ -3,7 +3,7 @@
 Terms are words, and stems open to any ending, that stand in toxic documents
 far more often than chance allows. They form a trie. A word that isn't in it is
 searched with a Levenshtein automaton run along the trie, which finds terms one
-edit away without listing any misspellings. A window of words around each hit
+edit away, a swap of neighbouring letters included, without listing misspellings. A window of words around each hit
 tells quotation and report from abuse; how much each kind of hit counts is
 learned too.
 """
@@ -61,13 +61,14 @@ class Trie:
         return max(best, node.get("", 0.0))
 
     def misspelt(self, word: str, edits: int = 1) -> float:
-        """The highest value of a whole term within ``edits`` insertions, deletions or substitutions.
+        """The highest value of a whole term within ``edits`` insertions, deletions, substitutions or swaps of neighbours.
 
         The automaton's state is the set of (letters of ``word`` read, edits
         made) that fit the path down the trie; a branch ends when none is left.
+        Half-way through a swap, the letters read end in a half.
         """
         def close(state: set) -> frozenset:
-            return frozenset(state | {(i + k, e + k) for i, e in state for k in range(1, edits - e + 1) if i + k <= len(word)})
+            return frozenset(state | {(i + k, e + k) for i, e in state for k in range(1, edits - e + 1) if i % 1 == 0 and i + k <= len(word)})
 
         best, stack = 0.0, [(self.root, close({(0, 0)}))]
         while stack:
@@ -76,8 +77,11 @@ class Trie:
                 best = max(best, node[""])
             for c, child in node.items():
                 if len(c) == 1 and c != "*":
-                    after = {(i + 1, e) for i, e in state if i < len(word) and word[i] == c}
-                    after |= {p for i, e in state if e < edits for p in ((i + 1, e + 1), (i, e + 1)) if p[0] <= len(word)}
+                    whole = [(i, e) for i, e in state if i % 1 == 0]
+                    after = {(i + 1, e) for i, e in whole if i < len(word) and word[i] == c}
+                    after |= {p for i, e in whole if e < edits for p in ((i + 1, e + 1), (i, e + 1)) if p[0] <= len(word)}
+                    after |= {(i + 0.5, e + 1) for i, e in whole if e < edits and i + 1 < len(word) and word[i + 1] == c}
+                    after |= {(int(i) + 2, e) for i, e in state if i % 1 and word[int(i)] == c}
                     if after:
                         stack.append((child, close(after)))
         return best
@@ -108,6 +112,8 @@ class Matcher:
         # One edit leaves a term's first or second half whole and changes its length by one at most.
         sizes = [(t, n) for t in whole for n in (len(t) - 1, len(t), len(t) + 1)]
         self.heads, self.tails = {(t[:len(t) // 2], n) for t, n in sizes}, {(t[len(t) // 2:], n) for t, n in sizes}
+        # A swap across the middle changes both halves.
+        self.heads |= {(t[:len(t) // 2 - 1] + t[len(t) // 2], len(t)) for t in whole}
         self.sizes: dict[int, set[int]] = {}
         for t, n in sizes:
             self.sizes.setdefault(n, set()).add(len(t))
@@ -217,7 +223,8 @@ def without_overlap(terms: dict[str, tuple[int, float]]) -> dict[str, float]:
     """Term to share, from term to (documents, share), without terms that add nothing.
 
     A stem must stand in clearly more documents than each longer term, or it
-    only repeats a word; what a remaining stem covers isn't needed.
+    only repeats a word; longer stems that a remaining stem covers aren't
+    needed. Whole words stay, since only they are matched with errors.
     """
     longest: dict[str, int] = {}
     for term, (n, _) in terms.items():
@@ -226,7 +233,7 @@ def without_overlap(terms: dict[str, tuple[int, float]]) -> dict[str, float]:
             longest[word[:k] + "*"] = max(n, longest.get(word[:k] + "*", 0))
     stems = {t for t, (n, _) in terms.items() if t.endswith("*") and n > 1.2 * longest.get(t, 0)}
     return {t: p for t, (_, p) in terms.items()
-            if (t in stems or not t.endswith("*")) and not any(
+            if not t.endswith("*") or t in stems and not any(
                 t[:k] + "*" in stems and terms[t[:k] + "*"][1] >= p - 0.02 for k in range(MIN_STEM, len(t.rstrip("*"))))}
 
 
