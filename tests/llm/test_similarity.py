@@ -86,6 +86,13 @@ def test_repeats_within_a_text_and_lines_with_one_digest(spark):
     assert line_dedup.repeated_windows(docs, digest=lambda line: b"one").count() == 0
 
 
+def test_a_repeated_row_keeps_its_only_text(spark):
+    text = "".join(f"line {i} of a text that stands in one document\n" for i in range(8))
+    docs = spark.createDataFrame([(1, text), (1, text), (2, "start\n" + text)], "doc_id long, text string")
+    out = sorted((r.doc_id, r.text) for r in line_dedup.remove_repeated_lines(docs).collect())
+    assert out == [(1, text), (1, text), (2, "start\n")]
+
+
 def test_windows_cover_all_lines_and_resist_shifts():
     lines = [b"line %d\n" % i for i in range(60)]
     windows = line_dedup.windows(b"".join(lines))
