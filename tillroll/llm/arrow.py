@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,14 +16,28 @@ TYPES = {
     "array<float>": pa.list_(pa.float32()), "array<double>": pa.list_(pa.float64()),
 }
 SLICE_ROWS = 256
+SLICE_BYTES = 4 << 20
 
 
-def slices(batches: Iterable[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterator[list[list]]:
-    """The columns of each slice of at most ``rows`` rows, as Python lists."""
+def cut(batches: Iterable[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:
+    """Slices of at most ``rows`` rows whose texts have at most ``SLICE_BYTES``, or of one row with a longer text."""
     for batch in batches:
-        for at in range(0, batch.num_rows, rows):
-            part = batch.slice(at, rows)
-            yield [part.column(i).to_pylist() for i in range(part.num_columns)]
+        upto = np.zeros(batch.num_rows + 1, np.int64)
+        for column in batch.columns:
+            if pa.types.is_binary(column.type) or pa.types.is_string(column.type):
+                upto[1:] += np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False))
+        at = 0
+        while at < batch.num_rows:
+            fits = int(np.searchsorted(upto, upto[at] + SLICE_BYTES, side="right")) - 1
+            end = min(at + rows, max(at + 1, fits))
+            yield batch.slice(at, end - at)
+            at = end
+
+
+def slices(batches: Iterable[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterator[list[list]]:
+    """The columns of each slice (see :func:`cut`) as Python lists."""
+    for part in cut(batches, rows):
+        yield [column.to_pylist() for column in part.columns]
 
 
 def to_batch(columns: Iterable, schema: Mapping[str, str]) -> pa.RecordBatch:

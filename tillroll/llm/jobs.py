@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import (decontamination, exact_search, hidden_markov, license_scan, line_dedup, piece_sampling,
-                          simhash_dedup, site_quality, token_counts, toxicity)
+from tillroll.llm import (collocations, decontamination, exact_search, hidden_markov, license_scan, line_dedup,
+                          odd_sketches, piece_sampling, simhash_dedup, site_quality, token_counts, toxicity)
 from tillroll.sources.tables import read_table
 
 TOXIC_FROM = 0.7
@@ -90,3 +90,14 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     scored = site_quality.score_quality(docs, site_quality.train(docs, read_table(spark, data_dir, "labels")))
     return scored.select("doc_id", "source", "lang", "quality.*", (F.col("quality.score") >= 0.5).alias("keep"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language that hold together best, among those that occur 100 times."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"), least=100, top=2000)
+
+
+def overlapping_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of every document by shared five-word shingles, 85% or more of both texts, and whether it is the one to keep."""
+    groups = odd_sketches.overlap_groups(read_table(spark, data_dir, "documents"), percent=85, shingle_words=5)
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
