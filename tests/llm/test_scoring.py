@@ -48,10 +48,10 @@ def test_token_counts_equal_the_tokenizer(spark):
 
 def test_segmentations_are_distinct_and_decode_to_the_text(spark):
     path = tokenizer("piece_bpe_32k.model")
-    rows = piece_sampling.sample_segmentations(texts_of(spark, ODD_TEXTS), path, samples=3)
+    rows = piece_sampling.sample_segmentations(texts_of(spark, ODD_TEXTS), path, samples=3, decoded="again")
     seen = {}
     for r in piece_sampling.decode_pieces(rows, path).collect():
-        assert r.decoded == (ODD_TEXTS[r.doc_id] or "")
+        assert r.decoded == r.again == (ODD_TEXTS[r.doc_id] or "")
         assert 0 < r.inclusion <= 1 and r.log_prob <= 0
         seen.setdefault(r.doc_id, []).append(tuple(r.pieces))
     assert len(seen) == len(ODD_TEXTS) and all(len(set(s)) == len(s) for s in seen.values())

@@ -19,8 +19,8 @@ SLICE_ROWS = 256
 SLICE_BYTES = 4 << 20
 
 
-def cut(batches: Iterable[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:
-    """Slices of at most ``rows`` rows whose texts have at most ``SLICE_BYTES``, or of one row with a longer text."""
+def cut(batches: Iterable[pa.RecordBatch], rows: int = SLICE_ROWS, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Slices of at most ``rows`` rows whose texts have at most ``size`` bytes, or of one row with a longer text."""
     for batch in batches:
         upto = np.zeros(batch.num_rows + 1, np.int64)
         for column in batch.columns:
@@ -28,15 +28,15 @@ def cut(batches: Iterable[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterator[p
                 upto[1:] += np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False))
         at = 0
         while at < batch.num_rows:
-            fits = int(np.searchsorted(upto, upto[at] + SLICE_BYTES, side="right")) - 1
+            fits = int(np.searchsorted(upto, upto[at] + size, side="right")) - 1
             end = min(at + rows, max(at + 1, fits))
             yield batch.slice(at, end - at)
             at = end
 
 
-def slices(batches: Iterable[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterator[list[list]]:
+def slices(batches: Iterable[pa.RecordBatch], rows: int = SLICE_ROWS, size: int = SLICE_BYTES) -> Iterator[list[list]]:
     """The columns of each slice (see :func:`cut`) as Python lists."""
-    for part in cut(batches, rows):
+    for part in cut(batches, rows, size):
         yield [column.to_pylist() for column in part.columns]
 
 
@@ -46,14 +46,14 @@ def to_batch(columns: Iterable, schema: Mapping[str, str]) -> pa.RecordBatch:
 
 
 def map_slices(df: DataFrame, work: Callable[..., Iterator[Iterable]], schema: Mapping[str, str],
-               rows: int = SLICE_ROWS) -> DataFrame:
+               rows: int = SLICE_ROWS, size: int = SLICE_BYTES) -> DataFrame:
     """Stream the rows of ``df`` through ``work``.
 
     ``work`` gets an iterator of column lists and yields lists of output
     columns in the order of ``schema`` (name to Spark type, see ``TYPES``).
     """
     def run(batches):
-        for columns in work(slices(batches, rows)):
+        for columns in work(slices(batches, rows, size)):
             yield to_batch(columns, schema)
 
     return df.mapInArrow(run, ", ".join(f"`{name}` {kind}" for name, kind in schema.items()))

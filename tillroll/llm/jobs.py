@@ -59,8 +59,8 @@ def piece_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_pieces(docs: DataFrame) -> DataFrame:
     """(doc_id, sample, log_prob, inclusion, pieces, n_chars) with two samples of each text."""
     model = tokenizer_file("piece_bpe_32k.model")
-    decoded = piece_sampling.decode_pieces(piece_sampling.sample_segmentations(docs, model), model)
-    return decoded.withColumn("n_chars", F.char_length("decoded").cast("long")).drop("decoded")
+    sampled = piece_sampling.sample_segmentations(docs, model, decoded="decoded")
+    return sampled.withColumn("n_chars", F.char_length("decoded").cast("long")).drop("decoded")
 
 
 def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,13 +30,35 @@ from tillroll.llm.arrow import map_slices, utf8
 SPACE = "▁"
 CODES = 1 << 21  # code points
 PLACES = 64
+SLOTS = 1 << 20
+SLICE_BYTES = 1 << 20
+
+
+def _slot(keys: np.ndarray) -> np.ndarray:
+    return ((keys * 0x2545F4914F6CDD1D) >> 43) & (SLOTS - 1)
+
+
+def _hash_table(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and their values by slot, each in the first free slot from its own on; -1 marks a free slot."""
+    known, stored = np.full(SLOTS + len(keys), -1), np.full(SLOTS + len(keys), -1)
+    slot = _slot(keys)
+    while len(keys):
+        free = known[slot] < 0
+        _, one = np.unique(np.where(free, slot, -1), return_index=True)
+        one = one[free[one]]
+        known[slot[one]], stored[slot[one]] = keys[one], values[one]
+        left = np.ones(len(keys), bool)
+        left[one] = False
+        keys, values, slot = keys[left], values[left], slot[left]
+        slot = slot + (known[slot] >= 0)
+    return known, stored
 
 
 class Vocabulary:
     """The pieces of a model as a character trie in sorted arrays, with their log probabilities."""
 
     def __init__(self, model_file: str, sharpness: float = 1.0):
-        self.model = sentencepiece.SentencePieceProcessor(model_file=model_file)
+        self.model = _model(model_file)
         n = self.size = self.model.vocab_size()
         pieces = {self.model.id_to_piece(i): i for i in range(n)
                   if not (self.model.is_control(i) or self.model.is_unknown(i) or self.model.is_byte(i))}
@@ -54,16 +76,16 @@ class Vocabulary:
                 state = states.setdefault(p[:k], len(states))
                 edges[states[p[:k - 1]] * CODES + ord(p[k - 1])] = state
             ends[state] = i
-        self.keys = np.array(sorted(edges), np.int64)
-        self.next = np.array([edges[k] for k in self.keys.tolist()], np.int64)
+        keys, ahead = np.array(list(edges), np.int64), np.array(list(edges.values()), np.int64)
+        self.slots = _hash_table(keys, ahead)
         self.piece = np.full(len(states), -1, np.int32)
         self.piece[list(ends)] = list(ends.values())
         self.longest = max(map(len, pieces))
         # Characters that no piece covers stand as the vocabulary's size plus their code until they are spelt out.
         self.ascii = np.array([self.bytes[c] if self.has_bytes else n + c for c in range(0x80)])
         self.root = np.full(CODES, -1, np.int32)
-        first = self.keys < CODES
-        self.root[self.keys[first]] = self.next[first]
+        first = keys < CODES
+        self.root[keys[first]] = ahead[first]
         # If no piece runs over the start of a word, words are cut independently.
         crossing = any(SPACE in p.lstrip(SPACE) for p in pieces)
         self.unit = re.compile("(?s).+" if crossing else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
@@ -71,6 +93,24 @@ class Vocabulary:
     def units(self, text: str) -> list[str]:
         return self.unit.findall(self.model.normalize(text))
 
+    def step(self, state: np.ndarray, char: np.ndarray) -> np.ndarray:
+        """The states that follow ``state`` by ``char``; -1 where there is none."""
+        known, ahead = self.slots
+        key = state * CODES + char
+        slot = _slot(key)
+        found = known[slot]
+        out = np.where(found == key, ahead[slot], -1)
+        rest = np.flatnonzero((found != key) & (found >= 0))
+        slot = slot[rest]
+        while len(rest):
+            slot = slot + 1
+            found = known[slot]
+            hit = found == key[rest]
+            out[rest[hit]] = ahead[slot[hit]]
+            more = ~hit & (found >= 0)
+            rest, slot = rest[more], slot[more]
+        return out
+
     def expand(self, pieces: np.ndarray) -> np.ndarray:
         """Piece ids with characters that no piece covers spelt out in bytes (or as the unknown piece)."""
         rare = np.flatnonzero(pieces >= self.size)
@@ -107,9 +147,7 @@ class Lattice:
             if size > 1:
                 inside = at + size <= end[at]
                 at, state = at[inside], state[inside]
-                key = state * CODES + chars[at + size - 1]
-                i = np.minimum(np.searchsorted(words.keys, key), len(words.keys) - 1)
-                state = np.where(words.keys[i] == key, words.next[i], -1)
+                state = words.step(state, chars[at + size - 1])
             at, state = at[state >= 0], state[state >= 0]
             whole = words.piece[state] >= 0
             found.append((at[whole], np.full(np.count_nonzero(whole), size, np.int32), words.piece[state[whole]]))
@@ -258,6 +296,11 @@ def top_paths(lattice: Lattice, draws: list[tuple[np.ndarray, np.ndarray]], lo:
     return [(path.edges, p, float(-np.expm1(-np.exp(min(p - bound, 50.0))))) for path, p in zip(paths, log_p)]
 
 
+@lru_cache(maxsize=2)
+def _model(model_file: str) -> sentencepiece.SentencePieceProcessor:
+    return sentencepiece.SentencePieceProcessor(model_file=model_file)
+
+
 @lru_cache(maxsize=2)
 def vocabulary(model_file: str, sharpness: float) -> Vocabulary:
     return Vocabulary(model_file, sharpness)
@@ -286,31 +329,35 @@ def segment(keys: Sequence[int | None], texts: Sequence[str], words: Vocabulary,
 
 
 def sample_segmentations(docs: DataFrame, model_file: str, samples: int = 2, sharpness: float = 1.0,
-                         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                         id_col: str = "doc_id", text_col: str = "text", decoded: str | None = None) -> DataFrame:
     """(doc_id, sample, log_prob, inclusion, pieces): up to ``samples`` distinct segmentations of every whole text.
 
     inclusion is the chance that a segmentation is among those kept, given the
     noise of the first one left out; 1 / inclusion weights unbiased sums over
     all segmentations. A text with fewer segmentations gives them all. Null and
     empty texts give one row without pieces; a null id is kept and seeds as
-    zero. Repeated rows give the same samples. Other columns aren't read.
+    zero. Repeated rows give the same samples. Other columns aren't read. An
+    empty table gives an empty result. ``decoded`` names a further column for
+    the text that the pieces stand for, as :func:`decode_pieces` gives it.
     """
+    schema = {"doc_id": "long", "sample": "int", "log_prob": "double", "inclusion": "double", "pieces": "array<int>"}
+    if decoded:
+        schema[decoded] = "string"
+
     def work(parts) -> Iterator:
         words = vocabulary(model_file, sharpness)
         for ids, texts in parts:
-            rows = list(segment(ids, [t.decode() for t in texts], words, samples))
-            yield list(zip(*rows)) if rows else [[]] * 5
+            columns = list(zip(*segment(ids, [t.decode() for t in texts], words, samples)))
+            yield [*columns, [words.model.decode(list(map(int, p))) for p in columns[4]]] if decoded else columns
 
-    return map_slices(docs.select(F.col(id_col).cast("long"), utf8(text_col)), work,
-                      {"doc_id": "long", "sample": "int", "log_prob": "double", "inclusion": "double",
-                       "pieces": "array<int>"}, rows=512)
+    return map_slices(docs.select(F.col(id_col).cast("long"), utf8(text_col)), work, schema, rows=512, size=SLICE_BYTES)
 
 
 def decode_pieces(rows: DataFrame, model_file: str, pieces_col: str = "pieces", into: str = "decoded") -> DataFrame:
     """``rows`` with the text that each array of pieces stands for; null for a null array."""
     @F.pandas_udf("string")
     def text(arrays: pd.Series) -> pd.Series:
-        model = vocabulary(model_file, 1.0).model
+        model = _model(model_file)
         return pd.Series([None if a is None else model.decode(a.tolist()) for a in arrays], dtype=object)
 
     return rows.withColumn(into, text(F.col(pieces_col)))
