@@ -64,7 +64,14 @@ class Vocabulary:
                   if not (self.model.is_control(i) or self.model.is_unknown(i) or self.model.is_byte(i))}
         self.bytes = [self.model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.unknown = self.model.unk_id()
+        # What each piece stands for; library decoding takes several times as long as joining these.
+        self.plain = [b"" if self.model.is_control(i) else self.model.id_to_piece(i).replace(SPACE, " ").encode() for i in range(n)]
+        self.plain[self.unknown] = self.model.decode([self.unknown]).encode()
         self.has_bytes = self.model.is_byte(self.bytes[0])
+        if self.has_bytes:
+            for b, i in enumerate(self.bytes):
+                self.plain[i] = bytes([b])
+        self.leading = len(self.model.normalize("x")) - 1  # spaces put before a text
         # A piece's rank is its place by score; symbols the model always keeps whole come with a score of their own.
         ranks = {p: i for i, p in enumerate(sorted(pieces, key=lambda p: (pieces[p] and -self.model.get_score(pieces[p])) % 1e9))}
         self.log_p = np.full(n, -np.log(n * np.log(n)) * sharpness)
@@ -93,6 +100,10 @@ class Vocabulary:
     def units(self, text: str) -> list[str]:
         return self.unit.findall(self.model.normalize(text))
 
+    def decode(self, pieces: np.ndarray) -> str:
+        """The text of a whole segmentation."""
+        return b"".join(map(self.plain.__getitem__, pieces.tolist())).decode(errors="replace")[self.leading:]
+
     def step(self, state: np.ndarray, char: np.ndarray) -> np.ndarray:
         """The states that follow ``state`` by ``char``; -1 where there is none."""
         known, ahead = self.slots
@@ -162,8 +173,9 @@ class Lattice:
         start, size, piece = map(np.concatenate, zip(*found))
         order = np.argsort(start, kind="stable")
         start, size, piece = start[order], size[order], piece[order]
-        octets = 1 + (piece >= words.size + 0x80) + (piece >= words.size + 0x800) + (piece >= words.size + 0x10000)
-        weight = np.where(piece < words.size, words.log_p[np.minimum(piece, words.size - 1)], octets * words.log_p.min())
+        weight, rare = words.log_p.take(piece, mode="clip"), np.flatnonzero(piece >= words.size)
+        octets = 1 + np.searchsorted([0x80, 0x800, 0x10000], piece[rare] - words.size, side="right")
+        weight[rare] = octets * words.log_p.min()
         to = start + size
         last = to == end[start]
         total = np.zeros(len(chars) + 1)  # log weight of all cuts from a node to its unit's end
@@ -229,12 +241,13 @@ def uniform(seeds: np.ndarray, step: int) -> np.ndarray:
 class Path:
     """A path through a text's units: the first edges of another path, a newly drawn rest of one unit, then a draw."""
 
-    def __init__(self, draw: tuple[np.ndarray, np.ndarray], unit: int, end: int, parent: Path | None = None,
-                 at: int = 0, tail: Sequence[int] = ()):
+    def __init__(self, lattice: Lattice, draw: tuple[np.ndarray, np.ndarray], unit: int, end: int,
+                 parent: Path | None = None, at: int = 0, tail: Sequence[int] = ()):
         path, self.begin = draw
         self.unit, self.parent, self.at, self.tail = unit, parent, at, tail
         rest = path[self.begin[unit]:self.begin[end]]
         self.edges = np.concatenate([parent.edges[:at], tail, rest]).astype(np.int64) if parent else rest
+        self.log_p = lattice.log_p[self.edges]
 
     def unit_of(self, k: int) -> int:
         """The unit that the path's k-th edge belongs to."""
@@ -262,18 +275,17 @@ def top_paths(lattice: Lattice, draws: list[tuple[np.ndarray, np.ndarray]], lo:
         differ, and a last one for all places further on. They lie under
         ``bound``; if the region is known to have reached it, one place gets it.
         """
-        edges = path.edges
-        log_p = lattice.log_p[edges[at:at + PLACES]]
-        left = -np.expm1(np.append(log_p, lattice.log_p[edges[at + PLACES:]].sum()))
+        edges, log_p = path.edges, path.log_p[at:at + PLACES]
+        left = -np.expm1(np.append(log_p, path.log_p[at + PLACES:].sum()))
         left[0] = np.exp(lattice.log_p[lattice.others(lattice.start[edges[at]], gone)]).sum()
         with np.errstate(divide="ignore"):
-            mass = lattice.log_p[edges[:at]].sum() + np.append(0.0, np.cumsum(log_p)) + np.log(left)
+            mass = path.log_p[:at].sum() + np.append(0.0, np.cumsum(log_p)) + np.log(left)
         bounds = mass - np.log(np.exp(np.minimum(mass - bound, 50.0)) + random.standard_exponential(len(mass)))
         if reached:
             bounds[np.argmax(mass - np.log(random.standard_exponential(len(mass))))] = bound
         return [bounds, path, at, gone]
 
-    paths = [Path(draws[0], lo, hi)]
+    paths = [Path(lattice, draws[0], lo, hi)]
     regions = [split(paths[0], 0, (int(paths[0].edges[0]),), float(-np.log(random.standard_exponential())), False)]
     while True:
         bounds, path, at, gone = max(regions, key=lambda r: r[0].max())
@@ -290,9 +302,9 @@ def top_paths(lattice: Lattice, draws: list[tuple[np.ndarray, np.ndarray]], lo:
         tail = [pick(lattice.others(lattice.start[path.edges[at]], gone))]
         while (node := lattice.to[tail[-1]]) >= 0:
             tail.append(pick(lattice.others(node)))
-        paths.append(Path(draws[len(paths)], path.unit_of(at) + 1, hi, path, at, tail))
+        paths.append(Path(lattice, draws[len(paths)], path.unit_of(at) + 1, hi, path, at, tail))
         regions.append(split(paths[-1], at, (*gone, tail[0]), bound, False))
-    log_p = [float(lattice.log_p[path.edges].sum()) for path in paths]
+    log_p = [float(path.log_p.sum()) for path in paths]
     return [(path.edges, p, float(-np.expm1(-np.exp(min(p - bound, 50.0))))) for path, p in zip(paths, log_p)]
 
 
@@ -322,7 +334,7 @@ def segment(keys: Sequence[int | None], texts: Sequence[str], words: Vocabulary,
                  ] if names else []
     for i, key in enumerate(keys):
         if not sizes[i]:
-            yield key, 1, 0.0, 1.0, []
+            yield key, 1, 0.0, 1.0, np.zeros(0, np.int32)
             continue
         for s, (edges, log_p, inclusion) in enumerate(top_paths(lattice, draws, begin[i], begin[i + 1], int(roots[i]))):
             yield key, s + 1, log_p, inclusion, words.expand(lattice.piece[edges])
@@ -348,7 +360,7 @@ def sample_segmentations(docs: DataFrame, model_file: str, samples: int = 2, sha
         words = vocabulary(model_file, sharpness)
         for ids, texts in parts:
             columns = list(zip(*segment(ids, [t.decode() for t in texts], words, samples)))
-            yield [*columns, [words.model.decode(list(map(int, p))) for p in columns[4]]] if decoded else columns
+            yield [*columns, list(map(words.decode, columns[4]))] if decoded else columns
 
     return map_slices(docs.select(F.col(id_col).cast("long"), utf8(text_col)), work, schema, rows=512, size=SLICE_BYTES)
 
