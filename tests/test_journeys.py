@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.operators import bundles, journeys
+from tillroll.operators import bundles, journeys, prices, returns
 from tillroll.sources import tables
 
 RULES = [("High", 1, 8), ("Low", 2, 0)]
@@ -69,3 +69,34 @@ def test_many_excluded_codes(spark):
     codes = tables.excluded_codes_from(spark.range(5000).selectExpr("concat('P', id) AS stock_code"))
     df = spark.range(6000).selectExpr("concat('P', id) AS stock_code")
     assert len(codes) == 5000 and df.where(~df.stock_code.isin(codes)).count() == 1000
+
+
+def test_cancellations_take_the_oldest_purchases_left(spark):
+    rows = [("a", "p", "1", 5, "2011-01-01 09:00"), ("a", "p", "1", 1, "2011-01-01 09:00"), ("a", "p", "2", 4, "2011-02-01 09:00"),
+            ("a", "p", "C3", -7, "2011-02-01 09:00"),  # six of the first, one of the second
+            ("a", "p", "C4", -9, "2011-03-01 09:00"),  # three are left
+            ("a", "p", "5", 3, "2011-04-01 09:00"), ("a", "p", "C6", -2, "2011-05-01 09:00"), ("b", "p", "C7", -1, "2011-05-01 09:00"),
+            ("b", "p", "8", 1, "2011-06-01 09:00"), ("a", "", "9", 1, "2011-01-01 09:00"), ("a", "p", None, -1, "2011-06-01 09:00")]
+    raw = spark.createDataFrame(rows, "customer_id string, stock_code string, invoice_no string, quantity int, d string").withColumn(
+        "invoice_date", F.expr("to_timestamp_ntz(d)"))
+    got = {(r.customer_id, r.cancellation_no, r.purchase_no, r.units) for r in returns.cancellation_matches(raw).collect()}
+    assert got == {("a", "C3", "1", 6), ("a", "C3", "2", 1), ("a", "C4", "2", 3), ("a", "C4", None, 6), ("a", "C6", "5", 2),
+                   ("b", "C7", None, 1)}
+
+
+def test_price_periods_last_until_the_next_price(spark):
+    rows = [("p", "2011-01-05", 2.0, 1), ("p", "2011-01-06", 2.0, 1), ("p", "2011-01-07", 1.5, 4), ("p", "2011-03-01", 2.0, 1),
+            ("p", "2011-03-01", 1.0, 1), ("p", "2011-04-30", 3.0, 2), (None, "2011-04-30", 3.0, 2)]
+    df = spark.createDataFrame(rows, "stock_code string, d string, p double, quantity int").selectExpr(
+        "stock_code", "date(d) AS invoice_date", "CAST(p AS decimal(10,2)) AS unit_price", "quantity")
+    got = [tuple(str(v) for v in r) for r in prices.price_history(df).orderBy("valid_from").collect()]
+    assert got == [("p", "2011-01-01", "2011-03-31", "2.00", "5", "2", "0", "3.00"), ("p", "2011-04-01", "None", "3.00", "1", "0", "0", "0.00")]
+
+
+def test_customers_stay_active_for_28_days(spark):
+    df = lines(spark, [("a", "1", "x", "2011-01-01", 1.0), ("a", "2", "x", "2011-01-29", 1.0), ("b", "3", "x", "2011-01-02", 1.0),
+                       ("b", "4", "x", "2011-01-31", 1.0)])
+    got = {str(r.day): tuple(r)[1:] for r in journeys.rolling_active_customers(df).collect()}
+    assert len(got) == 31 and got["2011-01-01"] == (1, 1, 0) and got["2011-01-29"] == (2, 0, 0)
+    assert got["2011-01-30"] == (1, 0, 1) and got["2011-01-31"] == (2, 1, 0)
+    assert journeys.rolling_active_customers(df.limit(0)).count() == 0

@@ -38,6 +38,30 @@ def winback_triggers(cleaned: DataFrame, snapshot: dt.date | str = DEFAULT_SNAPS
                    & (F.col("returned_on").isNull() | (F.col("returned_on") >= F.col("trigger_date")))))
 
 
+def rolling_active_customers(cleaned: DataFrame, days: int = 28) -> DataFrame:
+    """For every calendar day, the customers who bought on it or in the ``days`` - 1 days before; who joined and dropped out.
+
+    A customer joins with a purchase that no other precedes by less than ``days`` + 1 days, and drops out ``days`` days
+    after a purchase that no other follows so soon. Counting these turns is exact and needs no set of
+    customers per day.
+    """
+    by_day = Window.partitionBy("customer_id").orderBy("day")
+    gaps = (cleaned.select("customer_id", F.col("invoice_date").cast("date").alias("day")).distinct()
+            .select("day", F.datediff("day", F.lag("day").over(by_day)).alias("since"),
+                    F.datediff(F.lead("day").over(by_day), "day").alias("until")))
+    joins, drops = F.coalesce(F.col("since") > days, F.lit(True)), F.coalesce(F.col("until") > days, F.lit(True))
+    turns = gaps.select(F.inline(F.array(
+        F.struct(F.col("day"), joins.cast("long").alias("joined"), F.lit(0).cast("long").alias("dropped")),
+        F.struct(F.date_add("day", days).alias("day"), F.lit(0).cast("long").alias("joined"), drops.cast("long").alias("dropped")))))
+    # One row per day from here on.
+    daily = reliable_checkpoint(turns.groupBy("day").agg(F.sum("joined").alias("joined"), F.sum("dropped").alias("dropped")))
+    span = daily.agg(F.min("day").alias("first"), F.date_sub(F.max("day"), days).alias("last")).where("first is not null")
+    calendar = span.select(F.explode(F.sequence("first", "last")).alias("day"))
+    return (calendar.join(daily, "day", "left").fillna(0, ["joined", "dropped"])
+            .select("day", F.sum(F.col("joined") - F.col("dropped")).over(Window.orderBy("day")).alias("active_customers"),
+                    "joined", "dropped"))
+
+
 def second_purchase_curve(cleaned: DataFrame, snapshot: dt.date | str = DEFAULT_SNAPSHOT) -> DataFrame:
     """Share of customers who bought again within so many days of their first purchase (Kaplan-Meier).
 

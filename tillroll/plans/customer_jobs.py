@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import bundles, journeys
+from tillroll.operators import bundles, journeys, lifetime, prices, returns
 from tillroll.plans import inputs
 from tillroll.sources import tables
 
@@ -27,3 +27,26 @@ def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products bought together on one invoice, to choose bundles."""
     return bundles.product_bundles(inputs.cleaned(spark, data_dir))
+
+
+def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers active in the last 28 days, day by day, to spot a shrinking base early."""
+    return journeys.rolling_active_customers(inputs.cleaned(spark, data_dir))
+
+
+def cancellation_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purchases that each cancellation undoes, to take returned spend out of customer value."""
+    return returns.cancellation_matches(inputs.raw_transactions(spark, data_dir))
+
+
+def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's list prices over time and what was sold off-price, to see what discounts cost."""
+    return prices.price_history(inputs.cleaned(spark, data_dir))
+
+
+def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases and spend expected of each customer in the next 90 days, to decide who deserves retention spending.
+
+    The fitted parameters and their log-likelihood are logged.
+    """
+    return lifetime.lifetime_value(inputs.cleaned(spark, data_dir))

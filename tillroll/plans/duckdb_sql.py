@@ -683,7 +683,62 @@ SELECT product_a, product_b, invoices, 100 * invoices / a.n AS a_to_b_pct, 100 *
        invoices * (SELECT count(DISTINCT invoice_no) FROM items) / (a.n * b.n) AS lift
 FROM pairs JOIN held a ON a.stock_code = product_a JOIN held b ON b.stock_code = product_b"""
 
+ROLLING_ACTIVE_CUSTOMERS = f"""WITH {_RAW},{_CLEANED},
+days AS (SELECT CAST(range AS DATE) AS day
+         FROM range((SELECT min(invoice_date) FROM cleaned), (SELECT max(invoice_date) + 1 FROM cleaned), INTERVAL 1 DAY)),
+active AS (SELECT DISTINCT day, customer_id FROM days JOIN (SELECT DISTINCT customer_id, invoice_date FROM cleaned)
+           ON invoice_date BETWEEN day - 27 AND day)
+SELECT day, (SELECT count(*) FROM active a WHERE a.day = d.day) AS active_customers,
+       (SELECT count(*) FROM active a ANTI JOIN active b ON b.customer_id = a.customer_id AND b.day = a.day - 1
+        WHERE a.day = d.day) AS joined,
+       (SELECT count(*) FROM active a ANTI JOIN active b ON b.customer_id = a.customer_id AND b.day = a.day + 1
+        WHERE a.day = d.day - 1) AS dropped
+FROM days d"""
+
+PRICE_HISTORY = f"""WITH {_RAW},{_CLEANED},
+lines AS (SELECT *, CAST(date_trunc('month', invoice_date) AS DATE) AS month FROM cleaned WHERE stock_code IS NOT NULL),
+months AS (SELECT stock_code, month, unit_price AS list_price FROM lines GROUP BY stock_code, month, unit_price
+           QUALIFY row_number() OVER (PARTITION BY stock_code, month ORDER BY count(*) DESC, unit_price DESC) = 1),
+starts AS (SELECT stock_code, month, list_price FROM months
+           QUALIFY list_price IS DISTINCT FROM lag(list_price) OVER (PARTITION BY stock_code ORDER BY month)),
+periods AS (SELECT stock_code, month AS valid_from, list_price,
+                   lead(month) OVER (PARTITION BY stock_code ORDER BY month) - 1 AS valid_to FROM starts)
+SELECT stock_code, valid_from, valid_to, list_price, count(*) AS lines,
+       count(*) FILTER (unit_price < list_price) AS below_list, count(*) FILTER (unit_price > list_price) AS above_list,
+       CAST(coalesce(sum((list_price - unit_price) * quantity) FILTER (unit_price < list_price), 0) AS DECIMAL(18,2)) AS discount
+FROM periods JOIN lines USING (stock_code) WHERE invoice_date BETWEEN valid_from AND coalesce(valid_to, DATE '9999-01-01')
+GROUP BY ALL"""
+
+# Cancellations are served one after the other, as a list of what each purchase still holds.
+CANCELLATION_MATCHES = f"""WITH RECURSIVE {_RAW},
+entries AS (SELECT customer_id, stock_code, invoice_no, starts_with(invoice_no, 'C') AS back, abs(sum(quantity)) AS units,
+                   min(invoice_date) AS t
+            FROM raw WHERE invoice_no <> '' AND stock_code <> '' AND customer_id <> '' AND quantity <> 0
+                       AND starts_with(invoice_no, 'C') = (quantity < 0) GROUP BY ALL),
+sales AS (SELECT customer_id, stock_code, list({{'nr': invoice_no, 't': t}} ORDER BY t, invoice_no) AS sale,
+                 list(units ORDER BY t, invoice_no) AS held FROM entries WHERE NOT back GROUP BY ALL),
+returns AS (SELECT *, row_number() OVER (PARTITION BY customer_id, stock_code ORDER BY t, invoice_no) AS k FROM entries WHERE back),
+served AS (
+  SELECT customer_id, stock_code, 0 AS k, coalesce(sale, []) AS sale, coalesce(held, []) AS held, [] :: HUGEINT[] AS taken,
+         NULL :: VARCHAR AS nr, NULL :: TIMESTAMP AS t, 0 :: HUGEINT AS units
+  FROM (SELECT DISTINCT customer_id, stock_code FROM returns) LEFT JOIN sales USING (customer_id, stock_code)
+  UNION ALL
+  SELECT customer_id, stock_code, k, sale, list_transform(held, lambda h, i: h - taken[i]), taken, nr, t, units
+  FROM (SELECT s.customer_id, s.stock_code, r.k, s.sale, s.held, r.invoice_no AS nr, r.t, r.units,
+               list_transform(s.held, lambda h, i: CASE WHEN s.sale[i].t > r.t THEN 0 ELSE
+                 greatest(0, least(h, r.units - coalesce(list_sum(s.held[:i - 1]), 0))) END) AS taken
+        FROM served s JOIN returns r ON r.customer_id = s.customer_id AND r.stock_code = s.stock_code AND r.k = s.k + 1)),
+pairs AS (SELECT customer_id, stock_code, nr, t, unnest(sale) AS sale, unnest(taken) AS units FROM served WHERE k > 0)
+SELECT customer_id, stock_code, nr AS cancellation_no, t AS cancelled_at, sale.nr AS purchase_no, sale.t AS purchased_at,
+       CAST(units AS BIGINT) AS units FROM pairs WHERE units > 0
+UNION ALL
+SELECT customer_id, stock_code, nr, t, NULL, NULL, CAST(units - coalesce(list_sum(taken), 0) AS BIGINT)
+FROM served WHERE k > 0 AND units > coalesce(list_sum(taken), 0)"""
+
 QUERIES.update({
+    "rolling_active_customers": ROLLING_ACTIVE_CUSTOMERS,
+    "price_history": PRICE_HISTORY,
+    "cancellation_matches": CANCELLATION_MATCHES,
     "winback_triggers": WINBACK_TRIGGERS,
     "second_purchase_curve": SECOND_PURCHASE_CURVE,
     "segment_migration": SEGMENT_MIGRATION,
