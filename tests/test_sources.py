@@ -19,15 +19,15 @@ def test_csv_export_maps_by_position_and_types_leniently(spark):
     # Made-up export lines; headers differ from the canonical names on purpose.
     with open(os.path.join(folder, "export.csv"), "w", encoding="utf-8") as fh:
         fh.write("Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country\n")
-        fh.write("536365,85123A,MUG,6.0,2010-12-01 08:26:00,2.55, 17850 ,United Kingdom\n")
-        fh.write("536366,22633,HAND WARMER,12 pcs,2010-12-01 08:28:00,abc,nan,France\n")
+        fh.write("700101,40417K,MUG,6.0,2010-12-01 08:26:00,2.55, 90210 ,United Kingdom\n")
+        fh.write("700102,40533,HAND WARMER,12 pcs,2010-12-01 08:28:00,abc,nan,France\n")
     df = tables.read_export_csv(spark, folder)
     assert df.columns == ["invoice_no", "stock_code", "description", "quantity", "invoice_date", "unit_price",
                           "customer_id", "country"]
     raw = {r.invoice_no: r for r in cleaning.raw_transactions(df).collect()}
-    assert raw["536365"].quantity == 6 and raw["536365"].unit_price == Decimal("2.55")
-    assert raw["536365"].customer_id == "17850" and raw["536365"].invoice_date == dt.datetime(2010, 12, 1, 8, 26)
-    assert raw["536366"].quantity is None and raw["536366"].unit_price is None and raw["536366"].customer_id is None
+    assert raw["700101"].quantity == 6 and raw["700101"].unit_price == Decimal("2.55")
+    assert raw["700101"].customer_id == "90210" and raw["700101"].invoice_date == dt.datetime(2010, 12, 1, 8, 26)
+    assert raw["700102"].quantity is None and raw["700102"].unit_price is None and raw["700102"].customer_id is None
 
 
 def test_rename_needs_eight_columns(spark):

@@ -26,19 +26,19 @@ FUNNEL_STEPS = ("raw", "no_cancellation", "has_customer", "positive_quantity_pri
                 "product_code", "no_test")
 
 
-def rename_by_position(df: DataFrame) -> DataFrame:
-    """Give the first eight columns of an export their canonical names, whatever their headers."""
+def rename_by_position(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Give the first eight columns of an export their canonical names, whatever their headers; ``keep`` names others to carry along."""
     if len(df.columns) < len(RAW_COLUMNS):
         raise ValueError(f"expected at least {len(RAW_COLUMNS)} columns, found {len(df.columns)}")
-    return df.select(*[F.col(f"`{c}`").alias(n) for c, n in zip(df.columns, RAW_COLUMNS)])
+    return df.select(*[F.col(f"`{c}`").alias(n) for c, n in zip(df.columns, RAW_COLUMNS)], *keep)
 
 
-def coerce_types(df: DataFrame) -> DataFrame:
+def coerce_types(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Type text columns of an export as landed lines.
 
     Numbers are lenient (a bad value becomes null; quantities go through a
     decimal so ``6.0`` reads as 6); the invoice time must parse, and a bad
-    value raises.
+    value raises. ``keep`` names columns to carry along.
     """
     return df.select(
         F.col("invoice_no").cast("string"), F.col("stock_code").cast("string"),
@@ -46,7 +46,7 @@ def coerce_types(df: DataFrame) -> DataFrame:
         F.col("quantity").cast("string").try_cast("decimal(38,10)").try_cast("int").alias("quantity"),
         F.to_timestamp_ntz(F.col("invoice_date").cast("string")).alias("invoice_date"),
         F.col("unit_price").cast("string").try_cast("double").alias("unit_price"),
-        F.col("customer_id").cast("string"), F.col("country").cast("string"))
+        F.col("customer_id").cast("string"), F.col("country").cast("string"), *keep)
 
 
 def raw_transactions(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -1,10 +1,11 @@
-"""Workbook ingest job: decode every uploaded spreadsheet and land the raw lines."""
+"""Ingest jobs: uploaded spreadsheets and delimited text exports become the raw transaction table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.config import DEFAULT_SHEET
+from tillroll.plans import stages
 from tillroll.session import work_dir
 from tillroll.sources import sinks, tables, workbooks
 
@@ -27,3 +28,11 @@ def land_workbooks(spark: SparkSession, data_dir: str, out_path: str, sheet: str
 def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the default sheet of every workbook in a fresh folder and return the stored lines."""
     return land_workbooks(spark, data_dir, work_dir(spark, "raw-transactions"))
+
+
+def land_delimited_exports(spark: SparkSession, exports: str, out_path: str) -> DataFrame:
+    """Write the lines of all delimited exports in a folder as the typed raw transaction table, a full refresh.
+
+    Raises if the stored row count differs from the number of rows read.
+    """
+    return stages.store_lines(tables.read_export_csv(spark, exports, with_source=True), out_path, keep=["source_file"])

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll import schemas
 from tillroll.config import DEFAULT_COUNTRY, PIPELINE, Profile, profile_named
@@ -25,19 +26,25 @@ def _typed(df: DataFrame, schema) -> DataFrame:
 
 
 def store_raw(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Typed raw transactions of the landed lines, stored as by :func:`store_lines`."""
+    return store_lines(tables.read_invoice_lines(spark, data_dir), path)
+
+
+def store_lines(lines: DataFrame, path: str, keep: Sequence[str] = ()) -> DataFrame:
     """Typed raw transactions written as a full refresh, with the post-load row count check.
 
     The landed rows are counted as they flow into the write (an observed
-    metric), so the check costs no second scan of the input.
+    metric), so the check costs no second scan of the input. ``keep`` names
+    landed text columns to store as well.
     """
-    lines = tables.read_invoice_lines(spark, data_dir)
     seen = Observation("landed")
-    stored = sinks.write_table(cleaning.raw_transactions(lines).observe(seen, F.count(F.lit(1)).alias("rows")), path)
+    stored = sinks.write_table(cleaning.raw_transactions(lines, keep).observe(seen, F.count(F.lit(1)).alias("rows")), path)
     landed, got = seen.get["rows"], stored.count()
     if landed != got:
         raise RuntimeError(f"post-load check failed: {landed} lines landed, {got} stored")
     log.info("raw_transactions: %d rows", got)
-    return spark.read.schema(schemas.RAW_TRANSACTIONS).parquet(path)
+    schema = T.StructType([*schemas.RAW_TRANSACTIONS.fields, *[T.StructField(c, T.StringType()) for c in keep]])
+    return lines.sparkSession.read.schema(schema).parquet(path)
 
 
 def store_cleaned(raw: DataFrame, excluded_codes: Sequence[str], path: str,

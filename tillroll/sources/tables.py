@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
+from tillroll.operators.cleaning import coerce_types, rename_by_position
+
+# What an empty unquoted field is read as before it becomes null; no export holds this character.
+MISSING = "\x00"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -55,12 +59,18 @@ def read_segment_rules(spark: SparkSession, data_dir: str) -> list[tuple[str, in
     return segment_rules_from(read_table(spark, data_dir, "segment_rules"))
 
 
-def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Lines from CSV exports with a header row: columns mapped by position, then typed.
+def read_export_csv(spark: SparkSession, path: str, with_source: bool = False) -> DataFrame:
+    """Lines from delimited exports with a header row: columns mapped by position, then typed.
 
-    Every column is read as text first (no schema inference); see
-    :func:`tillroll.operators.cleaning.coerce_types` for the typing rules.
+    Texts come back as they were written: quoted ones may hold delimiters, doubled quotes and line breaks, white space
+    stays, and a quoted empty text is told from a missing value. Every column is read as text first (no schema
+    inference); see :func:`tillroll.operators.cleaning.coerce_types` for the typing rules. ``with_source`` adds
+    ``source_file``: the value of a folder named ``source_file=...``, else the file's path. A file whose texts may hold
+    line breaks can't be split, so one task reads it, as a stream.
     """
-    from tillroll.operators.cleaning import coerce_types, rename_by_position
-    text = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    return coerce_types(rename_by_position(text))
+    names = [f"c{i}" for i in range(len(schemas.RAW_COLUMNS))]
+    text = (spark.read.schema(", ".join(f"{c} string" for c in [*names, "source_file"]))
+            .option("header", True).option("multiLine", True).option("escape", '"').option("nullValue", MISSING).csv(path))
+    text = text.withColumn("source_file", F.coalesce("source_file", F.col("_metadata.file_path")))
+    keep = ["source_file"] if with_source else []
+    return coerce_types(rename_by_position(text, keep), keep)
