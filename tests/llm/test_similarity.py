@@ -72,6 +72,18 @@ def test_repeated_lines_go_but_for_the_first(spark):
     assert line_dedup.remove_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_single_repeated_lines_stay(spark):
+    texts = ["one\nReferences\n\nalpha", "two\nReferences\n\nbeta", "three\n\n \n\nReferences", "x\n\nx\n\nx\n\nx", "alpha\n\nReferences\n\ny"]
+    out = line_dedup.remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in out} == dict(enumerate(texts)) | {3: "x\n\nx\n\n"}
+
+
+def test_blank_lines_inside_a_passage_go_with_it(spark):
+    texts = ["a\n\nfirst line\n\nsecond line\n\nb", "c\n\nfirst line\nsecond line\n\nd"]
+    out = line_dedup.remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in out} == {0: texts[0], 1: "c\n\nd"}
+
+
 def test_short_passages_go_from_every_later_copy(spark):
     passages = {n: "".join(f"{PASSAGE} {n} {i} {PASSAGE} {PASSAGE}\n" for i in range(n)) for n in range(2, 6)}
     rows = [(10 * n + k, f"before {n} {k}\n{p}after {n} {k}") for n, p in passages.items() for k in range(10)]

@@ -1,6 +1,7 @@
 """Removal of multi-line passages that repeat anywhere in a corpus.
 
-A window of two lines moves over each text line by line. A passage repeats
+A window of two lines moves over each text line by line, blank lines left out,
+so a heading or any other single line is never a passage. A passage repeats
 exactly if all its windows do, whatever stands before or after it, so the
 lines of every window that occurred before are cut out. The first occurrence of
 a window, by id and then by place, stays, and so does that of every line.
@@ -23,11 +24,9 @@ WINDOW_LINES = 2
 
 
 def windows(text: bytes, digest: Callable[[bytes], bytes] = xxhash.xxh3_128_digest) -> list[tuple[int, bytes]]:
-    """(first line number, both lines' digests) of every two neighbouring lines that aren't both blank."""
-    lines = text.removesuffix(b"\n").split(b"\n")
-    digests = [digest(line) for line in lines]
-    full = [bool(line.strip()) for line in lines]
-    return [(i, digests[i] + digests[i + 1]) for i in range(len(lines) - 1) if full[i] or full[i + 1]]
+    """(first line's number, both lines' digests) of every two neighbouring lines; blank lines aren't counted."""
+    digests = [digest(line) for line in text.split(b"\n") if line.strip()]
+    return [(i, a + b) for i, (a, b) in enumerate(zip(digests, digests[1:]))]
 
 
 def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -97,11 +96,12 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def _without(text: str, starts: set[int]) -> str:
-    """The text without the windows at ``starts``; further blank lines after a removed one go with it."""
-    kept, blank_gone = [], False
-    for i, line in enumerate(re.findall(r"[^\n]*\n|[^\n]+", text)):
-        gone = i in starts or i - 1 in starts or (blank_gone and not line.strip())
-        blank_gone = gone and not line.strip()
+    """The text without the windows that begin at ``starts``, each line with the blank ones after it."""
+    kept, number, gone = [], -1, False
+    for line in re.findall(r"[^\n]*\n|[^\n]+", text):
+        if line.encode().strip():
+            number += 1
+            gone = number in starts or number - 1 in starts
         if not gone:
             kept.append(line)
     return "".join(kept)
