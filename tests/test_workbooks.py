@@ -7,6 +7,7 @@ import io
 import re
 import zipfile
 
+from tillroll.sources import workbooks
 from tillroll.sources.workbooks import decode_sheet, read_sheet
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
@@ -80,3 +81,10 @@ def test_read_sheet_in_spark(spark):
     out = read_sheet(files, "Year 2010-2011", partitions=2)
     assert out.count() == 6
     assert sorted({r.source_file for r in out.collect()}) == ["a.xlsx", "b.xlsx"]
+
+
+def test_phonetic_readings_are_no_text():
+    from xml.etree import ElementTree
+    main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    for xml, text in (("<t>ABC</t><rPh sb='0' eb='3'><t>xyz</t></rPh>", "ABC"), ("<r><t>A </t></r><r><rPr/><t>B</t></r><rPh><t>x</t></rPh>", "A B")):
+        assert workbooks._text_of(ElementTree.fromstring(f"<si {main}>{xml}</si>")) == text

@@ -52,7 +52,9 @@ def _column_index(letters: str) -> int:
 
 
 def _text_of(si) -> str:
-    return "".join(t.text or "" for t in si.iter(f"{_MAIN}t"))
+    """A cell's text, whole or in formatted runs; phonetic readings beside it aren't part of it."""
+    runs = [si, *si.iter(f"{_MAIN}r")]
+    return "".join(t.text or "" for run in runs for t in run.findall(f"{_MAIN}t"))
 
 
 def _sheet_part(z: zipfile.ZipFile, sheet: str) -> str | None:
