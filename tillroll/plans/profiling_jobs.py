@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.config import NOTEBOOK, SQL
-from tillroll.operators import cleaning, profiling
+from tillroll.operators import cleaning, names, profiling
 from tillroll.plans import inputs
 from tillroll.sources import tables
 
@@ -51,3 +51,8 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.monthly_revenue(inputs.cleaning_input(spark, data_dir, NOTEBOOK))
 
+
+
+def product_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Descriptions that look like a mistyped form of a more common one, to clean up product names."""
+    return names.product_name_variants(tables.read_invoice_lines(spark, data_dir))
