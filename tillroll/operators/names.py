@@ -8,33 +8,22 @@ from pyspark.sql import functions as F
 from tillroll.session import reliable_checkpoint
 
 
-def _bounds(length: Column, part: int, parts: int) -> tuple[Column, Column]:
-    """Where a part of a text of some length begins (from 0), and its length."""
-    begin, end = F.floor(length * part / parts), F.floor(length * (part + 1) / parts)
-    return begin, end - begin
-
-
-def _pieces(names: DataFrame, edits: int) -> DataFrame:
-    """Each name cut into one part more than there may be edits: one part at least comes through unchanged."""
-    size, parts = F.length("upper"), edits + 1
-    pieces = []
-    for k in range(parts):
-        begin, length = _bounds(size, k, parts)
-        pieces.append(F.struct(F.lit(k).alias("part"), size.alias("size"), F.substring("upper", begin + 1, length).alias("piece")))
-    return names.select("stock_code", "id", "upper", F.inline(F.array(*pieces)))
-
-
-def _places(names: DataFrame, edits: int) -> DataFrame:
-    """Where each name would hold the parts of others that differ from it by a few edits: each moves by no more than their number."""
-    size, parts, places = F.length("upper"), edits + 1, []
-    for longer in range(-edits, edits + 1):
-        for k in range(parts):
-            begin, length = _bounds(size + longer, k, parts)
-            for shift in range(-edits, edits + 1):
-                fits = (size + longer >= 0) & (begin + shift >= 0) & (begin + shift + length <= size)
-                places.append(F.when(fits, F.struct(F.lit(k).alias("part"), (size + longer).alias("size"),
-                                                    F.substring("upper", begin + shift + 1, length).alias("piece"))))
-    return names.select("stock_code", "id", "upper", F.inline(F.array_distinct(F.filter(F.array(*places), lambda p: p.isNotNull()))))
+def _parts(names: DataFrame, edits: int, moved: int) -> DataFrame:
+    """Parts of each name, cut into one more than there may be edits: one part at least comes through unchanged.
+
+    With ``moved`` above zero, the name is cut as others would be whose length differs by up to as many characters,
+    and each part is taken from up to as many places to either side.
+    """
+    def each(low: int, high: int) -> Column:
+        return F.explode(F.sequence(F.lit(low), F.lit(high)))
+
+    length = F.length("upper")
+    cut = (names.select("stock_code", "id", "upper", each(-moved, moved).alias("longer"))
+           .select("stock_code", "id", "upper", (length + F.col("longer")).alias("size"), each(0, edits).alias("part")).where("size >= 0"))
+    begin, end = (F.floor(F.col("size") * (F.col("part") + k) / (edits + 1)).cast("int") for k in (0, 1))
+    placed = (cut.select("stock_code", "id", "upper", "size", "part", (end - begin).alias("long"), begin.alias("begin"), each(-moved, moved).alias("shift"))
+              .select("*", (F.col("begin") + F.col("shift")).alias("at")).where((F.col("at") >= 0) & (F.col("at") + F.col("long") <= length)))
+    return placed.select("stock_code", "id", "upper", "size", "part", F.substring("upper", F.col("at") + 1, F.col("long")).alias("piece")).distinct()
 
 
 def product_name_variants(lines: DataFrame, edits: int = 2) -> DataFrame:
@@ -49,9 +38,9 @@ def product_name_variants(lines: DataFrame, edits: int = 2) -> DataFrame:
                                 .groupBy("stock_code", "description").agg(F.count(F.lit(1)).alias("lines"))
                                 .withColumn("id", F.monotonically_increasing_id()).withColumn("upper", F.upper("description")))
     several = names.join(names.groupBy("stock_code").count().where("count > 1").select("stock_code"), "stock_code", "left_semi")
-    other = _pieces(several, edits).select("stock_code", "part", "size", "piece", F.col("id").alias("other"), F.col("upper").alias("other_upper"))
+    other = _parts(several, edits, 0).select("stock_code", "part", "size", "piece", F.col("id").alias("other"), F.col("upper").alias("other_upper"))
     distance = F.levenshtein("upper", "other_upper", edits)
-    near = (_places(several, edits).join(other, ["stock_code", "part", "size", "piece"]).where("id <> other")
+    near = (_parts(several, edits, edits).join(other, ["stock_code", "part", "size", "piece"]).where("id <> other")
             .select("id", "other", distance.alias("edits")).where("edits >= 0").distinct())
     counted = names.select("id", "stock_code", "description", "lines")
     better = (near.join(counted, "id")
