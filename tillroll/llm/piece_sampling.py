@@ -31,7 +31,7 @@ SPACE = "▁"
 CODES = 1 << 21  # code points
 PLACES = 64
 SLOTS = 1 << 20
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 3 << 18
 
 
 def _slot(keys: np.ndarray) -> np.ndarray:
