@@ -36,6 +36,27 @@ def test_licenses(spark):
     assert [(out[i].labels, out[i].score) for i in (2, 4)] == [("", 0.0)] * 2
 
 
+def test_many_notices_in_a_long_text():
+    words = [b"mit", b"license"] * 500_000
+    places = license_scan.phrase_places(words, {"mit license": "mit", "license mit": "other"})
+    assert sorted(p for p, _ in places) == list(range(999_999)) and places[7] == (14, "mit")
+
+
+def test_templates_equal_plain_containment():
+    random = np.random.default_rng(5)
+    templates = {str(k): " ".join(f"w{i}" for i in random.choice(40, 12)) for k in range(8)}
+    index = license_scan.TemplateIndex(templates, {b"w%d" % i: int(random.integers(1, 9)) for i in range(30)}, 0.8)
+    found = 0
+    for _ in range(500):
+        words = [b"w%d" % i for i in random.choice(40, random.integers(1, 60))]
+        blocks = [set(words[at:at + 24]) for at in range(0, max(1, len(words) - 12), 12)]
+        shares = {k: max(len(set(t.encode().split()) & b) / len(set(t.split())) for b in blocks) for k, t in templates.items()}
+        expected = {k: s for k, s in shares.items() if s >= 0.8}
+        assert index.matches(words) == pytest.approx(expected)
+        found += len(expected)
+    assert found > 20
+
+
 def test_token_counts_equal_the_tokenizer(spark):
     from tokenizers import Tokenizer
     path = tokenizer("byte_bpe_50k.json")
@@ -89,10 +110,23 @@ def test_forward_and_expected_counts_equal_the_plain_recursion():
     assert np.allclose(emitted, hidden_markov.expected_counts(model, symbols, sizes)[2])
 
 
-def test_likelihood_of_known_and_unknown_words(spark):
+def test_training_reads_all_texts(spark):
+    # Two kinds of made-up texts, each longer than those the start values come from.
+    texts = [" ".join(f"{kind}{(i * k) % 7}" for k in range(6000)) for i in range(1, 7) for kind in "ab"]
+    assert min(map(len, texts)) > 0.8 * hidden_markov.START_BYTES
+    docs = texts_of(spark, texts)
+    out = hidden_markov.score_likelihood(docs, F.lit(True), states=2).collect()
+    # The model knows which kind a text is of; independent words don't, which costs one bit a word.
+    assert all(r.score - r.base_score > 0.9 * 6000 * math.log10(2) for r in out)
+    assert hidden_markov.score_likelihood(docs.limit(0), F.lit(True)).count() == 0
+    assert all(r.n_known == 0 for r in hidden_markov.score_likelihood(docs, F.lit(False)).collect())
+
+
+@pytest.mark.parametrize("symbols, known", [(2, 2), (1, 9), (9, 9), (0, 0)])
+def test_likelihood_of_known_and_unknown_words(spark, symbols, known):
     texts = ["a b a", "A  c", None, "b zz zz", "a"]
     docs = texts_of(spark, texts)
-    out = {r.doc_id: r for r in hidden_markov.score_likelihood(docs, F.col("doc_id") < 3, states=2, symbols=2).collect()}
+    out = {r.doc_id: r for r in hidden_markov.score_likelihood(docs, F.col("doc_id") < 3, states=2, symbols=symbols, known_words=known).collect()}
     count = {"a": 3, "b": 1, "c": 1, "": 3}  # training words and the ends of three texts
     for i, text in enumerate(texts):
         tokens = (text or "").lower().split() + [""]
@@ -113,6 +147,11 @@ def test_quality_learns_style_and_shrinks_small_sites(spark):
     assert kept & set(range(200)) == set(range(60))
     shares = {r.source: r.s for r in site_quality.score_quality(docs, model).select("source", F.col("quality.site_share").alias("s")).collect()}
     assert shares["bad.example"] < shares["new.example"] < shares["good.example"]
+    # The only document of a site says nothing about it: its share is the corpus's.
+    plain = docs.where("source <> 'new.example'")
+    lone = [plain.union(spark.createDataFrame([(300, text, "lone.example", "a")], plain.schema)) for text in (good[0][1], bad[0][1])]
+    of_lone = [site_quality.score_quality(d, model).where("doc_id = 300").first().quality.site_share for d in lone]
+    assert abs(of_lone[0] - of_lone[1]) < 0.02
     assert site_quality.keep_good(docs.limit(0), model).count() == 0
 
 
@@ -127,6 +166,24 @@ def test_misspelt_terms_and_quotations():
     assert matcher.score(b'They wrote that "he is a moron" in the report') == pytest.approx(0.18)
 
 
+def test_misspellings_equal_plain_edits():
+    # Made-up terms; short ones are matched exactly, whatever longer ones the lexicon holds.
+    random = np.random.default_rng(3)
+    terms = {"".join(random.choice(list("abc"), n)): float(n) / 10 for n in (3, 4, 5, 5, 6, 6, 7)}
+    matcher = toxicity.Matcher(toxicity.Lexicon(terms))
+
+    def edits(t: str) -> set[str]:
+        cuts = [(t[:i], t[i:]) for i in range(len(t) + 1)]
+        return {a + c + b[k:] for a, b in cuts for c in ("", *"abc") for k in (0, 1)} | {a + b[1] + b[0] + b[2:] for a, b in cuts if len(b) > 1}
+
+    near = {t: edits(t) for t in terms if len(t) >= toxicity.MIN_FUZZY}
+    for n in range(2, 9):
+        for word in {"".join(random.choice(list("abc"), n)) for _ in range(300)}:
+            values = [terms[t] for t, words in near.items() if word in words]
+            expected = (terms[word], False) if word in terms else (max(values), True) if values else None
+            assert matcher.look_up(word.encode()) == expected, word
+
+
 def test_swapped_letters_and_misspelt_inflected_forms():
     # Made-up counts: the stem stands in clearly more documents than each of its words.
     terms = toxicity.without_overlap({"idio*": (90, 0.9), "idiot": (40, 0.9), "idiotic": (30, 0.9), "idiots": (30, 0.9), "idioti*": (30, 0.9)})

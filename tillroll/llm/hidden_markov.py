@@ -1,9 +1,13 @@
 """A hidden Markov language model over words, trained and scored on whole documents.
 
 The most frequent words are the model's symbols; all others share one more,
-and are told apart within it by their counts. Only this last factor needs the
-counts of rare words, and it is the same in every state, so it is added by a
-join and no table of all words is ever held in memory.
+and are told apart within it by their counts. This last factor is the same in
+every state. Tasks hold the counts of frequent words alone; those of rare words
+are added by a join, so no table of all words is ever held in memory.
+
+Every round of training reads the whole training set: each task sums what it
+expects of its texts, and the sums, whose size doesn't depend on the texts,
+give the next model. Rounds go on until the likelihood settles.
 
 Texts are cut into stretches that advance side by side. A stretch maps the
 state before it to the state after it, and these maps are chained, so forward
@@ -12,26 +16,32 @@ probabilities are exact for texts of any length.
 
 from __future__ import annotations
 
+import logging
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import chain, repeat
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrow import map_slices, utf8
 from tillroll.session import reliable_checkpoint
 
 STATES = 6
-SYMBOLS = 65_536
-START_DOCS = 1_000
+SYMBOLS = 8_192
+KNOWN_WORDS = 65_536
+KNOWN_BYTES = 64  # longer words count as rare, which bounds the table of known ones
+SETTLED = 0.02  # nats a token
+START_DOCS, START_BYTES = 1_000, 20_000
 START_ROUNDS = 12
 STRETCH = 64
 END = b""  # no word is empty
 COUNTED = 200_000
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Model:
@@ -88,10 +98,10 @@ def forward(model: Model, parts: Stretches, n_texts: int) -> tuple[np.ndarray, n
     return total, maps, before
 
 
-def expected_counts(model: Model, symbols: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Baum-Welch: expected starts, transitions and emissions over whole texts."""
+def expected_counts(model: Model, symbols: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+    """Baum-Welch: expected starts, transitions and emissions over whole texts, and their log likelihood."""
     parts, states = Stretches(symbols, sizes), len(model.start)
-    _, maps, before = forward(model, parts, len(sizes))
+    likelihood, maps, before = forward(model, parts, len(sizes))
     after, later = np.ones_like(before), np.ones((len(sizes), states))
     for texts, places in reversed(parts.rounds):
         after[places] = later[texts]
@@ -103,12 +113,11 @@ def expected_counts(model: Model, symbols: np.ndarray, sizes: np.ndarray) -> tup
         if t == 0:
             state[parts.first] = before[parts.first]
         seen.append(_scaled(state * model.emit[parts.at(t)], (1,))[0])
-    starts, steps, emitted = np.zeros(states), np.zeros((states, states)), np.zeros_like(model.emit)
+    starts, steps = np.zeros(states), np.zeros((states, states))
     for t in reversed(range(len(parts.running))):
         n = parts.running[t]
         share, _ = _scaled(seen[t + 1] * after[:n], (1,))
-        for s in range(states):
-            emitted[:, s] += np.bincount(parts.at(t), share[:, s], len(model.emit))
+        seen[t + 1] = share  # what was there isn't needed again
         weight = model.emit[parts.at(t)] * after[:n]
         inner = ~parts.first if t == 0 else slice(None)
         if t == 0:
@@ -117,7 +126,9 @@ def expected_counts(model: Model, symbols: np.ndarray, sizes: np.ndarray) -> tup
         steps += model.step * (previous.T @ (w / ((previous @ model.step) * w).sum(axis=1, keepdims=True)))
         back = weight @ model.step.T
         after[:n] = back / back.sum(axis=1, keepdims=True)
-    return starts, steps, emitted
+    met = np.concatenate([parts.at(t) for t in range(len(parts.running))])
+    emitted = [np.bincount(met, np.concatenate([share[:, s] for share in seen[1:]]), len(model.emit)) for s in range(states)]
+    return starts, steps, np.stack(emitted, axis=1), float(likelihood.sum())
 
 
 def estimate(starts: np.ndarray, steps: np.ndarray, emitted: np.ndarray, symbol_share: np.ndarray) -> Model:
@@ -133,9 +144,10 @@ def first_model(symbols: np.ndarray, sizes: np.ndarray, symbol_share: np.ndarray
     random = np.random.default_rng(0)
     owner = np.repeat(random.integers(0, states, len(sizes)), sizes)
     emitted = np.stack([np.bincount(symbols[owner == s], minlength=len(symbol_share)) for s in range(states)], axis=1)
-    model = estimate(np.ones(states), 200.0 * np.eye(states) + 1, emitted.astype(float), symbol_share)
+    # Without any texts, chance alone tells the states apart.
+    model = estimate(np.ones(states), 200.0 * np.eye(states) + 1, emitted + random.random(emitted.shape), symbol_share)
     for _ in range(START_ROUNDS if len(sizes) else 0):
-        model = estimate(*expected_counts(model, symbols, sizes), symbol_share)
+        model = estimate(*expected_counts(model, symbols, sizes)[:3], symbol_share)
     return model
 
 
@@ -160,72 +172,109 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return map_slices(texts, work, {"word": "binary", "n": "long"}).groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def frequent_words(counts: DataFrame, most: int) -> list[Row]:
+    """The most frequent words with their counts, commonest first: at most ``most``, equal counts all in or all out."""
+    short = counts.where(F.octet_length("word").between(1, KNOWN_BYTES))
+    # One row for each count that occurs: few, however many words there are.
+    upto = F.sum("words").over(Window.orderBy(F.desc("n")))
+    least = (short.groupBy("n").agg(F.count("*").alias("words")).select("n", upto.alias("upto"))
+             .where(F.col("upto") <= most).agg(F.min("n").alias("n")).first().n)
+    return [] if least is None else sorted(short.where(F.col("n") >= least).collect(), key=lambda r: (-r.n, r.word))
+
+
+def train(texts: DataFrame, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], model: Model,
+          symbol_share: np.ndarray, n_tokens: int, settled: float = SETTLED) -> Model:
+    """Baum-Welch rounds over all of ``texts`` until one gains less than ``settled`` a token in log likelihood."""
+    states, symbols = model.emit.shape[1], len(model.emit)
+    columns, before = [f"s{s}" for s in range(states)], -np.inf
+    while n_tokens:
+        shared = texts.sparkSession.sparkContext.broadcast(model)
+
+        def count(parts) -> Iterator:
+            """A row for each symbol met; transitions, starts and the likelihood follow as symbols below zero."""
+            current = shared.value
+            sums = [np.zeros(states), np.zeros((states, states)), np.zeros((symbols, states)), 0.0]
+            for (bodies,) in parts:
+                sums = [total + more for total, more in zip(sums, expected_counts(current, *encode(bodies)))]
+            starts, steps, emitted, likelihood = sums
+            met = np.flatnonzero(emitted.any(axis=1))
+            table = np.vstack([emitted[met], steps, starts, np.full(states, likelihood)])
+            yield np.append(met, -np.arange(1, states + 3)), *table.T
+
+        rows = (map_slices(texts, count, {"symbol": "long"} | dict.fromkeys(columns, "double")).groupBy("symbol")
+                .agg(*[F.sum(c).alias(c) for c in columns]).toPandas())  # at most one row for each symbol
+        table = np.zeros((symbols + states + 2, states))
+        table[rows.symbol.to_numpy()] = rows[columns].to_numpy()
+        model = estimate(table[-states - 1], table[[-i for i in range(1, states + 1)]], table[:symbols], symbol_share)
+        likelihood = table[-states - 2, 0] / n_tokens
+        log.info("log likelihood a token before this round: %.4f", likelihood)
+        if likelihood - before < settled:
+            break
+        before = likelihood
+    return model
+
+
 def score_likelihood(docs: DataFrame, training: Column, states: int = STATES, symbols: int = SYMBOLS,
-                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                     known_words: int = KNOWN_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) of every whole text.
 
     ``training`` says which rows to learn from. Tokens are words parted by
     white space, A-Z lower-cased, and one end. n_known counts tokens seen in
     training; base_score is the log10 probability of independent words with
-    half a count added, score that of the hidden Markov model. Null texts count
-    as empty. Repeated rows score alike. Without training rows every word is
-    unknown. Other columns aren't read.
+    half a count added, score that of the hidden Markov model, in which the
+    ``symbols`` most frequent words have probabilities of their own in each
+    state. Null texts count as empty. Repeated rows score alike. Without
+    training rows every word is unknown; an empty table gives no rows. Other
+    columns aren't read.
+
+    Training starts from about ``START_DOCS`` shorter texts, chosen by a hash;
+    all its later rounds read the whole training set.
     """
     spark = docs.sparkSession
-    learnt = docs.where(training).select(utf8(text_col).alias("body"))
+    rows = docs.where(training).select(F.xxhash64(id_col, text_col).alias("hash"), utf8(text_col).alias("body"))
+    learnt = rows.select("body")
     counts = reliable_checkpoint(word_counts(learnt))
-    total = counts.agg(F.sum("n").alias("n"), F.count("*").alias("words")).first()
-    n_all, n_words = total.n or 0, total.words
-    top = (counts.where(F.octet_length("word") > 0).orderBy(F.desc("n"), "word").limit(symbols).collect())
-    number = {bytes(r.word): i for i, r in enumerate(top)}
-    ends = counts.where(F.octet_length("word") == 0).collect()
-    number[END] = len(top)
-    seen = np.array([r.n for r in top] + [ends[0].n if ends else 0], float)
-    rare_tokens, rare_words, other = n_all - int(seen.sum()), n_words - len(top) - len(ends), len(number)
-    share = np.append(seen + 0.5, rare_tokens + 0.5 * (rare_words + 1))
+    total = counts.agg(F.sum("n").alias("n"), F.count("*").alias("words"),
+                       F.sum(F.when(F.octet_length("word") == 0, F.col("n"))).alias("texts")).first()
+    n_all, n_words, n_texts = total.n or 0, total.words, total.texts or 0
+    top = frequent_words(counts, known_words)
+    number = {END: 0} | {bytes(r.word): i for i, r in enumerate(top, 1)}
+    seen = np.array([n_texts] + [r.n for r in top], float)
+    own = min(len(seen), symbols + 1)  # symbols of one word each; the next stands for all other words
+    other_tokens, other_words = n_all - int(seen[:own].sum()), n_words - np.count_nonzero(seen[:own])
+    share = np.append(seen[:own] + 0.5, other_tokens + 0.5 * (other_words + 1))
     share /= share.sum()
     base = np.log10((seen + 0.5) / (n_all + 0.5 * (n_words + 1)))
-    shared = spark.sparkContext.broadcast((number, seen > 0, base))
+    within = np.log10((seen + 0.5) / (other_tokens + 0.5 * (other_words + 1)))
+    within[:own] = 0
+    # The last place is that of words not in the table.
+    shared = spark.sparkContext.broadcast((number, *(np.append(x, 0) for x in (seen > 0, base, within))))
 
-    def encode(bodies: list[bytes], known: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, list[list[bytes]]]:
-        words = list(map(words_of, bodies))
+    def look_up(words: list[list[bytes]], known: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
         sizes = np.fromiter(map(len, words), np.int64, len(words))
-        return np.fromiter(map(known.get, chain.from_iterable(words), repeat(len(known))), np.int64, sizes.sum()), sizes, words
+        return np.fromiter(map(known.get, chain.from_iterable(words), repeat(len(known))), np.int64, sizes.sum()), sizes
 
-    sample = learnt.where(F.octet_length("body") < 100_000).orderBy(F.xxhash64("body")).limit(START_DOCS).collect()
-    texts, sizes, _ = encode([bytes(r.body) for r in sample], number)
-    model = first_model(texts, sizes, share, states)
+    def encode(bodies: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        ids, sizes = look_up(list(map(words_of, bodies)), shared.value[0])
+        return np.minimum(ids, own), sizes
 
-    def count(parts) -> Iterator:
-        """One row of expected counts for each symbol met, then those of transitions and starts as symbols below zero."""
-        known = shared.value[0]
-        sums = np.zeros(states), np.zeros((states, states)), np.zeros_like(model.emit)
-        for (bodies,) in parts:
-            for part, more in zip(sums, expected_counts(model, *encode(bodies, known)[:2])):
-                part += more
-        met = np.flatnonzero(sums[2].any(axis=1))
-        table = np.vstack([sums[2][met], sums[1], sums[0][None]])
-        yield np.append(met, -np.arange(1, states + 2)), *table.T
-
-    columns = [f"s{s}" for s in range(states)]
-    rows = (map_slices(learnt, count, {"symbol": "long"} | dict.fromkeys(columns, "double")).groupBy("symbol")
-            .agg(*[F.sum(c).alias(c) for c in columns]).toPandas())  # at most one row for each symbol
-    table = np.zeros((other + 1 + states + 1, states))
-    table[rows.symbol.to_numpy()] = rows[columns].to_numpy()
-    steps = table[[-i for i in range(1, states + 1)]]
-    model = estimate(table[-states - 1], steps, table[:other + 1], share)
+    sample = (rows.where((F.octet_length("body") < START_BYTES) & (F.pmod("hash", F.lit(max(n_texts, 1))) < START_DOCS))
+              .select("body").limit(2 * START_DOCS).collect())
+    model = train(learnt, encode, first_model(*encode([bytes(r.body) for r in sample]), share, states), share, n_all)
     trained = spark.sparkContext.broadcast(model)
 
     def score(parts) -> Iterator:
-        """A row with the sums over frequent words for each text, and one for each of its other words."""
-        (known, is_seen, log_base), hmm = shared.value, trained.value
-        log_base, is_seen = np.append(log_base, 0.0), np.append(is_seen, False)
+        """A row with the sums over known words for each text, and one for each of its other words."""
+        (known, is_seen, log_base, log_within), hmm = shared.value, trained.value
         for keys, numbers, bodies in parts:
-            ids, sizes, words = encode(bodies, known)
-            likelihood = forward(hmm, Stretches(ids, sizes), len(sizes))[0] / np.log(10)
+            words = list(map(words_of, bodies))
+            ids, sizes = look_up(words, known)
+            likelihood = forward(hmm, Stretches(np.minimum(ids, own), sizes), len(sizes))[0] / np.log(10)
             begin = np.cumsum(sizes) - sizes
-            yield (keys, numbers, [None] * len(keys), [None] * len(keys), sizes, np.add.reduceat(is_seen[ids].astype(np.int64), begin),
-                   np.add.reduceat(log_base[ids], begin), likelihood)
+            # No word holds a space, so these keys meet no count and spread over all tasks.
+            yield (keys, numbers, [b" %d" % n for n in numbers], [None] * len(keys), sizes,
+                   np.add.reduceat(is_seen[ids].astype(np.int64), begin), np.add.reduceat(log_base[ids], begin),
+                   likelihood + np.add.reduceat(log_within[ids], begin))
             rest = [(k, i, w, n) for k, i, ws in zip(keys, numbers, words) for w, n in Counter(w for w in ws if w not in known).items()]
             if rest:
                 yield *zip(*rest), *[[None] * len(rest)] * 4
@@ -238,7 +287,7 @@ def score_likelihood(docs: DataFrame, training: Column, states: int = STATES, sy
                         "base_score": "double", "score": "double"})
     c = F.coalesce(F.col("n"), F.lit(0))
     per_base = F.log10((c + 0.5) / (n_all + 0.5 * (n_words + 1)))
-    per_score = F.log10((c + 0.5) / (rare_tokens + 0.5 * (rare_words + 1)))
+    per_score = F.log10((c + 0.5) / (other_tokens + 0.5 * (int(other_words) + 1)))
     times = F.col("times")
     summed = (parts.join(counts, "word", "left").groupBy("doc_id", "row").agg(
         F.sum("n_tokens").alias("n_tokens"), F.sum(F.coalesce("n_known", F.when(c > 0, times).otherwise(0))).alias("n_known"),

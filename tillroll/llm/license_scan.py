@@ -52,9 +52,10 @@ def phrase_places(words: list[bytes], phrases: Mapping[str, str]) -> list[tuple[
     """(word number, label) of every place where a phrase's words stand in a row."""
     line, places = b" " + b" ".join(words) + b" ", []
     for phrase, label in phrases.items():
-        wanted, at = f" {phrase} ".encode(), -1
+        wanted, at, number, counted = f" {phrase} ".encode(), -1, 0, 0
         while (at := line.find(wanted, at + 1)) >= 0:
-            places.append((line.count(b" ", 0, at), label))
+            number, counted = number + line.count(b" ", counted, at), at
+            places.append((number, label))
     return places
 
 

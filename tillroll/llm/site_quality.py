@@ -5,7 +5,8 @@ documents, its evidence gives each site and each section of a site a share of
 good documents. Small groups tell little, so a section's share is shrunk
 towards its site's and a site's towards the whole corpus's, by as much as the
 spread between groups warrants (empirical Bayes). The section's share then
-takes the place of the overall share in a document's odds.
+takes the place of the overall share in a document's odds. A document's own
+evidence is left out of its groups' shares, so it counts once.
 """
 
 from __future__ import annotations
@@ -111,16 +112,19 @@ def _strength(groups: DataFrame) -> float:
     return float(min(1e6, max(1.0, row.within / between - 1))) if between > 0 else 1e6
 
 
-def group_shares(scored: DataFrame) -> DataFrame:
-    """(site, section, site_share, section_share) from rows of site, section and p, a document's chance of being good."""
+def group_totals(scored: DataFrame) -> tuple[DataFrame, float, float, float]:
+    """What the shares of all sites and sections follow from, given rows of site, section and p, a document's chance of being good.
+
+    A table of (site, section, site_n, site_total, n, total); the whole corpus's share; how many documents it is
+    worth to a site; and how many a site's share is worth to a section.
+    """
     sections = reliable_checkpoint(scored.groupBy("site", "section").agg(F.count("*").alias("n"), F.sum("p").alias("total")))
     whole = sections.agg((F.sum("total") / F.sum("n")).alias("share")).first().share or 0.5
-    sites = (sections.groupBy("site").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-             .withColumn("towards", F.lit(whole)))
-    sites = sites.select("site", _shrunk(sites.total, sites.n, sites.towards, F.lit(_strength(sites))).alias("towards"))
-    sections = sections.join(sites, "site")
-    share = _shrunk(sections.total, sections.n, sections.towards, F.lit(_strength(sections)))
-    return sections.select("site", "section", F.col("towards").alias("site_share"), share.alias("section_share"))
+    sites = sections.groupBy("site").agg(F.sum("n").alias("site_n"), F.sum("total").alias("site_total"))
+    for_site = _strength(sites.select(F.col("site_n").alias("n"), F.col("site_total").alias("total"), F.lit(whole).alias("towards")))
+    sections = sections.join(sites, "site").select("site", "section", "site_n", "site_total", "n", "total")
+    share = _shrunk(F.col("site_total"), F.col("site_n"), F.lit(whole), F.lit(for_site))
+    return sections, whole, for_site, _strength(sections.select("n", "total", share.alias("towards")))
 
 
 def _small(groups: DataFrame) -> bool:
@@ -132,7 +136,8 @@ def score_quality(docs: DataFrame, evidence: Evidence, site_col: str = "source",
                   text_col: str = "text") -> DataFrame:
     """A struct column ``quality`` added to ``docs``: evidence, site_share, section_share, score.
 
-    evidence is the classifier's log odds for the text alone; score, the final
+    evidence is the classifier's log odds for the text alone; the shares are
+    those of the other documents of its site and section; score, the final
     probability of a good document. Null sites and sections count as empty
     names, null texts as empty. Repeated rows score alike and an empty table
     stays empty. A column named quality, in any case, is replaced.
@@ -151,15 +156,21 @@ def score_quality(docs: DataFrame, evidence: Evidence, site_col: str = "source",
     odds, site, section = (fresh(docs, c) for c in ("log_odds", "site_name", "section_name"))
     scored = docs.select("*", log_odds(utf8(text_col)).alias(odds), name(site_col).alias(site),
                          name(section_col).alias(section))
-    groups = reliable_checkpoint(group_shares(scored.select(F.col(site).alias("site"), F.col(section).alias("section"),
-                                                            (1 / (1 + F.exp(-F.col(odds)))).alias("p"))))
-    shares = (fresh(docs, "site_share"), fresh(docs, "section_share"))
-    groups = groups.toDF(site, section, *shares)
-    joined = scored.join(F.broadcast(groups) if _small(groups.toDF("site", "section", "a", "b")) else groups, [site, section])
-    final = F.col(odds) + logit(F.col(shares[1])) - logit(F.lit(evidence.share))
+    good = 1 / (1 + F.exp(-F.col(odds)))
+    groups, whole, for_site, for_section = group_totals(
+        scored.select(F.col(site).alias("site"), F.col(section).alias("section"), good.alias("p")))
+    groups = reliable_checkpoint(groups)
+    totals = [fresh(docs, c) for c in ("site_n", "site_total", "section_n", "section_total")]
+    small = _small(groups)
+    groups = groups.toDF(site, section, *totals)
+    joined = scored.join(F.broadcast(groups) if small else groups, [site, section])
+    site_n, site_total, n, total = map(F.col, totals)
+    site_share = _shrunk(site_total - good, site_n - 1, F.lit(whole), F.lit(for_site))
+    section_share = _shrunk(total - good, n - 1, site_share, F.lit(for_section))
+    final = F.col(odds) + logit(section_share) - logit(F.lit(evidence.share))
     return joined.select(*[F.col(f"`{c}`") for c in docs.columns],
-                         F.struct(F.col(odds).alias("evidence"), F.col(shares[0]).alias("site_share"),
-                                  F.col(shares[1]).alias("section_share"),
+                         F.struct(F.col(odds).alias("evidence"), site_share.alias("site_share"),
+                                  section_share.alias("section_share"),
                                   (1 / (1 + F.exp(-final))).alias("score")).alias("quality"))
 
 

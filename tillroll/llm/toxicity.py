@@ -108,7 +108,8 @@ class Matcher:
 
     def __init__(self, lexicon: Lexicon):
         self.trie, self.worth = Trie(lexicon.terms), lexicon.worth
-        whole = [t for t in lexicon.terms if not t.endswith("*") and len(t) >= MIN_FUZZY]
+        whole = {t: v for t, v in lexicon.terms.items() if not t.endswith("*") and len(t) >= MIN_FUZZY}
+        self.misspellable = Trie(whole)
         # One edit leaves a term's first or second half whole and changes its length by one at most.
         sizes = [(t, n) for t in whole for n in (len(t) - 1, len(t), len(t) + 1)]
         self.heads, self.tails = {(t[:len(t) // 2], n) for t, n in sizes}, {(t[len(t) // 2:], n) for t, n in sizes}
@@ -127,7 +128,7 @@ class Matcher:
         n = len(text)
         if any((text[:size // 2], n) in self.heads or (text[n - (size - size // 2):], n) in self.tails
                for size in self.sizes.get(n, ())):
-            if value := self.trie.misspelt(text):
+            if value := self.misspellable.misspelt(text):
                 return value, True
         return None
 
