@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import bundles, journeys, lifetime, prices, returns
+from tillroll.operators import bundles, forecasts, journeys, lifetime, prices, returns, sequences
 from tillroll.plans import inputs
 from tillroll.sources import tables
 
@@ -50,3 +50,16 @@ def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     The fitted parameters and their log-likelihood are logged.
     """
     return lifetime.lifetime_value(inputs.cleaned(spark, data_dir))
+
+
+def next_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequent orders in which customers buy products, to offer the right next one after a purchase."""
+    return sequences.next_purchases(inputs.cleaned(spark, data_dir))
+
+
+def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's revenue in the next three months, to plan stock and campaigns.
+
+    The errors that the method would have made in the last three months are logged.
+    """
+    return forecasts.revenue_forecast(inputs.cleaned(spark, data_dir))
