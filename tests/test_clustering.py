@@ -49,6 +49,34 @@ def test_silhouette_matches_brute_force_in_chunks(spark):
     assert size == 50 and -1 <= sampled <= 1
 
 
+def test_silhouettes_of_several_labellings_share_their_distances(spark):
+    rng = np.random.default_rng(12)
+    x, lab = rng.random((400, 3)), rng.integers(0, 3, 400)
+    df = points_df(spark, x, lab).selectExpr("*", "label % 2 AS parity", "'one' AS single")
+    means, n = cl.silhouettes(df, ["label", "single", "parity"], block=90)
+    assert n == 400 and means[1] is None
+    assert means[0] == pytest.approx(brute_silhouette(x, lab), abs=1e-9)
+    assert means[2] == pytest.approx(brute_silhouette(x, lab % 2), abs=1e-9)
+
+
+def test_all_starts_share_each_pass_over_the_points(spark):
+    def jobs():
+        spark.range(1).count()
+        return max(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+    x = np.random.default_rng(8).random((300, 3))
+    df = points_df(spark, x, np.zeros(300)).drop("label")
+    before = jobs()
+    cl.assign_clusters(df, df.selectExpr("customer_id", "x_monetary AS monetary_value"), k=4, restarts=10).collect()
+    assert jobs() - before < 100
+
+
+def test_fewer_different_points_than_clusters(spark):
+    x = np.repeat([[0.0, 0.0, 0.0], [1.0, 0.5, 0.2]], 5, axis=0)
+    df = points_df(spark, x, np.zeros(10)).drop("label")
+    rows = cl.assign_clusters(df, df.selectExpr("customer_id", "x_monetary AS monetary_value"), k=4, restarts=2).collect()
+    assert len(rows) == 10 and {r.cluster for r in rows} == {0, 1}
+
+
 def test_kmeans_finds_separated_blobs(spark):
     rng = np.random.default_rng(5)
     centres = np.array([[0.1, 0.1, 0.1], [0.9, 0.1, 0.1], [0.1, 0.9, 0.9], [0.9, 0.9, 0.5]])
