@@ -41,3 +41,8 @@ def test_variants_equal_a_comparison_of_all_pairs(spark):
     df = spark.createDataFrame(rows, "stock_code string, description string")
     assert {tuple(r) for r in names.product_name_variants(df).collect()} == expected(rows)
     assert names.product_name_variants(df.limit(0)).count() == 0
+
+
+def test_parts_are_numbers_without_the_names(spark):
+    df = spark.createDataFrame([("p", 1, 2, "RED MUG"), ("p", 2, 1, "RED MUGS")], "stock_code string, id long, lines long, upper string")
+    assert {kind for _, kind in names._parts(df, 2, 2).dtypes} == {"bigint"}

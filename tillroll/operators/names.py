@@ -12,18 +12,20 @@ def _parts(names: DataFrame, edits: int, moved: int) -> DataFrame:
     """Parts of each name, cut into one more than there may be edits: one part at least comes through unchanged.
 
     With ``moved`` above zero, the name is cut as others would be whose length differs by up to as many characters,
-    and each part is taken from up to as many places to either side.
+    and each part is taken from up to as many places to either side. A part is given as one number that stands for its
+    text, place and stock code, so that long names aren't repeated with each of their parts.
     """
     def each(low: int, high: int) -> Column:
         return F.explode(F.sequence(F.lit(low), F.lit(high)))
 
     length = F.length("upper")
-    cut = (names.select("stock_code", "id", "upper", each(-moved, moved).alias("longer"))
-           .select("stock_code", "id", "upper", (length + F.col("longer")).alias("size"), each(0, edits).alias("part")).where("size >= 0"))
+    cut = (names.select("stock_code", "id", "lines", "upper", each(-moved, moved).alias("longer"))
+           .select("stock_code", "id", "lines", "upper", (length + F.col("longer")).alias("size"), each(0, edits).alias("part")).where("size >= 0"))
     begin, end = (F.floor(F.col("size") * (F.col("part") + k) / (edits + 1)).cast("int") for k in (0, 1))
-    placed = (cut.select("stock_code", "id", "upper", "size", "part", (end - begin).alias("long"), begin.alias("begin"), each(-moved, moved).alias("shift"))
+    placed = (cut.select("stock_code", "id", "lines", "upper", "size", "part", (end - begin).alias("long"), begin.alias("begin"), each(-moved, moved).alias("shift"))
               .select("*", (F.col("begin") + F.col("shift")).alias("at")).where((F.col("at") >= 0) & (F.col("at") + F.col("long") <= length)))
-    return placed.select("stock_code", "id", "upper", "size", "part", F.substring("upper", F.col("at") + 1, F.col("long")).alias("piece")).distinct()
+    piece = F.substring("upper", F.col("at") + 1, F.col("long"))
+    return placed.select("id", "lines", F.xxhash64("stock_code", "size", "part", piece).alias("piece")).distinct()
 
 
 def product_name_variants(lines: DataFrame, edits: int = 2) -> DataFrame:
@@ -38,14 +40,15 @@ def product_name_variants(lines: DataFrame, edits: int = 2) -> DataFrame:
                                 .groupBy("stock_code", "description").agg(F.count(F.lit(1)).alias("lines"))
                                 .withColumn("id", F.monotonically_increasing_id()).withColumn("upper", F.upper("description")))
     several = names.join(names.groupBy("stock_code").count().where("count > 1").select("stock_code"), "stock_code", "left_semi")
-    other = _parts(several, edits, 0).select("stock_code", "part", "size", "piece", F.col("id").alias("other"), F.col("upper").alias("other_upper"))
-    distance = F.levenshtein("upper", "other_upper", edits)
-    near = (_parts(several, edits, edits).join(other, ["stock_code", "part", "size", "piece"]).where("id <> other")
-            .select("id", "other", distance.alias("edits")).where("edits >= 0").distinct())
-    counted = names.select("id", "stock_code", "description", "lines")
-    better = (near.join(counted, "id")
-              .join(names.select(F.col("id").alias("other"), F.col("description").alias("suggested"), F.col("lines").alias("suggested_lines")), "other")
-              .where("suggested_lines > lines"))
+    # A name on a single line is never suggested, and most mistyped ones are on one line.
+    common = _parts(several.where("lines > 1"), edits, 0).select("piece", F.col("id").alias("other"), F.col("lines").alias("more"))
+    pairs = _parts(several, edits, edits).join(common, "piece").where("more > lines").select("id", "other").distinct()
+    counted = names.select("id", "stock_code", "description", "lines", "upper")
+    other = names.select(F.col("id").alias("other"), F.col("stock_code").alias("other_code"), F.col("upper").alias("other_upper"),
+                         F.col("description").alias("suggested"), F.col("lines").alias("suggested_lines"))
+    # Different parts may share a number, so the codes are compared as well.
+    better = (pairs.join(counted, "id").join(other, "other").where("stock_code = other_code")
+              .withColumn("edits", F.levenshtein("upper", "other_upper", edits)).where("edits >= 0"))
     best = F.min(F.struct((-F.col("suggested_lines")).alias("order"), "edits", "suggested", "suggested_lines"))
     return (better.groupBy("stock_code", "description", "lines").agg(best.alias("best"))
             .select("stock_code", "description", "lines", "best.suggested", "best.suggested_lines", "best.edits"))
