@@ -100,3 +100,13 @@ def test_hot_customer_is_split_and_rows_are_whole(spark):
     out = cohorts.line_cohort_index(df, tasks=8)
     assert out.count() == 1000
     assert {r.cohort_month for r in out.where("customer_id = 'hot'").collect()} == {D(2011, 1, 1)}
+
+
+def test_tasks_of_a_split_join_grow_with_the_rows(spark):
+    from pyspark.sql import functions as F
+    from tillroll.operators.skew import join_splitting_hot_keys
+    rows = spark.range(4000).select(F.when(F.col("id") < 2000, -1).otherwise(F.col("id")).alias("key"), "id")
+    counts = rows.groupBy("key").agg(F.count("*").alias("_rows"))
+    joined = join_splitting_hot_keys(rows, counts.select("key"), "key", counts, ["id"], tasks=2, rows_per_task=100)
+    sizes = joined.groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert sizes.sum() == 4000 and sizes.max() < 500
