@@ -57,6 +57,14 @@ def test_moves_count_every_customer_once(spark):
         assert sum(r.customer_count for r in moves if r.from_segment == "New") == len(known - old)
 
 
+def test_bundles_pair_numbers_within_an_invoice(spark):
+    rows = [(f"i{i}", code) for i in range(3) for code in ("b", "a", "B", "é", "10")[i:]]
+    found = bundles.product_bundles(spark.createDataFrame(rows, "invoice_no string, stock_code string"))
+    assert {(r.product_a, r.product_b): r.invoices for r in found.collect()} == {
+        ("10", "B"): 3, ("10", "a"): 2, ("10", "b"): 1, ("10", "é"): 3, ("B", "a"): 2, ("B", "b"): 1, ("B", "é"): 3,
+        ("a", "b"): 1, ("a", "é"): 2, ("b", "é"): 1}
+
+
 def test_bundles_ignore_repeats(spark):
     df = lines(spark, [("a", "1", "x", "2011-01-01", 1.0), ("a", "1", "y", "2011-01-01", 1.0),
                        ("a", "1", "x", "2011-01-01", 1.0), ("b", "2", "x", "2011-01-01", 1.0),
