@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from tillroll.llm import odd_sketches
+from tillroll.llm import lookups, odd_sketches
 
 
 def components(texts: dict, percent: int, words: int = 5) -> dict:
@@ -55,3 +55,16 @@ def test_rows_without_or_with_one_id(spark):
     found = sorted((r.doc_id or 0, r.component_id or 0) for r in odd_sketches.overlap_groups(docs).collect())
     assert found == [(0, 0), (0, 3), (3, 3), (3, 3), (8, 3)]
     assert odd_sketches.overlap_groups(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("most", [10_000, 2])
+def test_only_picked_rows_are_shuffled(spark, monkeypatch, most):
+    monkeypatch.setattr(lookups, "BROADCAST_ROWS", most)
+    rows = spark.range(3000).selectExpr("id", "cast(id as string) as text").union(spark.sql("select 7L, 'again' union all select null, 'none'"))
+    lookup = spark.createDataFrame([(i, -i) for i in (7, 70, 700, 9999)], "id long, other long")
+    shuffled = []
+    monkeypatch.setattr(lookups, "join_splitting_hot_keys", lambda rows, *others, join=lookups.join_splitting_hot_keys: (
+        shuffled.append(rows.count()), join(rows, *others))[1])
+    found = lookups.pick(rows, lookup, "id", "text").select("id", "text", "other").collect()
+    assert sorted(map(tuple, found)) == [(7, "7", -7), (7, "again", -7), (70, "70", -70), (700, "700", -700)]
+    assert not shuffled if most > 4 else 4 <= shuffled[0] < 10

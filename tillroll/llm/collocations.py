@@ -23,12 +23,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrow import cut, utf8
-from tillroll.llm.lookups import attach
+from tillroll.llm.lookups import attach, bitmap_of, in_bitmap
 from tillroll.session import reliable_checkpoint
 
 LONGEST = 5
 CHUNK_WORDS = 64
-BITS = 26  # a bitmap of 8 MB
 MARK, SPACE = b"\xff", b" "
 BREAK = "\n"  # stands between pieces
 # A-Z in lower case, a tab as a space, and a mark for . , ; : ! ? and line breaks.
@@ -118,8 +117,7 @@ class Places:
         """Places of phrases of ``size`` words all of whose phrases of ``part`` words are in the bitmap."""
         at = np.flatnonzero(self.begins & (self.room >= size))
         for k in range(size - part + 1):
-            bit = self.hash(part)[at + k] >> np.uint64(64 - BITS)
-            at = at[(bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)]
+            at = at[in_bitmap(self.hash(part)[at + k], bitmap)]
         return at
 
     def count(self, at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -176,25 +174,13 @@ def _count_phrases(dictionary: DataFrame, pairs, triples) -> DataFrame:
             .groupBy("lang", "phrase").agg(F.sum("n").alias("n")))
 
 
-def _bitmap(hashes: DataFrame):
-    """The first bits of the hashes as a bitmap, broadcast; its size doesn't depend on their number."""
-    bit = F.shiftrightunsigned("hash", 64 - BITS) + 1
-    rows = (hashes.groupBy(F.bitmap_bucket_number(bit).alias("bucket"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect())
-    bitmap = np.zeros((1 << BITS) // 8, np.uint8)
-    for row in rows:
-        at = (row.bucket - 1) * len(row.bits)
-        bitmap[at:at + len(row.bits)] = np.frombuffer(row.bits, np.uint8)
-    return hashes.sparkSession.sparkContext.broadcast(bitmap)
-
-
 def frequent_phrases(docs: DataFrame, least: int, lang_col: str = "lang", text_col: str = "text") -> tuple[DataFrame, DataFrame]:
     """(lang, phrase, n) for all phrases of one to five words that occur ``least`` times; (lang, total) words of all kinds."""
     dictionary = reliable_checkpoint(_dictionary(docs, lang_col, text_col))
     words = reliable_checkpoint(_count_words(dictionary))
     enough = F.col("n") >= least
-    pairs = _bitmap(_count_hashes(dictionary, 2, _bitmap(words.where(enough))).where(enough))
-    triples = _bitmap(_count_hashes(dictionary, 3, pairs).where(enough))
+    pairs = bitmap_of(_count_hashes(dictionary, 2, bitmap_of(words.where(enough))).where(enough))
+    triples = bitmap_of(_count_hashes(dictionary, 3, pairs).where(enough))
     longer = _count_phrases(dictionary, pairs, triples).where(enough)
     return (reliable_checkpoint(words.where(enough).select("lang", "phrase", "n").union(longer)),
             reliable_checkpoint(words.groupBy("lang").agg(F.sum("n").alias("total"))))

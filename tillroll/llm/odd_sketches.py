@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.arrow import map_slices, utf8
 from tillroll.llm.components import connected_components
-from tillroll.llm.lookups import attach
+from tillroll.llm.lookups import attach, pick
 from tillroll.session import reliable_checkpoint
 
 BANDS, BAND_ROWS = 42, 6
@@ -181,7 +181,7 @@ def overlap_groups(docs: DataFrame, percent: int = 85, shingle_words: int = 5, i
             rows = [(g, i, len(s), samples(s)[1], s.tobytes()) for g, i, s in zip(groups, ids, sets) if len(s)]
             yield list(zip(*rows)) if rows else [[]] * 5
 
-    members = map_slices(attach(texts, clusters, "id", "text").where("cluster is not null").select("id", "text", "cluster"),
+    members = map_slices(pick(texts, clusters, "id", "text").select("id", "text", "cluster"),
                          full_sets, {"cluster": "long", "id": "long", "n": "long", "sketch": "binary", "hashes": "binary"})
     linked = connected_components(_links(members, percent))
     groups = reliable_checkpoint(
