@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,6 +66,17 @@ def test_bundles_pair_numbers_within_an_invoice(spark):
         ("a", "b"): 1, ("a", "é"): 2, ("b", "é"): 1}
 
 
+def test_a_task_passes_each_pair_on_once(monkeypatch):
+    products = [[3, 1, 2], [5], [2, 3], [], [1, 2, 3, 5]] * 40
+    batches = [pa.RecordBatch.from_arrays([pa.array(products[i:i + 50], pa.list_(pa.int64()))], names=["numbers"])
+               for i in range(0, 200, 50)]
+    expected = {(1, 2): 80, (1, 3): 80, (2, 3): 120, (1, 5): 40, (2, 5): 40, (3, 5): 40}
+    for most in (bundles.PAIRS, 7):
+        monkeypatch.setattr(bundles, "PAIRS", most)
+        found = [row for batch in bundles._count_pairs(iter(batches)) for row in zip(*batch.to_pydict().values())]
+        assert sorted(((p >> 32, p % 2 ** 32), n) for p, n in found) == sorted(expected.items())
+
+
 def test_bundles_ignore_repeats(spark):
     df = lines(spark, [("a", "1", "x", "2011-01-01", 1.0), ("a", "1", "y", "2011-01-01", 1.0),
                        ("a", "1", "x", "2011-01-01", 1.0), ("b", "2", "x", "2011-01-01", 1.0),
