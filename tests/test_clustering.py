@@ -59,6 +59,20 @@ def test_silhouettes_of_several_labellings_share_their_distances(spark):
     assert means[2] == pytest.approx(brute_silhouette(x, lab % 2), abs=1e-9)
 
 
+def test_exact_silhouette_measures_few_pairs_point_by_point(spark):
+    # Most customers differ in recency only; some buy much more. A third have a twin, often in another group.
+    rng = np.random.default_rng(13)
+    x = np.column_stack([rng.integers(0, 700, 3000) / 700, rng.pareto(2, 3000) / 1e6, rng.pareto(2, 3000) / 1e6])
+    x[2000:] = x[:1000]
+    lab = rng.integers(0, 3, 3000)
+    df = points_df(spark, x, lab)
+    sil, n = cl.silhouette(df, "label")
+    assert n == 3000 and sil == pytest.approx(brute_silhouette(x, lab), abs=1e-9)
+    blocks = cl._neighbour_blocks(df.selectExpr(*cl.FEATURES, "label", "1 AS customers"), 300)
+    pairs = cl._far_and_near(blocks, [3])[1]
+    assert 0 < pairs.selectExpr("sum(length(points) / 40 * length(others) / 40) AS n").first().n < 3000 ** 2 / 4
+
+
 def test_all_starts_share_each_pass_over_the_points(spark):
     def jobs():
         spark.range(1).count()
